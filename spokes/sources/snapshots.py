@@ -47,17 +47,33 @@ def _write_marker(spark: SparkSession, path: str, payload: dict) -> None:
 
 
 def _read_marker(spark: SparkSession, path: str) -> dict:
-    text = spark.sparkContext.wholeTextFiles(path).collect()
-    return json.loads(text[0][1]) if text else {}
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+    return json.loads(text) if text else {}
+
+
+def _stamp(spark: SparkSession, path: str) -> str:
+    """Location, size and modification time of an input, for job identity."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return path
+    summary = fs.getContentSummary(jpath)
+    return f"{path}|{summary.getLength()}|{fs.getFileStatus(jpath).getModificationTime()}"
 
 
 def job_root(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, under the checkpoint dir.
 
-    The folder name carries a digest of the input locations, so rerunning the
-    same job on the same inputs finds its earlier versions and resumes.
+    The folder name carries a digest of the inputs' locations, sizes and
+    modification times, so rerunning the same job on the same inputs finds its
+    earlier versions and resumes, while changed inputs start a fresh history.
     """
-    digest = hashlib.sha1("\n".join(inputs).encode("utf-8")).hexdigest()[:12]
+    stamps = [_stamp(spark, p) for p in inputs]
+    digest = hashlib.sha1("\n".join(stamps).encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/{job}-{digest}"
 
 
