@@ -39,7 +39,10 @@ def work_root(spark: SparkSession) -> str:
 
     Uses ``spark.checkpoint.dir``. A local-mode session without it gets a
     fresh private folder; a cluster session without it is an error, because a
-    machine-local folder is not visible to the executors.
+    machine-local folder is not visible to the executors. The optional session
+    setting ``spokes.work.subdir`` puts job folders in a named subfolder, so
+    separate environments (or test runs) sharing one checkpoint folder never
+    see each other's job versions.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
@@ -52,4 +55,5 @@ def work_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="spokes-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    subdir = spark.conf.get("spokes.work.subdir", None)
+    return root.rstrip("/") + (f"/{subdir}" if subdir else "")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -34,6 +35,8 @@ def spark():
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="spokes-test-"))
+    # Job folders of this test run live in their own subfolder of the checkpoint folder.
+    session.conf.set("spokes.work.subdir", f"tests-{uuid.uuid4().hex[:12]}")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
