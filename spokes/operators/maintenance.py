@@ -48,51 +48,56 @@ def _fold_stock(pdf: pd.DataFrame) -> pd.DataFrame:
     )
 
 
-def insert_lines(
-    lines: DataFrame,
-    inventory: DataFrame,
-    products: DataFrame,
-    requests: DataFrame,
-    chunk_requests: int = 5_000_000,
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Apply insert requests; returns (statuses, new lines, new inventory).
+def valid_insert() -> F.Column:
+    """An insert names a product and a positive quantity."""
+    return F.col("product_id").isNotNull() & F.col("order_qty").isNotNull() & (F.col("order_qty") > 0)
 
-    A request is 'invalid' without a product or a positive quantity. Otherwise
-    it is 'accepted' when its product has no inventory rows, or when every row
-    holds at least the quantity (i.e. the smallest row does); acceptance
-    subtracts the quantity from every row. Else 'insufficient_stock'.
-    """
-    spark = requests.sparkSession
-    reqs = requests.select("request_id", "received_at", "sales_order_id", "product_id", "unit_price", "order_qty", "unit_price_discount")
-    valid = F.col("product_id").isNotNull() & F.col("order_qty").isNotNull() & (F.col("order_qty") > 0)
-    stock = inventory.groupBy("product_id").agg(F.min("quantity").cast("bigint").alias("stock"))
-    stocked = reqs.join(stock, "product_id").select(
-        "request_id", "product_id", "order_qty", valid.alias("valid"), "stock"
-    )
 
+def stock_levels(inventory: DataFrame) -> DataFrame:
+    """Per product with inventory rows: the smallest row, which decides every stock check."""
+    return inventory.groupBy("product_id").agg(F.min("quantity").cast("bigint").alias("stock"))
+
+
+def fold_stock(stocked: DataFrame, chunk_requests: int = 5_000_000) -> DataFrame:
+    """Serve requests of stocked products in request order, per product.
+
+    ``stocked``: request_id, product_id, order_qty, valid, stock (the product's
+    stock before its first request here). Returns request_id, product_id,
+    accepted, min_after. Requests are processed in request-id chunks, round by
+    round, each round starting from the stock the previous one left, so no task
+    holds more than one chunk of one product.
+    """
+    spark = stocked.sparkSession
     bounds = stocked.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], _FOLD_OUT)
+    state = stocked.groupBy("product_id").agg(F.first("stock").alias("stock"))
     decided = None
-    if bounds["lo"] is not None:
-        lo, hi = bounds["lo"], bounds["hi"]
-        state = stock
-        for start in range(lo, hi + 1, chunk_requests):
-            part = stocked.filter(F.col("request_id").between(start, start + chunk_requests - 1)).drop("stock")
-            part = part.join(state, "product_id")
-            out = part.groupBy("product_id").applyInPandas(_fold_stock, _FOLD_OUT).checkpoint(eager=True)
-            decided = out if decided is None else decided.unionByName(out)
-            moved = out.groupBy("product_id").agg(F.min("min_after").alias("left"))
-            state = (
-                state.join(moved, "product_id", "left")
-                .select("product_id", F.coalesce("left", "stock").alias("stock"))
-                .checkpoint(eager=True)
-            )
-    if decided is None:
-        decided = spark.createDataFrame([], _FOLD_OUT)
-
-    prices = products.select("product_id", F.col("list_price"))
+    for start in range(bounds["lo"], bounds["hi"] + 1, chunk_requests):
+        part = stocked.filter(F.col("request_id").between(start, start + chunk_requests - 1)).drop("stock")
+        part = part.join(state, "product_id")
+        out = part.groupBy("product_id").applyInPandas(_fold_stock, _FOLD_OUT).checkpoint(eager=True)
+        decided = out if decided is None else decided.unionByName(out)
+        moved = out.groupBy("product_id").agg(F.min("min_after").alias("left"))
+        state = (
+            state.join(moved, "product_id", "left")
+            .select("product_id", F.coalesce("left", "stock").alias("stock"))
+            .checkpoint(eager=True)
+        )
+    return decided
+
+
+def insert_statuses(requests: DataFrame, decided: DataFrame, products: DataFrame) -> DataFrame:
+    """Status, applied price and discount, and stock after, per insert request.
+
+    Adds the columns status, applied_price, applied_discount, min_stock_after
+    to the requests. A valid request without a fold result is on a product
+    without inventory rows, which always passes.
+    """
+    valid = valid_insert()
     result = (
-        reqs.join(decided.select("request_id", "accepted", "min_after"), "request_id", "left")
-        .join(prices, "product_id", "left")
+        requests.join(decided.select("request_id", "accepted", "min_after"), "request_id", "left")
+        .join(products.select("product_id", "list_price"), "product_id", "left")
         .withColumn(
             "status",
             F.when(~valid, F.lit("invalid"))
@@ -101,18 +106,20 @@ def insert_lines(
         )
     )
     ok = F.col("status") == "accepted"
-    statuses = result.select(
-        "request_id",
+    return result.select(
+        *requests.columns,
         "status",
-        F.when(ok, F.coalesce("unit_price", "list_price")).cast("decimal(19,4)").alias("unit_price"),
-        F.when(ok, F.coalesce("unit_price_discount", F.lit(0))).cast("decimal(5,2)").alias("unit_price_discount"),
+        F.when(ok, F.coalesce("unit_price", "list_price")).cast("decimal(19,4)").alias("applied_price"),
+        F.when(ok, F.coalesce("unit_price_discount", F.lit(0))).cast("decimal(5,2)").alias("applied_discount"),
         F.col("min_after").cast("int").alias("min_stock_after"),
     )
-    # Every request on a stocked product has a fold result; without rows it stays NULL.
-    accepted = result.filter(ok).select(
+
+
+def insert_effects(statuses: DataFrame, lines: DataFrame, inventory: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """New order lines (fresh ids after the largest) and inventory after the accepted inserts."""
+    accepted = statuses.filter(F.col("status") == "accepted").select(
         "request_id", "sales_order_id", "product_id", "order_qty",
-        F.coalesce("unit_price", "list_price").cast("decimal(19,4)").alias("unit_price"),
-        F.coalesce("unit_price_discount", F.lit(0)).cast("decimal(5,2)").alias("unit_price_discount"),
+        F.col("applied_price").alias("unit_price"), F.col("applied_discount").alias("unit_price_discount"),
         F.col("received_at").alias("modified_date"),
     )
     base = F.coalesce(lines.agg(F.max("sales_order_detail_id")).scalar(), F.lit(0).cast("bigint"))
@@ -122,13 +129,46 @@ def insert_lines(
         "modified_date",
     )
     used = accepted.groupBy("product_id").agg(F.sum("order_qty").alias("used"))
-    new_inventory = inventory.join(F.broadcast(used), "product_id", "left").select(
+    new_inventory = inventory.join(used, "product_id", "left").select(
         *[
             (F.col("quantity") - F.coalesce("used", F.lit(0))).cast("int").alias("quantity") if c == "quantity" else F.col(c)
             for c in inventory.columns
         ]
     )
-    return statuses, lines.unionByName(new_lines), new_inventory
+    return lines.unionByName(new_lines), new_inventory
+
+
+INSERT_REQUEST_COLUMNS = [
+    "request_id", "received_at", "sales_order_id", "product_id", "unit_price", "order_qty", "unit_price_discount",
+]
+
+
+def insert_lines(
+    lines: DataFrame,
+    inventory: DataFrame,
+    products: DataFrame,
+    requests: DataFrame,
+    chunk_requests: int = 5_000_000,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Apply insert requests; returns (statuses, new lines, new inventory).
+
+    A request is 'invalid' without a product or a positive quantity. Otherwise
+    it is 'accepted' when its product has no inventory rows, or when every row
+    holds at least the quantity (i.e. the smallest row does); acceptance
+    subtracts the quantity from every row. Else 'insufficient_stock'.
+    """
+    reqs = requests.select(*INSERT_REQUEST_COLUMNS)
+    stocked = reqs.join(stock_levels(inventory), "product_id").select(
+        "request_id", "product_id", "order_qty", valid_insert().alias("valid"), "stock"
+    )
+    decided = fold_stock(stocked, chunk_requests)
+    full = insert_statuses(reqs, decided, products)
+    new_lines, new_inventory = insert_effects(full, lines, inventory)
+    statuses = full.select(
+        "request_id", "status", F.col("applied_price").alias("unit_price"),
+        F.col("applied_discount").alias("unit_price_discount"), "min_stock_after",
+    )
+    return statuses, new_lines, new_inventory
 
 
 def update_lines(

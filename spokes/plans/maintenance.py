@@ -134,3 +134,30 @@ SELECT q.request_id, q.sales_order_id,
          AS header_removed
 FROM q LEFT JOIN f ON f.rid = q.request_id
 """
+
+
+def order_line_insert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Insert requests consumed as a stream; the final statuses equal request-order processing.
+
+    Runs the stream over every request available now (restartable: a rerun
+    resumes from its checkpoint), then writes the accepted lines and the stock
+    as results and returns one status row per insert request.
+    """
+    from spokes.streaming.insert_stream import run_insert_stream
+
+    inventory = read_table(spark, data_dir, "inventory")
+    products = read_table(spark, data_dir, "products")
+    lines = read_table(spark, data_dir, "order_lines")
+    read_table(spark, data_dir, "line_requests")  # schema check of the stream's files
+    root = job_root(
+        spark, "order_line_insert_stream",
+        *[table_path(data_dir, t) for t in ["line_requests", "inventory", "products", "order_lines"]],
+    )
+    stream = run_insert_stream(spark, table_path(data_dir, "line_requests"), inventory, root)
+    log, decided = stream.results()
+    full = ops.insert_statuses(log, decided, products)
+    new_lines, new_inventory = ops.insert_effects(full, lines, inventory)
+    results = SnapshotStore(spark, f"{root}/results")
+    version = (results.latest() or 0) + 1
+    results.commit(version, {"statuses": full, "order_lines": new_lines, "inventory": new_inventory})
+    return results.read(version, "statuses").select("request_id", "status", "min_stock_after")

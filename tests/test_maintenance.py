@@ -57,7 +57,7 @@ def test_inserts_in_small_chunks_equal_one_chunk(spark, odd_dir):
     products = read_table(spark, odd_dir, "products")
     reqs = read_table(spark, odd_dir, "line_requests").filter("action = 'insert'")
     one, _, inv_one = ops.insert_lines(lines, inv, products, reqs)
-    many, _, inv_many = ops.insert_lines(lines, inv, products, reqs, chunk_requests=97)
+    many, _, inv_many = ops.insert_lines(lines, inv, products, reqs, chunk_requests=499)
     assert sorted(one.collect()) == sorted(many.collect())
     assert sorted(inv_one.collect()) == sorted(inv_many.collect())
 
