@@ -23,31 +23,20 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 
 from spokes.session import work_root
+from spokes.sources.fs import hadoop_fs, path_exists, stamp
 
 _MARKER = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(conf), jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return fs.exists(jpath)
-
-
 def _write_marker(spark: SparkSession, path: str, payload: dict) -> None:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     out = fs.create(jpath, True)
     out.write(bytearray(json.dumps(payload).encode("utf-8")))
     out.close()
 
 
 def _read_marker(spark: SparkSession, path: str) -> dict:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     stream = fs.open(jpath)
     try:
         text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
@@ -56,15 +45,6 @@ def _read_marker(spark: SparkSession, path: str) -> dict:
     return json.loads(text) if text else {}
 
 
-def _stamp(spark: SparkSession, path: str) -> str:
-    """Location, size and modification time of an input, for job identity."""
-    fs, jpath = _fs(spark, path)
-    if not fs.exists(jpath):
-        return path
-    summary = fs.getContentSummary(jpath)
-    return f"{path}|{summary.getLength()}|{fs.getFileStatus(jpath).getModificationTime()}"
-
-
 def job_root(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs, under the checkpoint dir.
 
@@ -72,7 +52,7 @@ def job_root(spark: SparkSession, job: str, *inputs: str) -> str:
     modification times, so rerunning the same job on the same inputs finds its
     earlier versions and resumes, while changed inputs start a fresh history.
     """
-    stamps = [_stamp(spark, p) for p in inputs]
+    stamps = [stamp(spark, p) for p in inputs]
     digest = hashlib.sha1("\n".join(stamps).encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/{job}-{digest}"
 
@@ -88,7 +68,7 @@ class SnapshotStore:
         return f"{self.root}/v{version:06d}"
 
     def committed_versions(self) -> list[int]:
-        fs, jpath = _fs(self.spark, self.root)
+        fs, jpath = hadoop_fs(self.spark, self.root)
         if not fs.exists(jpath):
             return []
         versions = []

@@ -3,16 +3,21 @@
 Each table is one Parquet dataset ``<data_dir>/<name>.parquet``. A read
 compares the file's schema with the declared one and refuses files that lack a
 declared column or carry it with another type; extra columns are dropped.
-Checking only touches Parquet footers, and the returned DataFrame is a plain
-scan, so filters and column pruning still reach the files.
+Checking only touches Parquet footers and is remembered per file identity
+(location, size, modification time) for the session; the scan itself uses the
+declared schema, so it needs no inference, and filters and column pruning
+still reach the files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokes.sources.fs import stamp
 from spokes.sources.schemas import table_schema
 
+_verified: set[tuple[str, str]] = set()
+
 
 class SchemaMismatch(ValueError):
     """A source file does not match its declared schema."""
@@ -25,7 +30,17 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a declared table, rejecting files whose schema differs."""
     declared = table_schema(name)
-    df = spark.read.parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    identity = (name, stamp(spark, path))
+    if identity not in _verified:
+        check_schema(spark.read.parquet(path), name)
+        _verified.add(identity)
+    return spark.read.schema(declared).parquet(path)
+
+
+def check_schema(df: DataFrame, name: str) -> None:
+    """Raise ``SchemaMismatch`` unless ``df`` has every declared column with its type."""
+    declared = table_schema(name)
     found = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in declared.fields:
@@ -38,4 +53,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
             )
     if problems:
         raise SchemaMismatch(f"{name}: " + "; ".join(problems))
-    return df.select(*[field.name for field in declared.fields])

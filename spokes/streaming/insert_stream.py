@@ -27,12 +27,8 @@ from pyspark.sql.types import StructType
 
 from spokes.operators import maintenance as ops
 from spokes.sources.schemas import table_schema
-from spokes.sources.snapshots import SnapshotStore, _fs
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
-    return not fs.exists(jpath) or fs.getFileStatus(jpath).isDirectory()
+from spokes.sources.fs import path_exists, is_directory
+from spokes.sources.snapshots import SnapshotStore
 
 _LOG_DDL = (
     "request_id BIGINT, received_at TIMESTAMP_NTZ, sales_order_id BIGINT, product_id BIGINT, "
@@ -112,7 +108,7 @@ def run_insert_stream(
     """Consume every request file available now, then stop; restartable from ``root``."""
     stream = InsertStream(spark, root, inventory)
     reader = spark.readStream.schema(table_schema("line_requests"))
-    if not _is_dir(spark, requests_path):
+    if path_exists(spark, requests_path) and not is_directory(spark, requests_path):
         # A table stored as one file: the file source only reads single files
         # through a glob, so stream from a pattern that matches exactly it.
         requests_path = requests_path[:-1] + "[" + requests_path[-1] + "]"
