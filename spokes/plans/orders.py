@@ -274,17 +274,18 @@ def _ratio_2dp(num, den, dtype: str) -> F.Column:
 
 
 def next_day_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of customers who order again on the day after their first order day."""
+    """Share of customers who order again on the day after their first order day.
+
+    Each customer's first day is a partial aggregate; one left join on
+    (customer, day) marks the returns, and a single global aggregate counts both.
+    """
     days = _headers(spark, data_dir).select("customer_id", F.to_date("order_date").alias("d")).distinct()
     firsts = days.groupBy("customer_id").agg(F.min("d").alias("first_day"))
-    returned = firsts.join(
-        days,
-        (days["customer_id"] == firsts["customer_id"]) & (days["d"] == F.date_add(firsts["first_day"], 1)),
-        "left_semi",
+    returns = days.select("customer_id", F.date_sub("d", 1).alias("first_day"), F.lit(True).alias("back"))
+    counts = firsts.join(returns, ["customer_id", "first_day"], "left").agg(
+        F.count(F.lit(1)).alias("n_all"), F.count_if(F.col("back")).alias("n_back")
     )
-    n_all = firsts.agg(F.count(F.lit(1)).alias("n_all"))
-    n_back = returned.agg(F.count(F.lit(1)).alias("n_back"))
-    return n_all.join(n_back).select(_ratio_2dp(F.col("n_back"), F.col("n_all"), "decimal(3,2)").alias("fraction"))
+    return counts.select(_ratio_2dp(F.col("n_back"), F.col("n_all"), "decimal(3,2)").alias("fraction"))
 
 
 NEXT_DAY_REORDER_RATE_SQL = """
