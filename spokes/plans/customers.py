@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.functions.money import money_sum
 from spokes.functions.text import full_name, loose_in, loose_key, loose_value
+from spokes.operators.relational import covering_keys, top_k
 from spokes.plans._defaults import most_common
 from spokes.sources import read_table
 
@@ -308,9 +309,7 @@ def top_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     joined = per_customer.join(_contact_names(spark, data_dir), "customer_id").select(
         "customer_id", "first_name", "last_name", F.col("due").cast("decimal(38,4)").alias("total_due_sum")
     )
-    order = [F.col("total_due_sum").desc(), F.col("customer_id")]
-    top = joined.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return top_k(joined, [F.col("total_due_sum").desc(), F.col("customer_id")], k, "rank")
 
 
 TOP_CUSTOMERS_SQL = """
@@ -398,16 +397,11 @@ def whole_subcategory_buyers(spark: SparkSession, data_dir: str, subcategory: st
         )
         subcategory = row[0] if row else ""
     catalogue = products.filter(F.lower("subcategory") == F.lit(subcategory.lower())).select("product_id")
-    size = catalogue.agg(F.count(F.lit(1))).scalar()
     lines = read_table(spark, data_dir, "order_lines").select("sales_order_id", "product_id")
     bought = lines.join(F.broadcast(catalogue), "product_id", "left_semi").distinct()
     hdr = read_table(spark, data_dir, "order_headers").select("sales_order_id", "customer_id")
-    pairs = bought.join(hdr, "sales_order_id").select("customer_id", "product_id").distinct()
-    return (
-        pairs.groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("products"))
-        .filter(F.col("products") == size)
-    )
+    pairs = bought.join(hdr, "sales_order_id").select("customer_id", "product_id")
+    return covering_keys(pairs, "customer_id", "product_id", catalogue, "products")
 
 
 WHOLE_SUBCATEGORY_BUYERS_SQL = """

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spokes.functions.money import money_sum
 from spokes.functions.text import capitalize_first, full_name, loose_key
+from spokes.operators.relational import pick_per_key
 from spokes.sources import read_table
 from spokes.sources.snapshots import SnapshotStore, job_root
 from spokes.sources.tables import table_path
@@ -250,13 +251,8 @@ def dedupe_by_email(persons: DataFrame) -> DataFrame:
     One aggregation with ``min_by`` picks the kept row per address; it combines
     map-side, so an address shared by many persons is not a hot spot.
     """
-    key = loose_key("email_address")
-    kept = (
-        persons.filter(F.col("email_address").isNotNull())
-        .groupBy(key.alias("k"))
-        .agg(F.min_by(F.struct(*persons.columns), F.col("business_entity_id")).alias("p"))
-        .select("p.*")
-    )
+    keyed = persons.filter(F.col("email_address").isNotNull()).withColumn("_k", loose_key("email_address"))
+    kept = pick_per_key(keyed, ["_k"], persons.columns, "business_entity_id").drop("_k")
     return kept.unionByName(persons.filter(F.col("email_address").isNull()))
 
 

@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.functions.dates import compact_date, us_date
 from spokes.functions.money import MONEY, money_sum
 from spokes.functions.text import byte_length, loose_equals
+from spokes.operators.relational import pick_per_key, top_k
+from spokes.operators.sequences import merge_intervals, moving_sum_rows
 from spokes.sources import read_table
 
 HEADER_COLUMNS = ["sales_order_id", "customer_id", "order_date", "total_due"]
@@ -153,7 +155,7 @@ def _customer_totals(hdr: DataFrame) -> DataFrame:
 def best_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer with the largest total due; ties go to the smaller id."""
     totals = _customer_totals(_headers(spark, data_dir))
-    return totals.orderBy(F.col("total_spent").desc(), "customer_id").limit(1)
+    return top_k(totals, [F.col("total_spent").desc(), F.col("customer_id")], 1)
 
 
 BEST_CUSTOMER_SQL = """
@@ -310,8 +312,8 @@ def first_orders_shipped_same_day(spark: SparkSession, data_dir: str) -> DataFra
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.to_date("ship_date") == day).alias("same"),
     )
-    first = per_day.groupBy("customer_id").agg(F.min_by(F.struct("n", "same"), "d").alias("f"))
-    totals = first.agg(F.sum("f.n").alias("n"), F.sum("f.same").alias("same"))
+    first = pick_per_key(per_day, ["customer_id"], ["n", "same"], "d")
+    totals = first.agg(F.sum("n").alias("n"), F.sum("same").alias("same"))
     return totals.select(
         F.round(F.col("same").cast("decimal(20,0)") * 100 / F.col("n").cast("decimal(20,0)"), 2)
         .cast("decimal(5,2)")
@@ -354,16 +356,14 @@ def moving_revenue_7day(spark: SparkSession, data_dir: str) -> DataFrame:
     the orders have been aggregated in parallel.
     """
     daily = _daily_revenue(_headers(spark, data_dir))
-    w = Window.orderBy("order_day")
-    frame = w.rowsBetween(-6, 0)
     return (
-        daily.select(
+        moving_sum_rows(daily, "order_day", "revenue", 7, "amount")
+        .filter(F.col("_position") >= 7)
+        .select(
             "order_day",
-            F.sum("revenue").over(frame).cast(MONEY).alias("amount"),
-            F.row_number().over(w).alias("rn"),
+            F.col("amount").cast(MONEY).alias("amount"),
+            F.round(F.col("amount") / 7, 2).cast("decimal(38,2)").alias("average_amount"),
         )
-        .filter(F.col("rn") >= 7)
-        .select("order_day", "amount", F.round(F.col("amount") / 7, 2).cast("decimal(38,2)").alias("average_amount"))
     )
 
 
@@ -384,17 +384,10 @@ def customer_active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     many orders the customer places. The merge then runs as a window per
     customer: a running maximum of earlier ends and a running count of breaks.
     """
-    hdr = _headers(spark, data_dir)
     start = F.to_date("order_date")
     end = F.greatest(F.coalesce(F.to_date("ship_date"), start), start)
-    spans = hdr.groupBy("customer_id", start.alias("s")).agg(F.max(end).alias("e"), F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("customer_id").orderBy("s")
-    reach = F.max("e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = spans.withColumn("brk", F.when(reach.isNull() | (F.col("s") > reach), 1).otherwise(0))
-    grouped = flagged.withColumn("period", F.sum("brk").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return grouped.groupBy("customer_id", "period").agg(
-        F.min("s").alias("period_start"), F.max("e").alias("period_end"), F.sum("n").alias("orders")
-    ).drop("period")
+    periods = merge_intervals(_headers(spark, data_dir), "customer_id", start, end)
+    return periods.select("customer_id", "period_start", "period_end", F.col("members").alias("orders"))
 
 
 CUSTOMER_ACTIVE_PERIODS_SQL = """
@@ -461,10 +454,7 @@ FROM order_headers h JOIN addresses a ON a.address_id = h.ship_to_address_id GRO
 
 def top_countries(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` countries with the highest total due, ranked 1..k (name breaks ties)."""
-    top = sales_by_country(spark, data_dir).orderBy(F.col("sales").desc(), "country_name").limit(k)
-    return top.withColumn(
-        "rank", F.row_number().over(Window.orderBy(F.col("sales").desc(), "country_name")).cast("int")
-    )
+    return top_k(sales_by_country(spark, data_dir), [F.col("sales").desc(), F.col("country_name")], k, "rank")
 
 
 TOP_COUNTRIES_SQL = """

@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.functions.money import LINE_MONEY, MONEY, line_amount, line_total, money_sum
 from spokes.functions.text import loose_key, loose_value
+from spokes.operators.relational import dense_top_n, string_agg
+from spokes.operators.sequences import last_within_budget
 from spokes.plans._defaults import most_common
 from spokes.plans.customers import _orders_with_product
 from spokes.sources import read_table
@@ -362,11 +364,8 @@ def top_three_products_per_category(spark: SparkSession, data_dir: str, n: int =
         money_sum(line_total(), LINE_MONEY).alias("revenue")
     )
     products = _products(spark, data_dir).filter(F.col("category").isNotNull()).select("product_id", "name", "category")
-    ranked = revenue.join(products, "product_id").withColumn(
-        "revenue_rank",
-        F.dense_rank().over(Window.partitionBy("category").orderBy(F.col("revenue").desc())).cast("int"),
-    )
-    return ranked.filter(F.col("revenue_rank") <= n).select("category", "product_id", "name", "revenue", "revenue_rank")
+    ranked = dense_top_n(revenue.join(products, "product_id"), ["category"], F.col("revenue").desc(), n, "revenue_rank")
+    return ranked.select("category", "product_id", "name", "revenue", "revenue_rank")
 
 
 TOP_THREE_PRODUCTS_PER_CATEGORY_SQL = f"""
@@ -418,10 +417,8 @@ def daily_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(F.to_date("order_date").alias("order_day"), "name")
         .distinct()
     )
-    return pairs.groupBy("order_day").agg(
-        F.count(F.lit(1)).alias("num_sold"),
-        F.array_join(F.sort_array(F.collect_list("name")), ",").alias("products"),
-    )
+    counts = pairs.groupBy("order_day").agg(F.count(F.lit(1)).alias("num_sold"))
+    return counts.join(string_agg(pairs, ["order_day"], "name", ",", "products"), "order_day")
 
 
 DAILY_PRODUCT_LISTS_SQL = """
@@ -592,40 +589,11 @@ def stock_coverage_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = lines_with_header(spark, data_dir).join(stock, "product_id", "left_semi").select(
         "product_id", "order_date", "sales_order_detail_id", "order_qty", F.to_date("order_date").alias("day")
     )
-    last_line = F.max(F.struct("order_date", "sales_order_detail_id"))
-    per_day = lines.groupBy("product_id", "day").agg(F.sum("order_qty").alias("units"), last_line.alias("last"))
-    w_day = Window.partitionBy("product_id").orderBy("day")
-    days = per_day.join(stock, "product_id").select(
-        "product_id",
-        "day",
-        "stock",
-        (F.sum("units").over(w_day.rowsBetween(Window.unboundedPreceding, 0)) - F.col("units")).alias("before"),
-        F.lag("last").over(w_day).alias("prev_last"),
-    )
-    # The last day whose earlier days still fit: the stock runs out on it (or it is the last day).
-    crossing = days.filter(F.col("before") <= F.col("stock")).groupBy("product_id").agg(
-        F.max_by(F.struct("day", "before", "stock", "prev_last"), "day").alias("d")
-    ).select("product_id", "d.*")
-    in_day = lines.join(crossing.select("product_id", "day", "before", "stock"), ["product_id", "day"])
-    w_line = Window.partitionBy("product_id").orderBy("order_date", "sales_order_detail_id")
-    running = in_day.withColumn("covered_units", F.col("before") + F.sum("order_qty").over(w_line))
-    best_in_day = (
-        running.filter(F.col("covered_units") <= F.col("stock"))
-        .groupBy("product_id")
-        .agg(F.max_by(F.struct("sales_order_detail_id", "covered_units"), "covered_units").alias("r"))
+    cut = last_within_budget(
+        lines, stock, "product_id", "day", ["order_date", "sales_order_detail_id"], "order_qty",
+        "sales_order_detail_id", "stock",
     )
-    # When no line of that day fits, the answer is the previous day's last line.
-    return crossing.join(best_in_day, "product_id", "left").select(
-        "product_id",
-        "stock",
-        F.coalesce(F.col("r.sales_order_detail_id"), F.col("prev_last.sales_order_detail_id")).alias(
-            "sales_order_detail_id"
-        ),
-        F.when(F.col("r").isNotNull(), F.col("r.covered_units"))
-        .when(F.col("prev_last").isNotNull(), F.col("before"))
-        .cast("bigint")
-        .alias("covered_units"),
-    ).filter(F.col("sales_order_detail_id").isNotNull())
+    return cut.select("product_id", "stock", "sales_order_detail_id", F.col("covered").alias("covered_units"))
 
 
 STOCK_COVERAGE_CUTOFF_SQL = """
