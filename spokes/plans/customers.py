@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokes.functions.money import money_sum
 from spokes.functions.text import full_name, loose_in, loose_key, loose_value
 from spokes.operators.relational import covering_keys, top_k
 from spokes.plans._defaults import most_common

@@ -33,6 +33,7 @@ LOOSER = {
     "popular_products": {"min_lines": 10},
     "rare_products": {"low": 1, "high": 1_000_000},
     "products_never_ordered": None,
+    "consecutive_order_days": {"days": 2},
 }
 
 
