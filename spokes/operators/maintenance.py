@@ -15,13 +15,20 @@ each round starting from the stock the previous round left.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.operators.keys import assign_surrogate_keys
 
+# The per-product fold runs in Python workers; ship its code with the task so
+# workers need only numpy and pandas, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INSERT_STATUS_DDL = (
     "request_id BIGINT, status STRING, unit_price DECIMAL(19,4), unit_price_discount DECIMAL(5,2), "
     "min_stock_after INT"
@@ -29,23 +36,33 @@ INSERT_STATUS_DDL = (
 _FOLD_OUT = "request_id BIGINT, product_id BIGINT, accepted BOOLEAN, min_after BIGINT"
 
 
-def _fold_stock(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Serve one product's requests in order against its smallest stock row."""
-    pdf = pdf.sort_values("request_id", kind="stable")
-    qty = pdf["order_qty"].fillna(0).to_numpy(dtype=np.int64)
-    valid = pdf["valid"].to_numpy(dtype=bool)
-    stock = int(pdf["stock"].iloc[0])
-    accepted = np.zeros(len(qty), dtype=bool)
-    after = np.empty(len(qty), dtype=np.int64)
-    for i, q in enumerate(qty):
-        if valid[i] and q <= stock:
-            stock -= q
-            accepted[i] = True
-        after[i] = stock
-    return pd.DataFrame(
-        {"request_id": pdf["request_id"].to_numpy(), "product_id": pdf["product_id"].to_numpy(),
-         "accepted": accepted, "min_after": after}
-    )
+def _fold_sorted(batches):
+    """Serve requests in (product, request id) order, carrying each product's stock.
+
+    Input batches stream one sorted partition: a product's stock is read from
+    its first row, and the running value carries across batch boundaries, so
+    no product's requests are ever held in memory at once.
+    """
+    product = None
+    stock = 0
+    for pdf in batches:
+        products = pdf["product_id"].to_numpy()
+        qty = pdf["order_qty"].fillna(0).to_numpy(dtype=np.int64)
+        valid = pdf["valid"].to_numpy(dtype=bool)
+        start = pdf["stock"].to_numpy(dtype=np.int64)
+        accepted = np.zeros(len(pdf), dtype=bool)
+        after = np.empty(len(pdf), dtype=np.int64)
+        for i in range(len(pdf)):
+            if products[i] != product:
+                product = products[i]
+                stock = int(start[i])
+            if valid[i] and qty[i] <= stock:
+                stock -= int(qty[i])
+                accepted[i] = True
+            after[i] = stock
+        yield pd.DataFrame(
+            {"request_id": pdf["request_id"].to_numpy(), "product_id": products, "accepted": accepted, "min_after": after}
+        )
 
 
 def valid_insert() -> F.Column:
@@ -63,11 +80,14 @@ def fold_stock(stocked: DataFrame, chunk_requests: int = 5_000_000) -> DataFrame
 
     ``stocked``: request_id, product_id, order_qty, valid, stock (the product's
     stock before its first request here). Returns request_id, product_id,
-    accepted, min_after. Requests are processed in request-id chunks, round by
-    round, each round starting from the stock the previous one left, so no task
-    holds more than one chunk of one product.
+    accepted, min_after. Each round hash-partitions its requests by product,
+    sorts them by (product, request id) and folds every partition in one
+    streaming ``mapInPandas`` pass. Requests are processed in request-id
+    chunks, round by round, each round starting from the stock the previous
+    one left, which bounds the rows one round sorts for a hot product.
     """
     spark = stocked.sparkSession
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = stocked.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], _FOLD_OUT)
@@ -75,8 +95,12 @@ def fold_stock(stocked: DataFrame, chunk_requests: int = 5_000_000) -> DataFrame
     decided = None
     for start in range(bounds["lo"], bounds["hi"] + 1, chunk_requests):
         part = stocked.filter(F.col("request_id").between(start, start + chunk_requests - 1)).drop("stock")
-        part = part.join(state, "product_id")
-        out = part.groupBy("product_id").applyInPandas(_fold_stock, _FOLD_OUT).checkpoint(eager=True)
+        part = (
+            part.join(state, "product_id")
+            .repartition(n, "product_id")
+            .sortWithinPartitions("product_id", "request_id")
+        )
+        out = part.mapInPandas(_fold_sorted, _FOLD_OUT).checkpoint(eager=True)
         decided = out if decided is None else decided.unionByName(out)
         moved = out.groupBy("product_id").agg(F.min("min_after").alias("left"))
         state = (
