@@ -46,3 +46,27 @@ def test_snapshots_publish_only_committed_versions(spark):
     store.commit(1, {"t": df, "u": df}, {"note": "first"})
     assert store.latest() == 1 and store.info(1) == {"note": "first"}
     assert store.read(1, "u").count() == 3
+
+
+def test_sql_views_and_functions(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from spokes.functions.dates import us_date, us_week_of_year
+    from spokes.plans import orders
+    from spokes.sources.catalog import register_functions, register_tables
+
+    register_tables(spark, sf_dir, ["order_headers", "addresses"])
+    register_functions(spark)
+    by_sql = spark.sql(
+        "SELECT sales_order_id, us_date(order_date) AS us, us_week_of_year(to_date(order_date)) AS wk "
+        "FROM order_headers"
+    )
+    by_api = read_table(spark, sf_dir, "order_headers").select(
+        "sales_order_id", us_date("order_date").alias("us"), us_week_of_year(F.to_date("order_date")).alias("wk")
+    )
+    assert sorted(by_sql.collect()) == sorted(by_api.collect())
+    top = spark.sql(
+        "SELECT a.country_name, CAST(sum(h.total_due) AS DECIMAL(38,4)) AS sales FROM order_headers h "
+        "JOIN addresses a ON a.address_id = h.ship_to_address_id GROUP BY a.country_name"
+    )
+    assert sorted(top.collect()) == sorted(orders.sales_by_country(spark, sf_dir).collect())
