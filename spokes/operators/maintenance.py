@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.operators.keys import assign_surrogate_keys
+from spokes.session import work_root
 
 # The per-product fold runs in Python workers; ship its code with the task so
 # workers need only numpy and pandas, not this package on their path.
@@ -239,7 +240,9 @@ def update_lines(
     prev_qty = F.coalesce(
         F.lag("order_qty").over(Window.partitionBy("sales_order_detail_id").orderBy("request_id")), F.col("orig_qty")
     )
-    steps = steps.withColumn("qty_delta", F.col("order_qty") - prev_qty)
+    # One row per found request; three outputs read it, so it is computed once.
+    work_root(steps.sparkSession)
+    steps = steps.withColumn("qty_delta", F.col("order_qty") - prev_qty).checkpoint(eager=True)
     statuses = steps.select(
         "request_id",
         F.lit("updated").alias("status"),
@@ -290,7 +293,8 @@ def delete_lines(lines: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
     first = requests.filter(F.col("product_id").isNotNull()).groupBy("sales_order_id", "product_id").agg(
         F.min("request_id").alias("first_request")
     )
-    hits = first.join(counts, ["sales_order_id", "product_id"])
+    work_root(lines.sparkSession)
+    hits = first.join(counts, ["sales_order_id", "product_id"]).checkpoint(eager=True)
     statuses = requests.select("request_id").join(
         hits.select(F.col("first_request").alias("request_id"), "n"), "request_id", "left"
     ).select(
@@ -321,18 +325,22 @@ def cancel_orders(
     first = requests.groupBy("sales_order_id").agg(F.min("request_id").alias("first_request"))
     line_counts = lines.groupBy("sales_order_id").agg(F.count(F.lit(1)).alias("n"))
     has_header = headers.select("sales_order_id", F.lit(True).alias("h"))
+    work_root(lines.sparkSession)
     effects = (
         first.join(line_counts, "sales_order_id", "left")
         .join(has_header, "sales_order_id", "left")
-        .select(F.col("first_request").alias("request_id"), "n", "h")
+        .select(F.col("first_request").alias("request_id"), "sales_order_id", "n", "h")
+        .checkpoint(eager=True)
     )
-    statuses = requests.select("request_id", "sales_order_id").join(effects, "request_id", "left").select(
+    statuses = requests.select("request_id", "sales_order_id").join(
+        effects.drop("sales_order_id"), "request_id", "left"
+    ).select(
         "request_id",
         "sales_order_id",
         F.coalesce("n", F.lit(0)).cast("bigint").alias("lines_removed"),
         F.coalesce("h", F.lit(False)).alias("header_removed"),
     )
-    cancelled = first.select("sales_order_id")
+    cancelled = effects.select("sales_order_id")
     return (
         statuses,
         lines.join(cancelled, "sales_order_id", "left_anti").select(*lines.columns),

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokes.operators.keys import assign_surrogate_keys
+from spokes.session import work_root
 
 
 def _src(source: DataFrame, key: str, attrs: Sequence[str], tracked: str) -> DataFrame:
@@ -135,6 +136,7 @@ def scd4_load(
     -1: its open history rows are closed, a new one is appended and its names
     are refreshed in the main table.
     """
+    work_root(source.sparkSession)
     src = _src(source, key, attrs, tracked).alias("s")
     at = F.lit(as_of).cast("timestamp_ntz")
     latest = history.filter(F.col("end_date").isNull()).groupBy(key).agg(
@@ -153,6 +155,7 @@ def scd4_load(
             .alias("_status"),
         )
         .filter(F.col("_status").isNotNull())
+        .checkpoint(eager=True)
     )
     changed_keys = status.filter(F.col("_status") == "Changed").select(key, F.lit(True).alias("_closing"))
     closed_history = history.join(changed_keys, key, "left").select(
