@@ -69,20 +69,19 @@ def allocate(
             .select("student", "p.item", "p.level", "p.prio")
             .persist()
         )
-        demand = proposals.groupBy("item").agg(F.count(F.lit(1)).alias("demand"))
-        over = demand.join(seats, "item").filter(F.col("demand") > F.col("seats"))
-        # Proposers per (item, level), a running count over levels locates the last admitted level.
-        levels = (
-            proposals.join(F.broadcast(over.select("item", "seats")), "item")
-            .groupBy("item", "level")
-            .agg(F.count(F.lit(1)).alias("n"))
-        )
+        # Proposers per (item, level): the total per item is its demand, and a
+        # running count over its levels locates the last admitted level.
+        levels = proposals.groupBy("item", "level").agg(F.count(F.lit(1)).alias("n"))
         w = Window.partitionBy("item").orderBy("level")
-        located = levels.join(F.broadcast(over.select("item", "seats")), "item").select(
-            "item", "level", "seats",
+        located = levels.join(F.broadcast(seats), "item").select(
+            "item", "level", "seats", "n",
             (F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("before"),
-            "n",
-        ).filter((F.col("before") < F.col("seats")) & (F.col("before") + F.col("n") >= F.col("seats")))
+            F.sum("n").over(Window.partitionBy("item")).alias("demand"),
+        ).filter(
+            (F.col("demand") > F.col("seats"))
+            & (F.col("before") < F.col("seats"))
+            & (F.col("before") + F.col("n") >= F.col("seats"))
+        )
         ranked = proposals.join(F.broadcast(located), ["item", "level"]).withColumn(
             "pos", F.row_number().over(Window.partitionBy("item").orderBy("prio"))
         )
