@@ -27,6 +27,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokes.operators.sizing import broadcast_if_bounded
 from spokes.session import work_root
 
 log = logging.getLogger(__name__)
@@ -49,10 +50,17 @@ def allocate(
     """
     spark = choices.sparkSession
     work_root(spark)
-    seats = capacity.filter(F.col("seats") > 0).select("item", "seats")
+    seats = capacity.filter(F.col("seats") > 0).select("item", "seats").checkpoint(eager=True)
+    # Every per-item table below (seats, cutoffs, located levels, new cutoffs)
+    # has at most one row per item; broadcast them only if that count is small.
+    items = seats.count()
+
+    def small(df: DataFrame) -> DataFrame:
+        return broadcast_if_bounded(df, items)
+
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     prepared = (
-        choices.join(F.broadcast(seats.select("item")), "item", "left_semi")
+        choices.join(small(seats.select("item")), "item", "left_semi")
         .select("student", "item", "rank", "level", priority(F.col("level"), F.col("student")).alias("prio"))
         .repartition(n, "student")
         .checkpoint(eager=True)
@@ -60,7 +68,7 @@ def allocate(
     cutoffs = seats.select("item", "seats", F.lit(None).cast(prepared.schema["prio"].dataType).alias("cutoff"))
     rounds = 0
     while rounds < max_rounds:
-        eligible = prepared.join(F.broadcast(cutoffs.select("item", "cutoff")), "item").filter(
+        eligible = prepared.join(small(cutoffs.select("item", "cutoff")), "item").filter(
             F.col("cutoff").isNull() | (F.col("prio") <= F.col("cutoff"))
         )
         proposals = (
@@ -73,7 +81,7 @@ def allocate(
         # running count over its levels locates the last admitted level.
         levels = proposals.groupBy("item", "level").agg(F.count(F.lit(1)).alias("n"))
         w = Window.partitionBy("item").orderBy("level")
-        located = levels.join(F.broadcast(seats), "item").select(
+        located = levels.join(small(seats), "item").select(
             "item", "level", "seats", "n",
             (F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("before"),
             F.sum("n").over(Window.partitionBy("item")).alias("demand"),
@@ -82,14 +90,14 @@ def allocate(
             & (F.col("before") < F.col("seats"))
             & (F.col("before") + F.col("n") >= F.col("seats"))
         )
-        ranked = proposals.join(F.broadcast(located), ["item", "level"]).withColumn(
+        ranked = proposals.join(small(located), ["item", "level"]).withColumn(
             "pos", F.row_number().over(Window.partitionBy("item").orderBy("prio"))
         )
         tightened = ranked.filter(F.col("pos") == F.col("seats") - F.col("before")).select(
             "item", F.col("prio").alias("new_cutoff")
         )
         new_cutoffs = (
-            cutoffs.join(F.broadcast(tightened), "item", "left")
+            cutoffs.join(small(tightened), "item", "left")
             .select("item", "seats", F.coalesce("new_cutoff", "cutoff").alias("cutoff"), (F.col("new_cutoff").isNotNull()).alias("moved"))
             .checkpoint(eager=True)
         )

@@ -40,6 +40,7 @@ def assign_surrogate_keys(
     base = F.lit(start_after) if isinstance(start_after, int) else start_after
     # Position within the partition: monotonically_increasing_id is (pid << 33) + position.
     position = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    # ``offsets`` has one row per partition.
     return (
         numbered.join(F.broadcast(offsets), "_pid")
         .withColumn(key, (base + F.col("_off") + position + 1).cast("bigint"))

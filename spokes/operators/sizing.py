@@ -1,0 +1,21 @@
+"""Broadcast only what is known to be small.
+
+Spark already broadcasts a join side whose estimated size is under
+``spark.sql.autoBroadcastJoinThreshold`` and, with adaptive execution, a side
+whose shuffled size turns out small at run time. An explicit hint is added only
+where a table's row count has been checked against a bound; beyond the bound
+the join stays a shuffle join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count hinted for broadcast (a few tens of MB for narrow rows).
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_bounded(df: DataFrame, rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint when its checked row count is within ``max_rows``."""
+    return F.broadcast(df) if rows <= max_rows else df

@@ -122,7 +122,7 @@ _TOP_PRODUCT = """(SELECT rtrim(lower(p.name)) FROM order_lines l JOIN products
 def _orders_with_product(spark: SparkSession, data_dir: str, product_name: str | None) -> DataFrame:
     lines = read_table(spark, data_dir, "order_lines").select("sales_order_id", "product_id")
     wanted = _products_named(spark, data_dir, product_name)
-    return lines.join(F.broadcast(wanted), "product_id", "left_semi").select("sales_order_id").distinct()
+    return lines.join(wanted, "product_id", "left_semi").select("sales_order_id").distinct()
 
 
 def product_buyers(spark: SparkSession, data_dir: str, product_name: str | None = None) -> DataFrame:
@@ -397,7 +397,7 @@ def whole_subcategory_buyers(spark: SparkSession, data_dir: str, subcategory: st
         subcategory = row[0] if row else ""
     catalogue = products.filter(F.lower("subcategory") == F.lit(subcategory.lower())).select("product_id")
     lines = read_table(spark, data_dir, "order_lines").select("sales_order_id", "product_id")
-    bought = lines.join(F.broadcast(catalogue), "product_id", "left_semi").distinct()
+    bought = lines.join(catalogue, "product_id", "left_semi").distinct()
     hdr = read_table(spark, data_dir, "order_headers").select("sales_order_id", "customer_id")
     pairs = bought.join(hdr, "sales_order_id").select("customer_id", "product_id")
     return covering_keys(pairs, "customer_id", "product_id", catalogue, "products")

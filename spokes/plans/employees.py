@@ -260,8 +260,10 @@ def person_email_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate persons by email address, write the table, and list the kept rows."""
     persons = read_table(spark, data_dir, "persons")
     store = SnapshotStore(spark, job_root(spark, "person_email_dedupe", table_path(data_dir, "persons")))
-    store.commit(1, {"persons": dedupe_by_email(persons)})
-    return store.read(1, "persons").select("business_entity_id", "email_address")
+    # The result is a pure function of the input file, so a committed version is reused.
+    if store.latest() is None:
+        store.commit(1, {"persons": dedupe_by_email(persons)})
+    return store.read(store.latest(), "persons").select("business_entity_id", "email_address")
 
 
 PERSON_EMAIL_DEDUPE_SQL = """

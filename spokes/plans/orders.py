@@ -168,6 +168,7 @@ def best_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders of the best customer (see ``best_customer``)."""
     hdr = _headers(spark, data_dir)
     best = best_customer(spark, data_dir).select("customer_id")
+    # ``best`` is one row by construction.
     return hdr.join(F.broadcast(best), "customer_id", "left_semi").select(
         "sales_order_id", "order_date", "total_due"
     )
