@@ -13,13 +13,21 @@ from pyspark.sql import SparkSession
 
 # Settings a job of this package expects; the cluster may override any of them.
 RECOMMENDED_CONF = {
+    # Adaptive execution: coalesce small shuffle partitions, split skewed join
+    # partitions (one product holds a large share of all order lines), and turn
+    # joins into broadcasts when a side proves small at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
+    # Start wide and let adaptive execution coalesce: at ~100 TB of order
+    # lines, 256 MB partitions need tens of thousands of shuffle partitions.
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    # The dimensions here (products, subjects, addresses, accounts) are small;
-    # anything above this size is shuffled instead of broadcast.
+    # Dimension tables (products, subjects, addresses, accounts) under this
+    # size are broadcast; anything larger is shuffled.
     "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
 }
 
