@@ -58,11 +58,10 @@ def allocate(
     def small(df: DataFrame) -> DataFrame:
         return broadcast_if_bounded(df, items)
 
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     prepared = (
         choices.join(small(seats.select("item")), "item", "left_semi")
         .select("student", "item", "rank", "level", priority(F.col("level"), F.col("student")).alias("prio"))
-        .repartition(n, "student")
+        .repartition("student")
         .checkpoint(eager=True)
     )
     cutoffs = seats.select("item", "seats", F.lit(None).cast(prepared.schema["prio"].dataType).alias("cutoff"))

@@ -27,8 +27,10 @@ def assign_surrogate_keys(
     """Add ``key`` = start_after + 1, 2, ... in ``order_by`` order (order_by must be unique)."""
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    # Without an explicit count, adaptive execution sizes the range partitions;
+    # the checkpoint below freezes whatever layout it chose.
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
+    ordered = ranged.sortWithinPartitions(*order_by)
     numbered = ordered.select(
         "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mono")
     ).checkpoint(eager=True)

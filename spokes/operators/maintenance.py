@@ -88,7 +88,6 @@ def fold_stock(stocked: DataFrame, chunk_requests: int = 5_000_000) -> DataFrame
     one left, which bounds the rows one round sorts for a hot product.
     """
     spark = stocked.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     bounds = stocked.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
     if bounds["lo"] is None:
         return spark.createDataFrame([], _FOLD_OUT)
@@ -98,7 +97,7 @@ def fold_stock(stocked: DataFrame, chunk_requests: int = 5_000_000) -> DataFrame
         part = stocked.filter(F.col("request_id").between(start, start + chunk_requests - 1)).drop("stock")
         part = (
             part.join(state, "product_id")
-            .repartition(n, "product_id")
+            .repartition("product_id")
             .sortWithinPartitions("product_id", "request_id")
         )
         out = part.mapInPandas(_fold_sorted, _FOLD_OUT).checkpoint(eager=True)
