@@ -28,6 +28,7 @@ def parent_path(node: Column | str = "org_node") -> Column:
 
 
 def employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons that are employees: those with a path in the reporting tree."""
     return read_table(spark, data_dir, "persons").filter(F.col("org_node").isNotNull())
 
 
