@@ -76,3 +76,13 @@ def test_calendar_rerun_adds_nothing(spark, sf_dir, fresh_work):
     first = dimensions.date_dimension(spark, sf_dir).count()
     assert first % 365 in (0, 1, 2, 3, 4) and first >= 365
     assert dimensions.date_dimension(spark, sf_dir).count() == first
+
+
+@pytest.mark.parametrize("single_task_rows", [0, 10_000])
+def test_surrogate_keys_dense_and_ordered_on_both_paths(spark, single_task_rows):
+    from spokes.operators.keys import assign_surrogate_keys
+
+    df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k"))
+    out = assign_surrogate_keys(df, "sk", ["k"], 100, single_task_rows=single_task_rows).toPandas()
+    out = out.sort_values("k")
+    assert out.sk.tolist() == list(range(101, 5101))
