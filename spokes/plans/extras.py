@@ -132,3 +132,103 @@ WITH d AS (SELECT DISTINCT customer_id, CAST(order_date AS DATE) AS d FROM order
 l AS (SELECT customer_id, d, lead(d, 2) OVER (PARTITION BY customer_id ORDER BY d) AS d2 FROM d)
 SELECT customer_id, d AS streak_start FROM l WHERE d2 = d + 2
 """
+
+
+def supervisor_team_tenure(spark: SparkSession, data_dir: str, as_of: str = "2025-01-01") -> DataFrame:
+    """Per supervisor: direct reports and their mean days of service at ``as_of`` (1 decimal).
+
+    Reports without a hire date count in ``direct_reports`` but not in the mean.
+    """
+    emps = read_table(spark, data_dir, "persons").filter(F.col("org_node").isNotNull())
+    parent = F.when(F.size("org_node") > 0, F.slice("org_node", 1, F.size("org_node") - 1))
+    days = F.datediff(F.lit(as_of).cast("date"), F.col("hire_date"))
+    teams = emps.select(parent.alias("org_node"), days.alias("days")).filter(F.col("org_node").isNotNull()).groupBy(
+        "org_node"
+    ).agg(F.count(F.lit(1)).alias("direct_reports"), F.sum("days").alias("_days"), F.count("days").alias("_dated"))
+    return emps.join(teams, "org_node").select(
+        "business_entity_id",
+        "direct_reports",
+        F.round(F.col("_days").cast("decimal(20,0)") / F.nullif(F.col("_dated"), F.lit(0)).cast("decimal(20,0)"), 1)
+        .cast("decimal(10,1)")
+        .alias("mean_service_days"),
+    )
+
+
+SUPERVISOR_TEAM_TENURE_SQL = """
+WITH e AS (SELECT * FROM persons WHERE org_node IS NOT NULL)
+SELECT s.business_entity_id, count(*) AS direct_reports,
+       CAST(round(CAST(sum(date_diff('day', c.hire_date, DATE '2025-01-01')) AS DECIMAL(20,0))
+                  / nullif(count(c.hire_date), 0), 1) AS DECIMAL(10,1)) AS mean_service_days
+FROM e c JOIN e s ON len(c.org_node) > 0 AND s.org_node = c.org_node[1:len(c.org_node) - 1]
+GROUP BY 1
+"""
+
+
+def customer_ship_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer account: shipped orders (status 5) over all its orders, 2 decimals; 0 without orders."""
+    per = read_table(spark, data_dir, "order_headers").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("status") == 5).alias("shipped")
+    )
+    acc = read_table(spark, data_dir, "customer_accounts").select("customer_id")
+    return acc.join(per, "customer_id", "left").select(
+        "customer_id",
+        F.coalesce(
+            F.round(F.col("shipped").cast("decimal(20,0)") / F.col("n").cast("decimal(20,0)"), 2), F.lit(0)
+        ).cast("decimal(3,2)").alias("ship_rate"),
+    )
+
+
+CUSTOMER_SHIP_RATE_SQL = """
+SELECT c.customer_id,
+       CAST(coalesce(round(CAST(count(h.sales_order_id) FILTER (WHERE h.status = 5) AS DECIMAL(20,0))
+                           / nullif(count(h.sales_order_id), 0), 2), 0) AS DECIMAL(3,2)) AS ship_rate
+FROM customer_accounts c LEFT JOIN order_headers h USING (customer_id) GROUP BY 1
+"""
+
+
+def subject_choice_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject: the percentage (2 decimals) of all students who chose it at any rank."""
+    choices = read_table(spark, data_dir, "student_choices")
+    students = choices.select(F.count_distinct("student_id")).scalar()
+    chosen = choices.filter(F.col("subject_id").isNotNull()).groupBy("subject_id").agg(
+        F.count_distinct("student_id").alias("students")
+    )
+    return read_table(spark, data_dir, "subjects").select("subject_id").join(chosen, "subject_id", "left").select(
+        "subject_id",
+        F.coalesce("students", F.lit(0)).cast("bigint").alias("students"),
+        F.round(F.coalesce("students", F.lit(0)).cast("decimal(20,0)") * 100 / students.cast("decimal(20,0)"), 2)
+        .cast("decimal(5,2)")
+        .alias("pct"),
+    )
+
+
+SUBJECT_CHOICE_SHARE_SQL = """
+WITH c AS (SELECT subject_id, count(DISTINCT student_id) AS students FROM student_choices
+           WHERE subject_id IS NOT NULL GROUP BY 1)
+SELECT s.subject_id, CAST(coalesce(c.students, 0) AS BIGINT) AS students,
+       CAST(round(CAST(coalesce(c.students, 0) AS DECIMAL(20,0)) * 100
+                  / (SELECT count(DISTINCT student_id) FROM student_choices), 2) AS DECIMAL(5,2)) AS pct
+FROM subjects s LEFT JOIN c USING (subject_id)
+"""
+
+
+def subject_first_choice_gpa(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per subject: students ranking it first and their mean GPA (2 decimals; unknown GPAs left out)."""
+    firsts = (
+        read_table(spark, data_dir, "student_choices")
+        .filter((F.col("preference") == 1) & F.col("subject_id").isNotNull())
+        .select("subject_id", "student_id", F.col("gpa").cast("decimal(4,1)").alias("gpa"))
+        .distinct()
+    )
+    return firsts.groupBy("subject_id").agg(
+        F.count_distinct("student_id").alias("students"),
+        F.round(F.avg("gpa"), 2).cast("decimal(4,2)").alias("mean_gpa"),
+    )
+
+
+SUBJECT_FIRST_CHOICE_GPA_SQL = """
+WITH f AS (SELECT DISTINCT subject_id, student_id, CAST(gpa AS DECIMAL(4,1)) AS gpa FROM student_choices
+           WHERE preference = 1 AND subject_id IS NOT NULL)
+SELECT subject_id, count(DISTINCT student_id) AS students, CAST(round(avg(gpa), 2) AS DECIMAL(4,2)) AS mean_gpa
+FROM f GROUP BY 1
+"""
