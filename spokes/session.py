@@ -33,7 +33,14 @@ RECOMMENDED_CONF = {
 
 
 def build_session(app_name: str = "spokes", master: str | None = None) -> SparkSession:
-    """A session with the package's recommended settings (for command-line use)."""
+    """A session with the package's recommended settings (for command-line use).
+
+    An already running session is returned unchanged, so settings chosen by
+    its owner (a notebook, a test run, a cluster profile) are not overridden.
+    """
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        return active
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
