@@ -26,7 +26,8 @@ def texts():
     some = ["a", "É b", "<|", "x#y", "\x00z", "ça"]
     # Made up for the test: random words, blank and repeated lines, and odd white space.
     made = ["".join(rng.choice(some) + rng.choice([" ", "\n", "\t", "\r\n", "\n\n", "\x0b"]) for _ in range(rng.randrange(60))) for _ in range(60)]
-    prose = " ".join(f"word{rng.randrange(5000)}" for _ in range(40_000))
+    syllables = [a + b for a in "bcdfglmnprst" for b in ("a", "en", "i", "or", "ut")]
+    prose = " ".join("".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(40_000))
     noise = "".join(chr(rng.randrange(0x4E00, 0x9FFF)) + " " * (rng.random() < 0.1) for _ in range(3000))
     return [None, "", " \n", "one", *made, prose, "spam " * 5000, noise, prose[:100_000] + " spam" * 40_000, "one", None]
 
