@@ -22,9 +22,9 @@ from spokes.llm.wordscan import SPACED_WORDS, Slice, byte_set, gram_hashes, mix,
 RATIO_BANDS = (
     (256, 0.35, float("inf")),
     (1024, 0.35, 0.90),
-    (4096, 0.32, 0.80),
-    (16384, 0.30, 0.75),
-    (float("inf"), 0.25, 0.75),
+    (4096, 0.32, 0.74),
+    (16384, 0.30, 0.70),
+    (float("inf"), 0.25, 0.70),
 )
 CHUNK_BYTES = 4096
 #: A text goes if more than this share of its chunks lies outside their band.

@@ -1,5 +1,6 @@
 import random
 import re
+import string
 
 import pytest
 
@@ -28,7 +29,7 @@ def texts():
     made = ["".join(rng.choice(some) + rng.choice([" ", "\n", "\t", "\r\n", "\n\n", "\x0b"]) for _ in range(rng.randrange(60))) for _ in range(60)]
     syllables = [a + b for a in "bcdfglmnprst" for b in ("a", "en", "i", "or", "ut")]
     prose = " ".join("".join(rng.choices(syllables, k=rng.randrange(1, 4))) for _ in range(40_000))
-    noise = "".join(chr(rng.randrange(0x4E00, 0x9FFF)) + " " * (rng.random() < 0.1) for _ in range(3000))
+    noise = "".join(rng.choice(string.ascii_letters + string.digits + "+/") + " " * (rng.random() < 0.1) for _ in range(9000))
     return [None, "", " \n", "one", *made, prose, "spam " * 5000, noise, prose[:100_000] + " spam" * 40_000, "one", None]
 
 
