@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.llm.components import connected_components
-from spokes.llm.wordscan import SPACED_WORDS, scan
+from spokes.llm.wordscan import SPACED_WORDS, run_positions, scan
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -51,7 +51,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
         # All words of the slice again, with one space after each.
         to = np.cumsum(lengths + 1) - lengths - 1
         joined = np.full(int(lengths.sum()) + len(lengths), 0x20, np.uint8)
-        joined[_runs(to, lengths)] = part.data[_runs(part.starts, lengths)]
+        joined[run_positions(to, lengths)] = part.data[run_positions(part.starts, lengths)]
         joined, ends = joined.tobytes(), to + lengths
         for k, (first, last) in enumerate(zip(part.bounds[:-1], part.bounds[1:])):
             if last > first:
@@ -63,11 +63,6 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     return pa.array(np.concatenate(found).view(np.int64))
 
 
-def _runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions start, start + 1, ... of every run, one after the other."""
-    return np.arange(int(lengths.sum())) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
-
-
 def _majority(hashes: np.ndarray) -> np.uint64:
     counts = np.zeros(BITS, np.int64)
     for at in range(0, len(hashes), 1 << 16):

@@ -88,6 +88,11 @@ def _with_words(first: int, data: np.ndarray, offsets: np.ndarray, word_bytes: n
     return Slice(first, data, offsets, starts, ends, np.searchsorted(starts, offsets))
 
 
+def run_positions(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions start, start + 1, ... of every run, one run after the other."""
+    return np.arange(int(lengths.sum())) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values over the whole range (the splitmix64 finaliser)."""
     values = values ^ (values >> np.uint64(30))
