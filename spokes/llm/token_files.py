@@ -142,8 +142,8 @@ def read_documents(manifest: DataFrame, id_type: str = "bigint") -> DataFrame:
     ``start`` counts the ids of all documents before; the checksum is that of the ids as unsigned
     little-endian 32-bit integers. A document may span any number of blocks; one block is held at a time.
     """
-    files = manifest.repartition(F.col("path"))
-    return files.select("path", "start").mapInArrow(_read, f"id {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint")
+    files = manifest.select("path", "start").repartition(max(1, manifest.count()))  # a task for each file
+    return files.mapInArrow(_read, f"id {id_type}, start bigint, n_tokens bigint, ids_crc32 bigint")
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
