@@ -26,9 +26,11 @@ from spokes.llm.wordscan import run_positions
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-#: Pre-tokens that a task remembers, and their greatest length: at most about 60 MB.
-CACHED_WORDS = 250_000
+#: Pre-tokens that a task remembers, and their greatest length: about 170 bytes each.
+CACHED_WORDS = 1_000_000
 CACHED_LENGTH = 40
+#: Texts are encoded together up to about so many characters.
+GROUP_CHARACTERS = 1 << 20
 
 
 class RankQueue:
@@ -43,62 +45,81 @@ class RankQueue:
         self.ranks: dict[int, int] = {}
         self.positions: dict[int, list[int]] = {}
 
+    def add(self, rank: int, positions: list[int]) -> None:
+        """Open the bucket of a rank that has none, with positions in ascending order."""
+        self.positions[rank] = positions
+        self.ranks[rank >> 8] = self.ranks.get(rank >> 8, 0) | 1 << (rank & 255)
+        self.blocks |= 1 << (rank >> 8)
+
     def push(self, rank: int, position: int) -> None:
         bucket = self.positions.get(rank)
         if bucket is None:
-            self.positions[rank] = [position]
-            self.ranks[rank >> 8] = self.ranks.get(rank >> 8, 0) | 1 << (rank & 255)
-            self.blocks |= 1 << (rank >> 8)
+            self.add(rank, [position])
         else:
             heappush(bucket, position)
 
-    def pop(self) -> tuple[int, int]:
+    def lowest(self) -> int:
         block = (self.blocks & -self.blocks).bit_length() - 1
         bits = self.ranks[block]
-        rank = block << 8 | (bits & -bits).bit_length() - 1
-        bucket = self.positions[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.positions[rank]
-            self.ranks[block] = bits & (bits - 1)
-            if not self.ranks[block]:
-                self.blocks &= self.blocks - 1
-        return rank, position
-
-
-def merge(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The token ids of one pre-token."""
-    if word in ranks:
-        return [ranks[word]]
-    size = len(word)
+        return block << 8 | (bits & -bits).bit_length() - 1
+
+    def close(self, rank: int) -> None:
+        """Take away the bucket of a rank, which is empty."""
+        del self.positions[rank]
+        self.ranks[rank >> 8] ^= 1 << (rank & 255)
+        if not self.ranks[rank >> 8]:
+            self.blocks ^= 1 << (rank >> 8)
+
+
+def merge(words: list[bytes], ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all pre-tokens, one after the other, and where those of each end.
+
+    All pre-tokens lie in one sequence and share the queue. Pairs never reach over a border, so each is
+    merged as it would be alone, while a rank is searched for once instead of once for each of them.
+    """
+    data = b"".join(words)
+    size, ends = len(data), np.cumsum([len(w) for w in words], dtype=np.int64)
+    letters = [ranks[bytes([b])] for b in range(256)]
+    ids = [letters[b] for b in data]
     after = list(range(1, size + 1))  # by a token's first byte: that of the next token
     before = list(range(-1, size))
-    pairs: list[int | None] = [None] * size  # rank of each token joined with the next
-    queue = RankQueue()
-
-    def rate(first: int, end: int) -> None:
-        pairs[first] = rank = ranks.get(word[first:end])
-        if rank is not None:
-            queue.push(rank, first)
+    begins = bytearray(size + 1)  # marks the first byte of each pre-token, and the end
+    for end in (0, *ends.tolist()):
+        begins[end] = 1
+
+    pairs = [-1 if begins[k + 1] else ranks.get(data[k : k + 2], -1) for k in range(size)]  # rank of a token joined with the next
+    queue, rated = RankQueue(), np.array(pairs, np.int64)
+    order = np.argsort(rated, kind="stable")
+    found, first = np.unique(rated[order], return_index=True)
+    for rank, positions in zip(found.tolist(), np.split(order, first[1:])):
+        if rank >= 0:
+            queue.add(rank, positions.tolist())
 
-    for first in range(size - 1):
-        rate(first, first + 2)
     while queue.blocks:
-        rank, first = queue.pop()
-        if pairs[first] != rank:
-            continue  # one of the two tokens has been merged since
-        second = after[first]
-        third = after[second]
-        after[first], before[third], pairs[second], pairs[first] = third, first, None, None
-        if third < size:
-            rate(first, after[third])
-        if first:
-            rate(before[first], third)
-    ids, first = [], 0
-    while first < size:
-        ids.append(ranks[word[first : after[first]]])
-        first = after[first]
-    return ids
+        rank = queue.lowest()
+        bucket, lower = queue.positions[rank], False
+        while bucket and not lower:
+            left = heappop(bucket)
+            if pairs[left] != rank:
+                continue  # one of the two tokens has been merged since
+            right = after[left]
+            end = after[right]
+            ids[left], ids[right], pairs[right] = rank, -1, -1
+            after[left], before[end] = end, left
+            pairs[left] = new = -1 if begins[end] else ranks.get(data[left : after[end]], -1)
+            if new >= 0:
+                queue.push(new, left)
+                lower = new < rank
+            if not begins[left]:
+                other = before[left]
+                pairs[other] = new = ranks.get(data[other:end], -1)
+                if new >= 0:
+                    queue.push(new, other)
+                    lower = lower or new < rank
+        if not bucket:
+            queue.close(rank)
+    tokens = np.array(ids, np.int32)
+    return tokens[tokens >= 0], np.cumsum(tokens >= 0)[ends - 1] if words else ends
 
 
 @lru_cache(maxsize=4)
@@ -106,19 +127,29 @@ def _ranks(file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
 
 
-class _Words(dict):
-    """Packed ids by pre-token, worked out when first asked for."""
+class _Words:
+    """Encodes lists of pre-tokens and remembers the packed ids of short ones."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.merges = ranks
-
-    def __missing__(self, word: str) -> bytes:
-        packed = np.array(merge(word.encode(), self.merges), np.int32).tobytes()
-        if len(word) <= CACHED_LENGTH:
-            if len(self) >= CACHED_WORDS:
-                self.clear()
-            self[word] = packed
-        return packed
+        self.ranks = ranks
+        self.known: dict[str, bytes] = {}
+
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """The packed ids of each text, given as its pre-tokens."""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        new = {word: word.encode() for word in set().union(*texts).difference(self.known)}
+        whole = {word: np.int32(self.ranks[data]).tobytes() for word, data in new.items() if data in self.ranks}
+        parts = [word for word in new if word not in whole]
+        ids, ends = merge([new[word] for word in parts], self.ranks)
+        packed, at = ids.tobytes(), [0, *(4 * ends).tolist()]
+        self.known.update(whole)
+        self.known.update((word, packed[a:b]) for word, a, b in zip(parts, at, at[1:]))
+        encoded = [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        for word in parts:
+            if len(word) > CACHED_LENGTH:
+                del self.known[word]
+        return encoded
 
 
 @lru_cache(maxsize=4)
@@ -149,8 +180,16 @@ class BytePairCodec:
 
 def _encoder(file: bytes, pattern: str) -> Callable[[pa.Array], pa.Array]:
     def encode(texts: pa.Array) -> pa.Array:
-        split, words = regex.compile(pattern).findall, _words(file)
-        packed = [b"".join(map(words.__getitem__, split(text.as_py() or ""))) for text in texts]
+        split, words, packed = regex.compile(pattern).findall, _words(file), []
+        held, size = [], 0
+        for text in texts:
+            text = text.as_py() or ""
+            held.append(split(text))
+            size += len(text)
+            if size > GROUP_CHARACTERS:
+                packed += words.encode(held)
+                held, size = [], 0
+        packed += words.encode(held)
         ends = np.cumsum([0, *map(len, packed)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
