@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -45,30 +45,28 @@ class RankQueue:
         self.ranks: dict[int, int] = {}
         self.positions: dict[int, list[int]] = {}
 
-    def add(self, rank: int, positions: list[int]) -> None:
-        """Open the bucket of a rank that has none, with positions in ascending order."""
-        self.positions[rank] = positions
-        self.ranks[rank >> 8] = self.ranks.get(rank >> 8, 0) | 1 << (rank & 255)
-        self.blocks |= 1 << (rank >> 8)
-
     def push(self, rank: int, position: int) -> None:
         bucket = self.positions.get(rank)
         if bucket is None:
-            self.add(rank, [position])
+            self.open(rank, [position])
         else:
-            heappush(bucket, position)
+            bucket.append(position)
 
-    def lowest(self) -> int:
+    def open(self, rank: int, positions: list[int]) -> None:
+        """Start the bucket of a rank that has none."""
+        self.positions[rank] = positions
+        self.ranks[rank >> 8] = self.ranks.get(rank >> 8, 0) | 1 << (rank & 255)
+        self.blocks |= 1 << (rank >> 8)
+
+    def take(self) -> tuple[int, list[int]]:
+        """The lowest rank and its positions in ascending order; they leave the queue."""
         block = (self.blocks & -self.blocks).bit_length() - 1
         bits = self.ranks[block]
-        return block << 8 | (bits & -bits).bit_length() - 1
-
-    def close(self, rank: int) -> None:
-        """Take away the bucket of a rank, which is empty."""
-        del self.positions[rank]
-        self.ranks[rank >> 8] ^= 1 << (rank & 255)
-        if not self.ranks[rank >> 8]:
-            self.blocks ^= 1 << (rank >> 8)
+        rank = block << 8 | (bits & -bits).bit_length() - 1
+        self.ranks[block] = bits & (bits - 1)
+        if not self.ranks[block]:
+            self.blocks &= self.blocks - 1
+        return rank, sorted(self.positions.pop(rank))
 
 
 def merge(words: list[bytes], ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
@@ -79,45 +77,45 @@ def merge(words: list[bytes], ranks: dict[bytes, int]) -> tuple[np.ndarray, np.n
     """
     data = b"".join(words)
     size, ends = len(data), np.cumsum([len(w) for w in words], dtype=np.int64)
-    letters = [ranks[bytes([b])] for b in range(256)]
-    ids = [letters[b] for b in data]
-    after = list(range(1, size + 1))  # by a token's first byte: that of the next token
-    before = list(range(-1, size))
+    letters = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+    ids = array("i", letters[np.frombuffer(data, np.uint8)].tobytes())
+    after = array("i", range(1, size + 1))  # by a token's first byte: that of the next token
+    before = array("i", range(-1, size))
     begins = bytearray(size + 1)  # marks the first byte of each pre-token, and the end
     for end in (0, *ends.tolist()):
         begins[end] = 1
 
-    pairs = [-1 if begins[k + 1] else ranks.get(data[k : k + 2], -1) for k in range(size)]  # rank of a token joined with the next
-    queue, rated = RankQueue(), np.array(pairs, np.int64)
+    rank_of = ranks.get
+    pairs = array("i", [-1 if begins[k + 1] else rank_of(data[k : k + 2], -1) for k in range(size)])  # rank of a token joined with the next
+    queue, rated = RankQueue(), np.array(pairs)
     order = np.argsort(rated, kind="stable")
     found, first = np.unique(rated[order], return_index=True)
     for rank, positions in zip(found.tolist(), np.split(order, first[1:])):
         if rank >= 0:
-            queue.add(rank, positions.tolist())
+            queue.open(rank, positions.tolist())
 
     while queue.blocks:
-        rank = queue.lowest()
-        bucket, lower = queue.positions[rank], False
-        while bucket and not lower:
-            left = heappop(bucket)
+        rank, bucket = queue.take()
+        for place, left in enumerate(bucket, 1):
             if pairs[left] != rank:
                 continue  # one of the two tokens has been merged since
             right = after[left]
             end = after[right]
             ids[left], ids[right], pairs[right] = rank, -1, -1
             after[left], before[end] = end, left
-            pairs[left] = new = -1 if begins[end] else ranks.get(data[left : after[end]], -1)
-            if new >= 0:
-                queue.push(new, left)
-                lower = new < rank
+            pairs[left] = joined = -1 if begins[end] else rank_of(data[left : after[end]], -1)
+            if joined >= 0:
+                queue.push(joined, left)
+            lower = 0 <= joined < rank
             if not begins[left]:
                 other = before[left]
-                pairs[other] = new = ranks.get(data[other:end], -1)
-                if new >= 0:
-                    queue.push(new, other)
-                    lower = lower or new < rank
-        if not bucket:
-            queue.close(rank)
+                pairs[other] = joined = rank_of(data[other:end], -1)
+                if joined >= 0:
+                    queue.push(joined, other)
+                    lower = lower or joined < rank
+            if lower and place < len(bucket):
+                queue.open(rank, bucket[place:])  # a lower rank goes first
+                break
     tokens = np.array(ids, np.int32)
     return tokens[tokens >= 0], np.cumsum(tokens >= 0)[ends - 1] if words else ends
 

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.llm.token_files import library_ids
+from spokes.session import checkpointed
 
 TURN, TEXT, END = "<|turn|>", "<|text|>", "<|end|>"
 #: Control strings after their first character, ``<`` or ``[``. A backslash in between makes them text.
@@ -72,7 +73,7 @@ def format_conversations(turns: DataFrame, tokenizer_config: str, budget: Budget
     role, text = escape(F.col("role")), escape(F.col("text"))
     tokens = F.size(library_ids(F.concat(role, F.lit("\n"), text), tokenizer_config, end_id=0)) + 2
     turns = turns.select("conv_id", "turn", role.alias("role"), text.alias("text"), tokens.cast("bigint").alias("tokens"))
-    turns = turns.withColumn("block", F.floor(F.col("turn") / _BLOCK_TURNS)).checkpoint()
+    turns = checkpointed(turns.withColumn("block", F.floor(F.col("turn") / _BLOCK_TURNS)))
 
     earlier = lambda *keys: Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
     blocks = turns.groupBy("conv_id", "block").agg(F.sum("tokens").alias("tokens"))

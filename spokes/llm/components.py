@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokes.session import checkpointed
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """One row (node, component) per id in the links (a, b); component is the smallest id reachable.
@@ -16,12 +18,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links with a null end and links from a node to itself are ignored.
     """
     links = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("to"))
-    links = links.filter("node <> to").distinct().checkpoint()
+    links = checkpointed(links.filter("node <> to").distinct())
     before = None
     while True:
         both = links.unionByName(links.select(F.col("to").alias("node"), F.col("node").alias("to")))
         larger = _hang(both, both.filter("to > node"))
-        links = _hang(larger, larger, keep_centre=True).checkpoint()
+        links = checkpointed(_hang(larger, larger, keep_centre=True))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("node", "to").cast("decimal(38,0)"))).first()
         if state == before:
             return links.select("node", F.col("to").alias("component")).union(links.select("to", "to").distinct())

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokes.llm.wordscan import ALNUM_WORDS, Slice, gram_hashes, scan, word_hashes
+from spokes.session import checkpointed
 
 SEED_WORDS = 3
 SEED_SPAN = 4
@@ -150,7 +151,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, id_column: str = "doc_id"
     """
     spark = documents.sparkSession
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    items = items.select("item_id", word_codes("text").alias("item")).filter(F.size("item") >= SEED_WORDS).distinct().checkpoint()
+    items = checkpointed(items.select("item_id", word_codes("text").alias("item")).filter(F.size("item") >= SEED_WORDS).distinct())
     words = items.agg(F.sum(F.size("item"))).first()[0] or 0
     blocks = math.ceil(words / BLOCK_WORDS)
     kind = texts.schema["id"].dataType.simpleString()
@@ -166,7 +167,7 @@ def _leaks_of_block(texts: DataFrame, items: DataFrame, kind: str) -> DataFrame:
     counts = texts.select("text").mapInArrow(lambda batches: _count_grams(batches, hashes), "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
     near = Window.partitionBy("item_id", "item").orderBy("at").rowsBetween(0, SEED_SPAN - 1)
     rarest = F.min(F.struct(F.coalesce("n", F.lit(0)), "at", "gram")).over(near)["gram"]
-    seeds = grams.join(counts, "gram", "left").select("item_id", "item", rarest.alias("gram")).distinct().checkpoint()
+    seeds = checkpointed(grams.join(counts, "gram", "left").select("item_id", "item", rarest.alias("gram")).distinct())
     hashes = np.array([r.gram for r in seeds.select("gram").distinct().collect()], np.int64).view(np.uint64)
     longest = items.agg(F.max(F.size("item"))).first()[0] or 1
     stride = math.ceil(longest * (1 + MIN_SCORE))

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from spokes.session import checkpointed
+
 MIN_LINES = 3
 LONG_LINE = 200
 
@@ -65,9 +67,9 @@ def _intervals(suffixes: DataFrame, keys: list[str]) -> DataFrame:
     """The suffixes that share all keys with another one, with their interval's first suffix."""
     shared = suffixes.groupBy(*keys).agg(F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "line")).alias("first")).filter("n > 1").drop("n")
     # Written out, so that both sides of the join are dealt anew and a key with many suffixes can be split.
-    found = suffixes.join(shared.checkpoint(), keys)
+    found = suffixes.join(checkpointed(shared), keys)
     size = ["size"] if "size" in keys else []
-    return found.select("id", "text_hash", "line", *size, F.col("first").alias("interval")).checkpoint()
+    return checkpointed(found.select("id", "text_hash", "line", *size, F.col("first").alias("interval")))
 
 
 def drop_repeated_runs(

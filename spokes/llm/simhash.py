@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from spokes.llm.components import connected_components
 from spokes.llm.wordscan import SPACED_WORDS, run_positions, scan
+from spokes.session import checkpointed
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -92,7 +93,7 @@ def simhash_links(prints: DataFrame, radius: int = MAX_BITS, large_bucket: int =
     bucket can hold more than 2**16 fingerprints, however many copies the input has.
     """
     masks = covering_masks(radius)
-    found = _deal(prints, F.array(*[F.lit(_signed(m)) for m in masks]), radius, large_bucket).checkpoint()
+    found = checkpointed(_deal(prints, F.array(*[F.lit(_signed(m)) for m in masks]), radius, large_bucket))
     finer = []
     for mask in masks:
         open_bits = np.array([b for b in range(BITS) if not mask >> b & 1])
@@ -187,7 +188,7 @@ def simhash_groups(
     are linked by their texts alone. A row without an id takes part in no link of its own; it gets
     the group of its fingerprint, or null. Other columns are not read.
     """
-    prints = documents.select(F.col(id_column).alias("id"), simhash(text_column, shingle_words).alias("fingerprint")).checkpoint()
+    prints = checkpointed(documents.select(F.col(id_column).alias("id"), simhash(text_column, shingle_words).alias("fingerprint")))
     nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("node"))
     components = connected_components(simhash_links(nodes.filter("node is not null"), radius))
     groups = nodes.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.llm.wordscan import ALNUM_WORDS, Slice, mix, scan, word_hashes
+from spokes.session import checkpointed
 
 #: Shorter units ("Read more.") repeat by chance, so they are left alone.
 MIN_WORDS = 8
@@ -76,7 +77,7 @@ def repeated_units(documents: DataFrame, id_column: str = "doc_id", text_column:
     digest = ["digest_a", "digest_b"]
     earliest = units.groupBy(*digest).agg(F.count("*").alias("n"), F.min(F.struct("id", "start")).alias("kept")).filter("n > 1").drop("n")
     # Written out, so that both sides of the join are dealt anew and a very common unit can be split.
-    found = units.join(earliest.checkpoint(), digest).filter(~F.struct("id", "start").eqNullSafe(F.col("kept")))
+    found = units.join(checkpointed(earliest), digest).filter(~F.struct("id", "start").eqNullSafe(F.col("kept")))
     return found.select("id", "start", "end", "n_words", F.col("kept.id").alias("kept_id"), F.col("kept.start").alias("kept_start"))
 
 

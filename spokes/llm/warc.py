@@ -105,11 +105,11 @@ def _record(kind: str, record_id: str, uri: str | None, date: str, content_type:
 def read_archives(manifest: DataFrame) -> DataFrame:
     """One row per record of the archives that ``path`` names; see ``RECORD_TYPE``.
 
-    Archives are read as streams, a record at a time. ``payload`` is what follows the HTTP head, or the whole block
+    Archives are read as streams, each by a task of its own and a record at a time. ``payload`` is what follows the HTTP head, or the whole block
     of a record without one. Size and digest of a response are those of the payload read; a revisit has none, and
     gives those of the payload it stands for.
     """
-    return manifest.select("path").repartition("path").mapInArrow(_read, RECORD_TYPE)
+    return manifest.select("path").repartition(max(1, manifest.count())).mapInArrow(_read, RECORD_TYPE)
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
