@@ -11,99 +11,60 @@ Shapley, 1962), which runs in set form:
    of its ``seats``-th best proposer;
 4. repeat until no item is oversubscribed; the proposals are the allocation.
 
-Each round is a broadcast join of the choices with the small cutoff table and
-one aggregation per student. Choices are hash-partitioned by student once and
-checkpointed, so the per-student aggregation needs no shuffle in later rounds.
-The seats-th best proposer of a popular item is found without sorting all of
-its proposers: proposers are first counted per (item, priority level), a
-running sum over the levels finds the level where the seats run out, and only
-that level's students are ranked.
+Only students whose subject has just turned them away propose again; all others keep their place.
+The seats-th best proposer of a popular item is found without sorting all of its proposers: they
+are first counted per priority level and block of student ids, a running sum over
+these finds the block where the seats run out, and only that block's students are ranked.
 """
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokes.operators.sizing import broadcast_if_bounded
-from spokes.session import work_root
-
-log = logging.getLogger(__name__)
-
+from spokes.session import checkpointed
 
 def priority(level: Column, student: Column) -> Column:
     """Sortable priority: smaller is served first (level ascending, then student id)."""
     return F.struct(level.alias("level"), student.alias("student"))
 
 
-def allocate(
-    choices: DataFrame,
-    capacity: DataFrame,
-    max_rounds: int = 10_000,
-) -> DataFrame:
+#: Students with ids in one block of this size are ranked together.
+BLOCK = 4096
+
+
+def allocate(choices: DataFrame, capacity: DataFrame) -> DataFrame:
     """Allocate students to items.
 
     ``choices``: student, item, rank, level (smaller level = higher priority;
     one level per student). ``capacity``: item, seats. Returns student, item.
     """
-    spark = choices.sparkSession
-    work_root(spark)
-    seats = capacity.filter(F.col("seats") > 0).select("item", "seats").checkpoint(eager=True)
-    # Every per-item table below (seats, cutoffs, located levels, new cutoffs)
-    # has at most one row per item; broadcast them only if that count is small.
-    items = seats.count()
-
-    def small(df: DataFrame) -> DataFrame:
-        return broadcast_if_bounded(df, items)
-
-    prepared = (
-        choices.join(small(seats.select("item")), "item", "left_semi")
-        .select("student", "item", "rank", "level", priority(F.col("level"), F.col("student")).alias("prio"))
-        .repartition("student")
-        .checkpoint(eager=True)
+    seats = checkpointed(capacity.filter(F.col("seats") > 0).select("item", "seats"))
+    block = F.floor(F.col("student") / BLOCK).alias("block")
+    offers = choices.join(seats.select("item"), "item", "left_semi").select(
+        "student", "item", "rank", "level", block, priority(F.col("level"), F.col("student")).alias("prio")
     )
-    cutoffs = seats.select("item", "seats", F.lit(None).cast(prepared.schema["prio"].dataType).alias("cutoff"))
-    rounds = 0
-    while rounds < max_rounds:
-        eligible = prepared.join(small(cutoffs.select("item", "cutoff")), "item").filter(
-            F.col("cutoff").isNull() | (F.col("prio") <= F.col("cutoff"))
-        )
-        proposals = (
-            eligible.groupBy("student")
-            .agg(F.min_by(F.struct("item", "level", "prio"), F.struct("rank", "item")).alias("p"))
-            .select("student", "p.item", "p.level", "p.prio")
-            .persist()
-        )
-        # Proposers per (item, level): the total per item is its demand, and a
-        # running count over its levels locates the last admitted level.
-        levels = proposals.groupBy("item", "level").agg(F.count(F.lit(1)).alias("n"))
-        w = Window.partitionBy("item").orderBy("level")
-        located = levels.join(small(seats), "item").select(
-            "item", "level", "seats", "n",
-            (F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, 0)) - F.col("n")).alias("before"),
-            F.sum("n").over(Window.partitionBy("item")).alias("demand"),
-        ).filter(
-            (F.col("demand") > F.col("seats"))
-            & (F.col("before") < F.col("seats"))
-            & (F.col("before") + F.col("n") >= F.col("seats"))
-        )
-        ranked = proposals.join(small(located), ["item", "level"]).withColumn(
-            "pos", F.row_number().over(Window.partitionBy("item").orderBy("prio"))
-        )
-        tightened = ranked.filter(F.col("pos") == F.col("seats") - F.col("before")).select(
-            "item", F.col("prio").alias("new_cutoff")
-        )
-        new_cutoffs = (
-            cutoffs.join(small(tightened), "item", "left")
-            .select("item", "seats", F.coalesce("new_cutoff", "cutoff").alias("cutoff"), (F.col("new_cutoff").isNotNull()).alias("moved"))
-            .checkpoint(eager=True)
+    offers = checkpointed(offers.repartition("student"))
+    cutoffs = seats.select("item", F.lit(None).cast(offers.schema["prio"].dataType).alias("cutoff"))
+    place = ["item", "level", "block"]
+    seekers, held = offers, None
+    while True:
+        admitted = seekers.join(cutoffs, "item").filter(F.col("cutoff").isNull() | (F.col("prio") <= F.col("cutoff")))
+        proposals = admitted.groupBy("student").agg(F.min_by(F.struct(*place, "prio"), F.struct("rank", "item")).alias("p")).select("student", "p.*")
+        held = checkpointed(proposals if held is None else held.unionByName(proposals))
+        # The block in which each oversubscribed item gives away its last seat.
+        counts = held.groupBy(*place).agg(F.count(F.lit(1)).alias("n")).join(seats, "item")
+        upto = F.sum("n").over(Window.partitionBy("item").orderBy("level", "block"))
+        last = counts.withColumn("upto", upto).withColumn("demand", F.sum("n").over(Window.partitionBy("item"))).filter(
+            (F.col("demand") > F.col("seats")) & (F.col("upto") >= F.col("seats")) & (F.col("upto") - F.col("n") < F.col("seats"))
         )
-        log.info("allocation round %d settled", rounds)
-        if new_cutoffs.filter(F.col("moved")).isEmpty():
-            return proposals.select("student", "item")
-        proposals.unpersist()
-        cutoffs = new_cutoffs.drop("moved")
-        rounds += 1
-    raise RuntimeError("allocation did not settle")
+        ranked = held.join(last.select(*place, (F.col("seats") - F.col("upto") + F.col("n")).alias("left")), place)
+        ranked = ranked.withColumn("position", F.row_number().over(Window.partitionBy("item").orderBy("prio")))
+        tighter = checkpointed(ranked.filter(F.col("position") == F.col("left")).select("item", F.col("prio").alias("last_in")))
+        if tighter.isEmpty():
+            return held.select("student", "item")
+        judged = held.join(tighter, "item", "left")
+        turned_away = F.col("last_in").isNotNull() & (F.col("prio") > F.col("last_in"))
+        seekers = offers.join(judged.filter(turned_away).select("student"), "student", "left_semi")
+        held = judged.filter(~turned_away).select("student", *place, "prio")
+        cutoffs = checkpointed(cutoffs.join(tighter, "item", "left").select("item", F.coalesce("last_in", "cutoff").alias("cutoff")))

@@ -1,11 +1,9 @@
 """Surrogate keys and key audits.
 
-``assign_surrogate_keys`` numbers rows densely after a given start. Beyond a
-checked row count it avoids a single-task window: rows are range-partitioned
-and sorted by the ordering key, each partition counts its rows, and a tiny
-table of per-partition offsets is broadcast back. The numbered input is
-checkpointed first, so the partition layout used for counting and for
-numbering is the same even if an executor is lost and tasks rerun.
+``assign_surrogate_keys`` numbers rows densely after a given start without a
+single-task window. The rows are checkpointed before they are counted, so the partition
+layout used for counting and for numbering is the same even if an executor is lost and
+tasks rerun.
 
 ``audit_keys`` reports duplicate, NULL and orphan keys as data.
 """
@@ -18,48 +16,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokes.session import work_root
+from spokes.session import checkpointed
 
 
-# Up to this many new rows are numbered by one ordered window (a single task);
-# more go through range partitions with per-partition offsets.
-SINGLE_TASK_KEY_ROWS = 200_000
-
-
-def assign_surrogate_keys(
-    df: DataFrame,
-    key: str,
-    order_by: Sequence[str],
-    start_after: Column | int = 0,
-    partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_KEY_ROWS,
-) -> DataFrame:
+def assign_surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str], start_after: Column | int = 0) -> DataFrame:
     """Add ``key`` = start_after + 1, 2, ... in ``order_by`` order (order_by must be unique).
 
-    The rows are counted first. A count within ``single_task_rows`` is numbered
-    by one ordered window, which is deterministic because the order is unique.
-    A larger input is range-partitioned and checkpointed, each partition
-    counts its rows, and a broadcast prefix sum of those counts gives every
-    partition its offset, so no task sees more than its own range.
+    Rows are dealt out by ranges and checkpointed, each partition counts its rows, and a
+    prefix sum of those counts gives every partition its offset, so no task sees more
+    than its own range.
     """
-    spark = df.sparkSession
-    work_root(spark)
     base = F.lit(start_after) if isinstance(start_after, int) else start_after
-    if df.count() <= single_task_rows:
-        position = F.row_number().over(Window.orderBy(*order_by))
-        return df.withColumn(key, (base + position).cast("bigint"))
-    # Without an explicit count, adaptive execution sizes the range partitions;
-    # the checkpoint below freezes whatever layout it chose.
-    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
-    ordered = ranged.sortWithinPartitions(*order_by)
-    numbered = ordered.select(
-        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mono")
-    ).checkpoint(eager=True)
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    ).fillna(0, subset=["_off"])
+    ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    numbered = checkpointed(ordered.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mono")))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     # Position within the partition: monotonically_increasing_id is (pid << 33) + position.
     position = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     # ``offsets`` has one row per partition.

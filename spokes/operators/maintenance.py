@@ -8,14 +8,14 @@ new snapshot version.
 Stock-checked inserts are the one genuinely sequential rule: a rejected
 request consumes nothing, so a later, smaller request may still pass, and no
 running sum can express that. Products are independent, though, so the fold
-runs per product in an Arrow-batched ``applyInPandas``. To bound the rows any
-task holds, requests are cut into request-id chunks processed round by round,
-each round starting from the stock the previous round left.
+runs per product in Arrow batches, and a product with very many requests is
+cut into buckets that are served side by side.
 """
 
 from __future__ import annotations
 
 import sys
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spokes.operators.keys import assign_surrogate_keys
-from spokes.session import work_root
+from spokes.session import checkpointed
 
 # The per-product fold runs in Python workers; ship its code with the task so
 # workers need only numpy and pandas, not this package on their path.
@@ -38,24 +38,24 @@ _FOLD_OUT = "request_id BIGINT, product_id BIGINT, accepted BOOLEAN, min_after B
 
 
 def _fold_sorted(batches):
-    """Serve requests in (product, request id) order, carrying each product's stock.
+    """Serve requests in (product, bucket, request id) order, carrying the stock within each bucket.
 
-    Input batches stream one sorted partition: a product's stock is read from
-    its first row, and the running value carries across batch boundaries, so
-    no product's requests are ever held in memory at once.
+    Input batches stream one sorted partition: a bucket's stock is read from its first row, and
+    the running value carries across batch boundaries, so no bucket is ever held whole.
     """
-    product = None
+    bucket = None
     stock = 0
     for pdf in batches:
         products = pdf["product_id"].to_numpy()
+        buckets = list(zip(products.tolist(), pdf["bucket"].tolist()))
         qty = pdf["order_qty"].fillna(0).to_numpy(dtype=np.int64)
         valid = pdf["valid"].to_numpy(dtype=bool)
         start = pdf["stock"].to_numpy(dtype=np.int64)
         accepted = np.zeros(len(pdf), dtype=bool)
         after = np.empty(len(pdf), dtype=np.int64)
         for i in range(len(pdf)):
-            if products[i] != product:
-                product = products[i]
+            if buckets[i] != bucket:
+                bucket = buckets[i]
                 stock = int(start[i])
             if valid[i] and qty[i] <= stock:
                 stock -= int(qty[i])
@@ -76,39 +76,55 @@ def stock_levels(inventory: DataFrame) -> DataFrame:
     return inventory.groupBy("product_id").agg(F.min("quantity").cast("bigint").alias("stock"))
 
 
-def fold_stock(stocked: DataFrame, chunk_requests: int = 5_000_000) -> DataFrame:
+#: A bucket holds at most two to this power of a product's requests.
+BUCKET_BITS = 16
+
+
+def fold_stock(stocked: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """Serve requests of stocked products in request order, per product.
 
     ``stocked``: request_id, product_id, order_qty, valid, stock (the product's
     stock before its first request here). Returns request_id, product_id,
-    accepted, min_after. Each round hash-partitions its requests by product,
-    sorts them by (product, request id) and folds every partition in one
-    streaming ``mapInPandas`` pass. Requests are processed in request-id
-    chunks, round by round, each round starting from the stock the previous
-    one left, which bounds the rows one round sorts for a hot product.
+    accepted, min_after.
+
+    A product's requests are cut into buckets by position, and each bucket is served by a
+    task of its own once the stock at its start is known. That follows from sums: buckets that
+    fit the stock as a whole are accepted whole, and those whose smallest request exceeds what is
+    left are rejected whole. Only a bucket in between has to be served first. It takes at
+    least one unit, and usually nearly all that is left, so there are few of them.
     """
-    spark = stocked.sparkSession
-    bounds = stocked.agg(F.min("request_id").alias("lo"), F.max("request_id").alias("hi")).first()
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], _FOLD_OUT)
-    state = stocked.groupBy("product_id").agg(F.first("stock").alias("stock"))
-    decided = None
-    for start in range(bounds["lo"], bounds["hi"] + 1, chunk_requests):
-        part = stocked.filter(F.col("request_id").between(start, start + chunk_requests - 1)).drop("stock")
-        part = (
-            part.join(state, "product_id")
-            .repartition("product_id")
-            .sortWithinPartitions("product_id", "request_id")
-        )
-        out = part.mapInPandas(_fold_sorted, _FOLD_OUT).checkpoint(eager=True)
-        decided = out if decided is None else decided.unionByName(out)
-        moved = out.groupBy("product_id").agg(F.min("min_after").alias("left"))
-        state = (
-            state.join(moved, "product_id", "left")
-            .select("product_id", F.coalesce("left", "stock").alias("stock"))
-            .checkpoint(eager=True)
-        )
-    return decided
+    order = ["product_id", "request_id"]
+    ordered = stocked.repartitionByRange(*order).sortWithinPartitions(*order)
+    rows = checkpointed(ordered.withColumn("bucket", F.shiftright(F.monotonically_increasing_id(), bucket_bits)))
+    wanted = F.when(F.col("valid"), F.col("order_qty"))
+    pending = rows.groupBy("product_id", "bucket").agg(
+        F.coalesce(F.sum(wanted), F.lit(0)).alias("need"), F.min(wanted).alias("least"), F.first("stock").alias("stock")
+    )
+    product = Window.partitionBy("product_id")
+    fits = F.col("used") <= F.col("stock")
+    served, starts = [], []
+    while True:
+        buckets = pending.withColumn("used", F.sum("need").over(product.orderBy("bucket")))
+        buckets = buckets.withColumn("left", F.col("stock") - F.coalesce(F.max(F.when(fits, F.col("used"))).over(product), F.lit(0)))
+        buckets = buckets.withColumn("between", F.min(F.when(~fits & (F.col("least") <= F.col("left")), F.col("bucket"))).over(product))
+        start = F.when(fits, F.col("stock") - F.col("used") + F.col("need")).otherwise(F.col("left"))
+        buckets = checkpointed(buckets.withColumn("start", start))
+        starts.append(buckets.filter("between is null or bucket < between"))
+        first = buckets.filter("bucket = between")
+        if first.isEmpty():
+            break
+        served.append(checkpointed(_serve(rows, first)))
+        after = served[-1].groupBy("product_id").agg(F.min("min_after").alias("stock"))
+        pending = buckets.filter("bucket > between").select("product_id", "bucket", "need", "least").join(after, "product_id")
+    decided = _serve(rows, reduce(DataFrame.unionByName, starts))
+    return reduce(DataFrame.unionByName, served, decided)
+
+
+def _serve(rows: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Decide all requests of the given buckets, each from the stock at its start."""
+    key = ["product_id", "bucket"]
+    found = rows.drop("stock").join(buckets.select(*key, F.col("start").alias("stock")), key)
+    return found.repartition(*key).sortWithinPartitions(*key, "request_id").mapInPandas(_fold_sorted, _FOLD_OUT)
 
 
 def insert_statuses(requests: DataFrame, decided: DataFrame, products: DataFrame) -> DataFrame:
@@ -139,7 +155,9 @@ def insert_statuses(requests: DataFrame, decided: DataFrame, products: DataFrame
     )
 
 
-def insert_effects(statuses: DataFrame, lines: DataFrame, inventory: DataFrame) -> tuple[DataFrame, DataFrame]:
+def insert_effects(
+    statuses: DataFrame, lines: DataFrame, inventory: DataFrame, special_offer_id: int = 1
+) -> tuple[DataFrame, DataFrame]:
     """New order lines (fresh ids after the largest) and inventory after the accepted inserts."""
     accepted = statuses.filter(F.col("status") == "accepted").select(
         "request_id", "sales_order_id", "product_id", "order_qty",
@@ -149,7 +167,7 @@ def insert_effects(statuses: DataFrame, lines: DataFrame, inventory: DataFrame)
     base = F.coalesce(lines.agg(F.max("sales_order_detail_id")).scalar(), F.lit(0).cast("bigint"))
     new_lines = assign_surrogate_keys(accepted, "sales_order_detail_id", ["request_id"], base).select(
         "sales_order_detail_id", "sales_order_id", F.lit(None).cast("string").alias("carrier_tracking_number"),
-        "order_qty", "product_id", F.lit(1).alias("special_offer_id"), "unit_price", "unit_price_discount",
+        "order_qty", "product_id", F.lit(special_offer_id).alias("special_offer_id"), "unit_price", "unit_price_discount",
         "modified_date",
     )
     used = accepted.groupBy("product_id").agg(F.sum("order_qty").alias("used"))
@@ -172,22 +190,24 @@ def insert_lines(
     inventory: DataFrame,
     products: DataFrame,
     requests: DataFrame,
-    chunk_requests: int = 5_000_000,
+    special_offer_id: int = 1,
+    bucket_bits: int = BUCKET_BITS,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply insert requests; returns (statuses, new lines, new inventory).
 
     A request is 'invalid' without a product or a positive quantity. Otherwise
     it is 'accepted' when its product has no inventory rows, or when every row
     holds at least the quantity (i.e. the smallest row does); acceptance
-    subtracts the quantity from every row. Else 'insufficient_stock'.
+    subtracts the quantity from every row. Else 'insufficient_stock'. Requests name no
+    special offer, so new lines get ``special_offer_id``.
     """
     reqs = requests.select(*INSERT_REQUEST_COLUMNS)
     stocked = reqs.join(stock_levels(inventory), "product_id").select(
         "request_id", "product_id", "order_qty", valid_insert().alias("valid"), "stock"
     )
-    decided = fold_stock(stocked, chunk_requests)
+    decided = fold_stock(stocked, bucket_bits)
     full = insert_statuses(reqs, decided, products)
-    new_lines, new_inventory = insert_effects(full, lines, inventory)
+    new_lines, new_inventory = insert_effects(full, lines, inventory, special_offer_id)
     statuses = full.select(
         "request_id", "status", F.col("applied_price").alias("unit_price"),
         F.col("applied_discount").alias("unit_price_discount"), "min_stock_after",
@@ -205,7 +225,8 @@ def update_lines(
     line's original value; a window per target line carries them forward.
     Stock of the product falls by the total quantity change of its lines.
     """
-    targets = lines.groupBy("sales_order_id", "product_id").agg(
+    pair = ["sales_order_id", "product_id"]
+    targets = lines.join(requests.select(*pair), pair, "left_semi").groupBy(*pair).agg(
         F.min_by(
             F.struct("sales_order_detail_id", "order_qty", "unit_price", "unit_price_discount"),
             F.col("sales_order_detail_id"),
@@ -240,8 +261,7 @@ def update_lines(
         F.lag("order_qty").over(Window.partitionBy("sales_order_detail_id").orderBy("request_id")), F.col("orig_qty")
     )
     # One row per found request; three outputs read it, so it is computed once.
-    work_root(steps.sparkSession)
-    steps = steps.withColumn("qty_delta", F.col("order_qty") - prev_qty).checkpoint(eager=True)
+    steps = checkpointed(steps.withColumn("qty_delta", F.col("order_qty") - prev_qty))
     statuses = steps.select(
         "request_id",
         F.lit("updated").alias("status"),
@@ -288,12 +308,12 @@ def delete_lines(lines: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
     The first request for an (order, product) removes all its rows; any later
     request for the same pair finds nothing. Stock is not restored.
     """
-    counts = lines.groupBy("sales_order_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    pair = ["sales_order_id", "product_id"]
+    counts = lines.join(requests.select(*pair), pair, "left_semi").groupBy(*pair).agg(F.count(F.lit(1)).alias("n"))
     first = requests.filter(F.col("product_id").isNotNull()).groupBy("sales_order_id", "product_id").agg(
         F.min("request_id").alias("first_request")
     )
-    work_root(lines.sparkSession)
-    hits = first.join(counts, ["sales_order_id", "product_id"]).checkpoint(eager=True)
+    hits = checkpointed(first.join(counts, pair))
     statuses = requests.select("request_id").join(
         hits.select(F.col("first_request").alias("request_id"), "n"), "request_id", "left"
     ).select(
@@ -308,7 +328,7 @@ def delete_lines(lines: DataFrame, requests: DataFrame) -> tuple[DataFrame, Data
 def lookup_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Lines of each requested order ('found'), or one 'missing' row per request."""
     cols = ["sales_order_detail_id", "product_id", "order_qty", "unit_price", "unit_price_discount"]
-    found = lines.select("sales_order_id", *cols)
+    found = lines.select("sales_order_id", *cols).join(requests.select("sales_order_id"), "sales_order_id", "left_semi")
     return requests.select("request_id", "sales_order_id").join(found, "sales_order_id", "left").select(
         "request_id",
         "sales_order_id",
@@ -322,14 +342,13 @@ def cancel_orders(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Cancel whole orders; returns (statuses, new lines, new headers)."""
     first = requests.groupBy("sales_order_id").agg(F.min("request_id").alias("first_request"))
-    line_counts = lines.groupBy("sales_order_id").agg(F.count(F.lit(1)).alias("n"))
+    asked = first.select("sales_order_id")
+    line_counts = lines.join(asked, "sales_order_id", "left_semi").groupBy("sales_order_id").agg(F.count(F.lit(1)).alias("n"))
     has_header = headers.select("sales_order_id", F.lit(True).alias("h"))
-    work_root(lines.sparkSession)
-    effects = (
+    effects = checkpointed(
         first.join(line_counts, "sales_order_id", "left")
         .join(has_header, "sales_order_id", "left")
         .select(F.col("first_request").alias("request_id"), "sales_order_id", "n", "h")
-        .checkpoint(eager=True)
     )
     statuses = requests.select("request_id", "sales_order_id").join(
         effects.drop("sales_order_id"), "request_id", "left"

@@ -29,43 +29,38 @@ TRACKED = "email_promotion"
 Step = Callable[[dict[str, DataFrame], DataFrame, object], dict[str, DataFrame]]
 
 
-def load_extracts(
-    spark: SparkSession,
-    data_dir: str,
-    job: str,
-    empty: dict[str, str],
-    step: Step,
-    max_loads: int | None = None,
-) -> dict[str, DataFrame]:
-    """Apply ``step`` to each person extract in order, committing a snapshot per load.
-
-    ``empty`` gives the DDL of each state table before the first load. With
-    ``max_loads``, at most that many new extracts are loaded in this run (the
-    rest are picked up by the next run).
+#: Raise it when a loader's rule changes: dimensions loaded by another rule are then built anew.
+LOADER_VERSION = 1
+
+
+def load_extracts(spark: SparkSession, data_dir: str, job: str, empty: dict[str, str], step: Step) -> dict[str, DataFrame]:
+    """Apply ``step`` to each person extract not loaded yet, in order, committing a snapshot per load.
+
+    ``empty`` gives the DDL of each state table before the first load. Extracts that were
+    loaded and have since left the source stay in the dimension. It is built anew only if a
+    loaded extract was taken at another time than the one in the source, or by another loader.
     """
     extracts = read_table(spark, data_dir, "person_extracts")
     loads = extracts.groupBy("extract_id").agg(F.min("extracted_at").alias("as_of")).orderBy("extract_id").collect()
     store = SnapshotStore(spark, job_root(spark, job, table_path(data_dir, "person_extracts")))
-    version = store.latest()
-    if version is None:
-        version = 0
-        done = None
-        state = {t: spark.createDataFrame([], StructType.fromDDL(ddl)) for t, ddl in empty.items()}
-    else:
-        done = store.info(version)["extract_id"]
+    version = store.latest() or 0
+    info = store.info(version) if version else {}
+    loaded = info.get("loaded", {})
+    same = all(loaded.get(str(load["extract_id"]), str(load["as_of"])) == str(load["as_of"]) for load in loads)
+    if version and same and info.get("loader") == LOADER_VERSION:
         state = {t: store.read(version, t) for t in empty}
-    loaded = 0
+    else:
+        loaded = {}
+        state = {t: spark.createDataFrame([], StructType.fromDDL(ddl)) for t, ddl in empty.items()}
+    last = max(map(int, loaded), default=None)
     for load in loads:
-        if done is not None and load["extract_id"] <= done:
+        if last is not None and load["extract_id"] <= last:
             continue
-        if max_loads is not None and loaded >= max_loads:
-            break
         rows = extracts.filter(F.col("extract_id") == load["extract_id"])
-        new_state = step(state, rows, load["as_of"])
         version += 1
-        store.commit(version, new_state, {"extract_id": load["extract_id"]})
+        loaded = loaded | {str(load["extract_id"]): str(load["as_of"])}
+        store.commit(version, step(state, rows, load["as_of"]), {"loader": LOADER_VERSION, "loaded": loaded})
         state = {t: store.read(version, t) for t in empty}
-        loaded += 1
     return state
 
 
@@ -88,11 +83,11 @@ SCD6_DDL = (
 )
 
 
-def person_scd0_load(spark: SparkSession, data_dir: str, max_loads: int | None = None) -> DataFrame:
+def person_scd0_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 0 person dimension: persons are added once and never changed."""
     state = load_extracts(
         spark, data_dir, "person_scd0", {"dim": SCD0_DDL},
-        lambda s, rows, as_of: {"dim": scd.scd0_load(s["dim"], rows, KEY, NAMES, TRACKED)}, max_loads,
+        lambda s, rows, as_of: {"dim": scd.scd0_load(s["dim"], rows, KEY, NAMES, TRACKED)},
     )
     return state["dim"]
 
@@ -124,11 +119,11 @@ SELECT business_entity_id, first_name, last_name, email_promotion FROM f WHERE r
 """
 
 
-def person_scd1_load(spark: SparkSession, data_dir: str, max_loads: int | None = None) -> DataFrame:
+def person_scd1_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 1 person dimension: the tracked value is overwritten in place; names stay."""
     state = load_extracts(
         spark, data_dir, "person_scd1", {"dim": SCD0_DDL},
-        lambda s, rows, as_of: {"dim": scd.scd1_load(s["dim"], rows, KEY, NAMES, TRACKED)}, max_loads,
+        lambda s, rows, as_of: {"dim": scd.scd1_load(s["dim"], rows, KEY, NAMES, TRACKED)},
     )
     return state["dim"]
 
@@ -141,12 +136,11 @@ WHERE f.rn = 1
 """
 
 
-def person_scd2_load(spark: SparkSession, data_dir: str, max_loads: int | None = None) -> DataFrame:
+def person_scd2_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 2 person dimension: one row per tracked version with validity and current flag."""
     state = load_extracts(
         spark, data_dir, "person_scd2", {"dim": SCD2_DDL},
         lambda s, rows, as_of: {"dim": scd.scd2_load(s["dim"], rows, as_of, KEY, NAMES, TRACKED, "person_sk")},
-        max_loads,
     )
     return state["dim"]
 
@@ -158,7 +152,7 @@ FROM vv
 """
 
 
-def person_scd3_load(spark: SparkSession, data_dir: str, max_loads: int | None = None) -> DataFrame:
+def person_scd3_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 3 person dimension: the current and the one previous tracked value."""
     state = load_extracts(
         spark, data_dir, "person_scd3", {"dim": SCD3_DDL},
@@ -167,7 +161,6 @@ def person_scd3_load(spark: SparkSession, data_dir: str, max_loads: int | None =
                 s["dim"], rows, KEY, NAMES, TRACKED, "current_email_promotion", "previous_email_promotion"
             )
         },
-        max_loads,
     )
     return state["dim"]
 
@@ -180,7 +173,7 @@ WHERE f.rn = 1
 """
 
 
-def person_scd4_load(spark: SparkSession, data_dir: str, max_loads: int | None = None) -> DataFrame:
+def person_scd4_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 4 pair: main table of names and a history table; returns the history."""
 
     def step(s, rows, as_of):
@@ -188,7 +181,7 @@ def person_scd4_load(spark: SparkSession, data_dir: str, max_loads: int | None =
         return {"main": main, "history": history}
 
     state = load_extracts(
-        spark, data_dir, "person_scd4", {"main": SCD4_MAIN_DDL, "history": SCD4_HISTORY_DDL}, step, max_loads
+        spark, data_dir, "person_scd4", {"main": SCD4_MAIN_DDL, "history": SCD4_HISTORY_DDL}, step
     )
     return state["history"]
 
@@ -208,7 +201,7 @@ FROM v
 """
 
 
-def person_scd6_load(spark: SparkSession, data_dir: str, max_loads: int | None = None) -> DataFrame:
+def person_scd6_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type 6 person dimension: versions carrying the latest and the replaced value."""
     state = load_extracts(
         spark, data_dir, "person_scd6", {"dim": SCD6_DDL},
@@ -218,7 +211,6 @@ def person_scd6_load(spark: SparkSession, data_dir: str, max_loads: int | None =
                 "current_email_promotion", "previous_email_promotion", "person_sk",
             )
         },
-        max_loads,
     )
     return state["dim"]
 

@@ -13,13 +13,22 @@ from pyspark.sql import functions as F
 
 from spokes.operators.allocation import allocate
 from spokes.sources import read_table
-from spokes.sources.snapshots import SnapshotStore, job_root
+from spokes.sources.snapshots import SnapshotStore, inputs_state, job_root
 from spokes.sources.tables import table_path
 
 # GPA priority level: a higher GPA gets a smaller level; unknown GPAs come last.
 _NO_GPA_LEVEL = 1.0e9
 
 
+#: Raise it when a rule below changes: results made by another rule are not reused.
+RULES_VERSION = 1
+
+
+def _made_from(spark: SparkSession, data_dir: str, *tables: str) -> dict:
+    """What a result depends on; it is reused while this stays the same."""
+    return {"inputs": inputs_state(spark, *[table_path(data_dir, t) for t in tables]), "rules": RULES_VERSION}
+
+
 def gpa_level(gpa: F.Column) -> F.Column:
     return F.when(gpa.isNull(), F.lit(_NO_GPA_LEVEL)).otherwise(-gpa)
 
@@ -31,7 +40,9 @@ def allocation_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
         job_root(spark, "elective_allocation", table_path(data_dir, "student_choices"), table_path(data_dir, "subjects")),
     )
     names = ["allotments", "unallotted", "seats"]
-    if store.latest() is None:
+    made_from = _made_from(spark, data_dir, "student_choices", "subjects")
+    version = store.latest_made_from(made_from)
+    if version is None:
         rows = read_table(spark, data_dir, "student_choices")
         subjects = read_table(spark, data_dir, "subjects")
         students = rows.groupBy("student_id").agg(F.max("gpa").alias("gpa"))
@@ -60,8 +71,8 @@ def allocation_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame
             F.coalesce("allotted", F.lit(0)).cast("bigint").alias("allotted"),
             F.greatest(F.col("remaining_seats") - F.coalesce("allotted", F.lit(0)), F.lit(0)).cast("int").alias("seats_left"),
         )
-        store.commit(1, {"allotments": allotted, "unallotted": unallotted, "seats": seats})
-    version = store.latest()
+        version = (store.latest() or 0) + 1
+        store.commit(version, {"allotments": allotted, "unallotted": unallotted, "seats": seats}, made_from)
     return {n: store.read(version, n) for n in names}
 
 
@@ -118,6 +129,9 @@ def subject_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
             table_path(data_dir, "subject_requests"),
         ),
     )
-    if store.latest() is None:
-        store.commit(1, {"history": apply_change_requests(allotments, requests)})
-    return store.read(store.latest(), "history").select("student_id", "request_id", "subject_id", "is_valid")
+    made_from = _made_from(spark, data_dir, "student_choices", "subjects", "subject_requests")
+    version = store.latest_made_from(made_from)
+    if version is None:
+        version = (store.latest() or 0) + 1
+        store.commit(version, {"history": apply_change_requests(allotments, requests)}, made_from)
+    return store.read(version, "history").select("student_id", "request_id", "subject_id", "is_valid")

@@ -17,7 +17,7 @@ from spokes.functions.money import money_sum
 from spokes.functions.text import capitalize_first, full_name, loose_key
 from spokes.operators.relational import pick_per_key
 from spokes.sources import read_table
-from spokes.sources.snapshots import SnapshotStore, job_root
+from spokes.sources.snapshots import SnapshotStore, inputs_state, job_root
 from spokes.sources.tables import table_path
 
 
@@ -246,6 +246,10 @@ FROM persons
 """
 
 
+#: Raise it when the rule below changes.
+DEDUPE_VERSION = 1
+
+
 def dedupe_by_email(persons: DataFrame) -> DataFrame:
     """Keep the smallest id per email (case-blind, no trailing spaces) and every NULL email.
 
@@ -261,10 +265,13 @@ def person_email_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate persons by email address, write the table, and list the kept rows."""
     persons = read_table(spark, data_dir, "persons")
     store = SnapshotStore(spark, job_root(spark, "person_email_dedupe", table_path(data_dir, "persons")))
-    # The result is a pure function of the input file, so a committed version is reused.
-    if store.latest() is None:
-        store.commit(1, {"persons": dedupe_by_email(persons)})
-    return store.read(store.latest(), "persons").select("business_entity_id", "email_address")
+    # The result depends on the input and the rule only, so a version made from both is reused.
+    made_from = {"inputs": inputs_state(spark, table_path(data_dir, "persons")), "rule": DEDUPE_VERSION}
+    version = store.latest_made_from(made_from)
+    if version is None:
+        version = (store.latest() or 0) + 1
+        store.commit(version, {"persons": dedupe_by_email(persons)}, made_from)
+    return store.read(version, "persons").select("business_entity_id", "email_address")
 
 
 PERSON_EMAIL_DEDUPE_SQL = """

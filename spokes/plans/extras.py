@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokes.functions.text import loose_key
+from spokes.operators.keys import assign_surrogate_keys
 from spokes.operators.relational import top_k
-from spokes.plans.products import PIVOT_CATEGORIES
 from spokes.sources import read_table
 
 
@@ -74,25 +74,23 @@ FROM customer_accounts GROUP BY 1
 def category_name_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product names side by side: row n holds the n-th name (by name, then id) of each category.
 
-    Shorter categories are padded with NULL. The numbering window runs per
-    category over the catalogue, which is small next to the order facts.
+    There is a column for each category in the data; shorter ones are padded with NULL. Names are
+    numbered over the whole catalogue at once, so a large category is not sorted in one task.
     """
-    products = read_table(spark, data_dir, "products").filter(F.col("category").isin(list(PIVOT_CATEGORIES)))
-    numbered = products.select(
-        "category", "name",
-        F.row_number().over(Window.partitionBy("category").orderBy("name", "product_id")).alias("position"),
-    )
-    cols = [F.max(F.when(F.col("category") == F.lit(cat), F.col("name"))).alias(col) for cat, col in PIVOT_CATEGORIES.items()]
-    return numbered.groupBy("position").agg(*cols).select(F.col("position").cast("int").alias("position"), *PIVOT_CATEGORIES.values())
+    products = read_table(spark, data_dir, "products").filter(F.col("category").isNotNull()).select("category", "name", "product_id")
+    numbered = assign_surrogate_keys(products, "place", ["category", "name", "product_id"])
+    first = numbered.groupBy("category").agg(F.min("place").alias("first"))
+    placed = numbered.join(first, "category").withColumn("position", (F.col("place") - F.col("first") + 1).cast("int"))
+    return placed.groupBy("position").pivot("category").agg(F.max("name"))
 
 
 CATEGORY_NAME_COLUMNS_SQL = """
 WITH n AS (SELECT category, name, row_number() OVER (PARTITION BY category ORDER BY name, product_id) AS position
-           FROM products WHERE category IN ('Cycles', 'Parts', 'Apparel', 'Gear'))
+           FROM products)
 SELECT CAST(position AS INTEGER) AS position,
-       max(name) FILTER (WHERE category = 'Cycles') AS cycles, max(name) FILTER (WHERE category = 'Parts') AS parts,
-       max(name) FILTER (WHERE category = 'Apparel') AS apparel, max(name) FILTER (WHERE category = 'Gear') AS gear
-FROM n GROUP BY position
+       max(name) FILTER (WHERE category = 'Apparel') AS Apparel, max(name) FILTER (WHERE category = 'Cycles') AS Cycles,
+       max(name) FILTER (WHERE category = 'Gear') AS Gear, max(name) FILTER (WHERE category = 'Parts') AS Parts
+FROM n WHERE category IS NOT NULL GROUP BY position
 """
 
 
@@ -113,24 +111,24 @@ WHERE is_sales_person AND sales_quota IS NOT NULL ORDER BY sales_quota DESC, bus
 
 
 def consecutive_order_days(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
-    """Customers who ordered on ``days`` consecutive calendar days, with the first day of each run.
+    """Runs of at least ``days`` calendar days in a row on which a customer ordered: first day and length.
 
     Orders collapse to distinct (customer, day) first, which bounds each
-    customer's window by the calendar.
+    customer's window by the calendar. Days of one run share the date that lies as many days
+    before them as they are from the customer's first.
     """
     ordered = read_table(spark, data_dir, "order_headers").select("customer_id", F.to_date("order_date").alias("d")).distinct()
-    w = Window.partitionBy("customer_id").orderBy("d")
-    return (
-        ordered.withColumn("_later", F.lead("d", days - 1).over(w))
-        .filter(F.col("_later") == F.date_add("d", days - 1))
-        .select("customer_id", F.col("d").alias("streak_start"))
-    )
+    place = F.row_number().over(Window.partitionBy("customer_id").orderBy("d"))
+    runs = ordered.withColumn("run", F.date_sub("d", place)).groupBy("customer_id", "run")
+    found = runs.agg(F.min("d").alias("streak_start"), F.count(F.lit(1)).alias("days"))
+    return found.filter(F.col("days") >= days).select("customer_id", "streak_start", "days")
 
 
 CONSECUTIVE_ORDER_DAYS_SQL = """
 WITH d AS (SELECT DISTINCT customer_id, CAST(order_date AS DATE) AS d FROM order_headers),
-l AS (SELECT customer_id, d, lead(d, 2) OVER (PARTITION BY customer_id ORDER BY d) AS d2 FROM d)
-SELECT customer_id, d AS streak_start FROM l WHERE d2 = d + 2
+s AS (SELECT *, CASE WHEN lag(d) OVER (PARTITION BY customer_id ORDER BY d) = d - 1 THEN 0 ELSE 1 END AS new FROM d),
+r AS (SELECT *, sum(new) OVER (PARTITION BY customer_id ORDER BY d) AS run FROM s)
+SELECT customer_id, min(d) AS streak_start, count(*) AS days FROM r GROUP BY customer_id, run HAVING count(*) >= 3
 """
 
 
@@ -196,7 +194,7 @@ def subject_choice_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "subjects").select("subject_id").join(chosen, "subject_id", "left").select(
         "subject_id",
         F.coalesce("students", F.lit(0)).cast("bigint").alias("students"),
-        F.round(F.coalesce("students", F.lit(0)).cast("decimal(20,0)") * 100 / students.cast("decimal(20,0)"), 2)
+        F.round(F.try_divide(F.coalesce("students", F.lit(0)).cast("decimal(20,0)") * 100, students.cast("decimal(20,0)")), 2)
         .cast("decimal(5,2)")
         .alias("pct"),
     )
@@ -207,7 +205,7 @@ WITH c AS (SELECT subject_id, count(DISTINCT student_id) AS students FROM studen
            WHERE subject_id IS NOT NULL GROUP BY 1)
 SELECT s.subject_id, CAST(coalesce(c.students, 0) AS BIGINT) AS students,
        CAST(round(CAST(coalesce(c.students, 0) AS DECIMAL(20,0)) * 100
-                  / (SELECT count(DISTINCT student_id) FROM student_choices), 2) AS DECIMAL(5,2)) AS pct
+                  / nullif((SELECT count(DISTINCT student_id) FROM student_choices), 0), 2) AS DECIMAL(5,2)) AS pct
 FROM subjects s LEFT JOIN c USING (subject_id)
 """
 

@@ -272,8 +272,8 @@ GROUP BY 1
 
 
 def _ratio_2dp(num, den, dtype: str) -> F.Column:
-    """num / den rounded half up to 2 decimals, computed on decimals."""
-    return F.round(num.cast("decimal(20,0)") / den.cast("decimal(20,0)"), 2).cast(dtype)
+    """num / den rounded half up to 2 decimals, computed on decimals; null if den is 0."""
+    return F.round(F.try_divide(num.cast("decimal(20,0)"), den.cast("decimal(20,0)")), 2).cast(dtype)
 
 
 def next_day_reorder_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -296,7 +296,7 @@ WITH d AS (SELECT DISTINCT customer_id, CAST(order_date AS DATE) AS d FROM order
 f AS (SELECT customer_id, min(d) AS first_day FROM d GROUP BY 1)
 SELECT CAST(round(CAST(count(*) FILTER (WHERE EXISTS (SELECT 1 FROM d WHERE d.customer_id = f.customer_id
                                                      AND d.d = f.first_day + 1)) AS DECIMAL(20,0))
-                  / count(*), 2) AS DECIMAL(3,2)) AS fraction
+                  / nullif(count(*), 0), 2) AS DECIMAL(3,2)) AS fraction
 FROM f
 """
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job of this package expects; the cluster may override any of them.
 RECOMMENDED_CONF = {
@@ -53,22 +53,25 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
     Uses ``spark.checkpoint.dir``. A local-mode session without it gets a
-    fresh private folder; a cluster session without it is an error, because a
-    machine-local folder is not visible to the executors. The optional session
+    private folder; a cluster session without it is an error, because a
+    machine-local folder is not visible to the executors. It stays the same for
+    the whole session. The optional session
     setting ``spokes.work.subdir`` puts job folders in a named subfolder, so
     separate environments (or test runs) sharing one checkpoint folder never
     see each other's job versions.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = sc.getCheckpointDir()
-        if current:
-            return current.rstrip("/")
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = tempfile.mkdtemp(prefix="spokes-")
     if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
+        if not root and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(root or tempfile.mkdtemp(prefix="spokes-"))
+    root = root or sc.getCheckpointDir()
     subdir = spark.conf.get("spokes.work.subdir", None)
     return root.rstrip("/") + (f"/{subdir}" if subdir else "")
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder and read back: its lineage starts anew."""
+    work_root(df.sparkSession)
+    return df.checkpoint()

@@ -18,6 +18,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def data_files(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """All data files at or below a path, each with a text that changes when the file does."""
+    fs, jpath = hadoop_fs(spark, path)
+    found, listing = [], fs.listFiles(jpath, True)
+    while listing.hasNext():
+        status = listing.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            name = status.getPath().toString()
+            found.append((name, f"{name}|{status.getLen()}|{status.getModificationTime()}"))
+    return found
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory()

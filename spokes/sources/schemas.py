@@ -22,6 +22,10 @@ TABLE_DDL: dict[str, str] = {
         "ship_method STRING, sub_total DECIMAL(19,4), tax_amt DECIMAL(19,4), freight DECIMAL(19,4), "
         "total_due DECIMAL(19,4), comment STRING, modified_date TIMESTAMP_NTZ"
     ),
+    "order_invoices": (
+        "invoice_id BIGINT, sales_order_id BIGINT, delivery_address_id BIGINT, currency_code STRING, "
+        "exchange_rate DECIMAL(12,6), issued_at TIMESTAMP_NTZ"
+    ),
     "customer_accounts": (
         "customer_id BIGINT, person_id BIGINT, store_id BIGINT, store_name STRING, territory_id INT, "
         "account_number STRING, modified_date TIMESTAMP_NTZ"

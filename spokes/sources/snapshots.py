@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,15 +47,21 @@ def _read_marker(spark: SparkSession, path: str) -> dict:
 
 
 def job_root(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs, under the checkpoint dir.
+    """The folder of one job over given inputs, under the checkpoint dir.
 
-    The folder name carries a digest of the inputs' locations, sizes and
-    modification times, so rerunning the same job on the same inputs finds its
-    earlier versions and resumes, while changed inputs start a fresh history.
+    Its name carries a digest of the inputs' locations only. A job therefore finds its earlier
+    versions when new data arrives at the same place, and goes on from them.
     """
-    stamps = [stamp(spark, p) for p in inputs]
-    digest = hashlib.sha1("\n".join(stamps).encode("utf-8")).hexdigest()[:12]
-    return f"{work_root(spark)}/{job}-{digest}"
+    return f"{work_root(spark)}/{job}-{_digest(inputs)}"
+
+
+def inputs_state(spark: SparkSession, *inputs: str) -> str:
+    """A digest of the inputs' locations, sizes and modification times."""
+    return _digest([stamp(spark, path) for path in inputs])
+
+
+def _digest(parts: Sequence[str]) -> str:
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:12]
 
 
 class SnapshotStore:
@@ -83,6 +90,11 @@ class SnapshotStore:
         versions = self.committed_versions()
         return versions[-1] if versions else None
 
+    def latest_made_from(self, info: dict) -> int | None:
+        """The latest version, if its marker says the same as ``info``; a job that finds none runs again."""
+        latest = self.latest()
+        return latest if latest and info.items() <= self.info(latest).items() else None
+
     def info(self, version: int) -> dict:
         return _read_marker(self.spark, f"{self.version_dir(version)}/{_MARKER}")
 

@@ -1,22 +1,24 @@
 """Schema-checked reads of the source tables.
 
 Each table is one Parquet dataset ``<data_dir>/<name>.parquet``. A read
-compares the file's schema with the declared one and refuses files that lack a
-declared column or carry it with another type; extra columns are dropped.
-Checking only touches Parquet footers and is remembered per file identity
-(location, size, modification time) for the session; the scan itself uses the
-declared schema, so it needs no inference, and filters and column pruning
-still reach the files.
+compares the schema of each of its files with the declared one and refuses the table if
+any lacks a declared column or carries it with another type; extra columns are dropped.
+Only Parquet footers are read, several at once, and a file is checked once a session unless
+it changes; the scan itself uses the declared schema, so it needs no inference, and
+filters and column pruning still reach the files.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
-from spokes.sources.fs import stamp
+from spokes.sources.fs import data_files, is_directory
 from spokes.sources.schemas import table_schema
 
 _verified: set[tuple[str, str]] = set()
+_CHECKS_AT_ONCE = 16
 
 
 class SchemaMismatch(ValueError):
@@ -28,13 +30,14 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a declared table, rejecting files whose schema differs."""
+    """Read a declared table, rejecting it if the schema of any file differs."""
     declared = table_schema(name)
     path = table_path(data_dir, name)
-    identity = (name, stamp(spark, path))
-    if identity not in _verified:
-        check_schema(spark.read.parquet(path), name)
-        _verified.add(identity)
+    new = [(file, (name, state)) for file, state in data_files(spark, path) if (name, state) not in _verified]
+    reader = spark.read.option("basePath", path) if is_directory(spark, path) else spark.read
+    with ThreadPoolExecutor(_CHECKS_AT_ONCE) as pool:
+        list(pool.map(lambda found: check_schema(reader.parquet(found[0]), name), new))
+    _verified.update(identity for _, identity in new)
     return spark.read.schema(declared).parquet(path)
 
 

@@ -32,12 +32,12 @@ def rows(df):
             dimensions.person_scd6_load],
     ids=lambda f: f.__name__,
 )
-def test_resume_after_stop_equals_one_run(spark, odd_dir, fresh_work, job):
-    partial = job(spark, odd_dir, max_loads=3)
-    assert partial.count() > 0
-    resumed = rows(job(spark, odd_dir))
-    spark.conf.set("spokes.work.subdir", spark.conf.get("spokes.work.subdir") + "-again")
-    assert resumed == rows(job(spark, odd_dir))
+def test_extracts_that_arrive_later_equal_one_run(spark, odd_dir, fresh_work, tmp_path, job):
+    extracts = read_table(spark, odd_dir, "person_extracts")
+    for some in ("extract_id <= 3", "extract_id > 3"):
+        extracts.filter(some).write.mode("append").parquet(f"{tmp_path}/person_extracts.parquet")
+        in_steps = rows(job(spark, str(tmp_path)))
+    assert in_steps == rows(job(spark, odd_dir))
 
 
 def _extract(spark, data_dir, extract_id):
@@ -78,11 +78,9 @@ def test_calendar_rerun_adds_nothing(spark, sf_dir, fresh_work):
     assert dimensions.date_dimension(spark, sf_dir).count() == first
 
 
-@pytest.mark.parametrize("single_task_rows", [0, 10_000])
-def test_surrogate_keys_dense_and_ordered_on_both_paths(spark, single_task_rows):
+def test_surrogate_keys_are_dense_and_ordered(spark):
     from spokes.operators.keys import assign_surrogate_keys
 
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k"))
-    out = assign_surrogate_keys(df, "sk", ["k"], 100, single_task_rows=single_task_rows).toPandas()
-    out = out.sort_values("k")
+    out = assign_surrogate_keys(df, "sk", ["k"], 100).toPandas().sort_values("k")
     assert out.sk.tolist() == list(range(101, 5101))

@@ -51,13 +51,13 @@ def test_inserts_equal_serial_model(spark, sf_dir, odd_dir, which):
     assert {s for s, *_ in got.values()} >= {"accepted"}
 
 
-def test_inserts_in_small_chunks_equal_one_chunk(spark, odd_dir):
+def test_inserts_in_small_buckets_equal_one_bucket(spark, odd_dir):
     lines = read_table(spark, odd_dir, "order_lines")
     inv = read_table(spark, odd_dir, "inventory")
     products = read_table(spark, odd_dir, "products")
     reqs = read_table(spark, odd_dir, "line_requests").filter("action = 'insert'")
     one, _, inv_one = ops.insert_lines(lines, inv, products, reqs)
-    many, _, inv_many = ops.insert_lines(lines, inv, products, reqs, chunk_requests=499)
+    many, _, inv_many = ops.insert_lines(lines, inv, products, reqs, bucket_bits=3)
     assert sorted(one.collect()) == sorted(many.collect())
     assert sorted(inv_one.collect()) == sorted(inv_many.collect())
 

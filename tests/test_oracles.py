@@ -34,6 +34,7 @@ LOOSER = {
     "rare_products": {"low": 1, "high": 1_000_000},
     "products_never_ordered": None,
     "consecutive_order_days": {"days": 2},
+    "salespeople_outselling_supervisor": None,
 }
 
 
