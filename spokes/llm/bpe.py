@@ -16,22 +16,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spokes.llm.pretokens import SPLIT_PATTERN, PreTokenEncoder
 from spokes.llm.wordscan import run_positions
 
-#: Split pattern of the public 50,000-token byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-#: Pre-tokens that a task remembers, and their greatest length: about 170 bytes each.
-CACHED_WORDS = 1_000_000
-CACHED_LENGTH = 40
-#: Texts are encoded together up to about so many characters.
-GROUP_CHARACTERS = 1 << 20
-
 
 class RankQueue:
     """Positions by rank: the lowest rank comes first, then the leftmost position.
@@ -125,34 +117,18 @@ def _ranks(file: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
 
 
-class _Words:
-    """Encodes lists of pre-tokens and remembers the packed ids of short ones."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        self.ranks = ranks
-        self.known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """The packed ids of each text, given as its pre-tokens."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = {word: word.encode() for word in set().union(*texts).difference(self.known)}
-        whole = {word: np.int32(self.ranks[data]).tobytes() for word, data in new.items() if data in self.ranks}
-        parts = [word for word in new if word not in whole]
-        ids, ends = merge([new[word] for word in parts], self.ranks)
-        packed, at = ids.tobytes(), [0, *(4 * ends).tolist()]
-        self.known.update(whole)
-        self.known.update((word, packed[a:b]) for word, a, b in zip(parts, at, at[1:]))
-        encoded = [b"".join(map(self.known.__getitem__, words)) for words in texts]
-        for word in parts:
-            if len(word) > CACHED_LENGTH:
-                del self.known[word]
-        return encoded
+@lru_cache(maxsize=4)
+def _pre_tokens(file: bytes, pattern: str) -> PreTokenEncoder:
+    ranks = _ranks(file)
 
+    def encode_words(words: list[str]) -> list[list[int]]:
+        data = [word.encode() for word in words]
+        ids, ends = merge([word for word in data if word not in ranks], ranks)
+        ids, borders = ids.tolist(), [0, *ends.tolist()]
+        merged = (ids[a:b] for a, b in zip(borders, borders[1:]))
+        return [[ranks[word]] if word in ranks else next(merged) for word in data]
 
-@lru_cache(maxsize=4)
-def _words(file: bytes) -> _Words:
-    return _Words(_ranks(file))
+    return PreTokenEncoder(encode_words, pattern)
 
 
 class BytePairCodec:
@@ -177,21 +153,7 @@ class BytePairCodec:
 
 
 def _encoder(file: bytes, pattern: str) -> Callable[[pa.Array], pa.Array]:
-    def encode(texts: pa.Array) -> pa.Array:
-        split, words, packed = regex.compile(pattern).findall, _words(file), []
-        held, size = [], 0
-        for text in texts:
-            text = text.as_py() or ""
-            held.append(split(text))
-            size += len(text)
-            if size > GROUP_CHARACTERS:
-                packed += words.encode(held)
-                held, size = [], 0
-        packed += words.encode(held)
-        ends = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-
-    return encode
+    return lambda texts: _pre_tokens(file, pattern).encode(texts)
 
 
 @lru_cache(maxsize=4)

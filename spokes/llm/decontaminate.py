@@ -203,4 +203,4 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_leaked_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents that hold no benchmark item."""
     leaks = find_leaks(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return documents.join(leaks.select(F.col("id").alias("doc_id")), "doc_id", "left_anti")
+    return documents.join(leaks.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*documents.columns)

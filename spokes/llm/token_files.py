@@ -25,14 +25,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spokes.llm.bpe import SPLIT_PATTERN
+from spokes.llm.pretokens import PreTokenEncoder
 from spokes.session import work_root
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -40,10 +39,6 @@ BLOCK_IDS = 1 << 16
 FOOTER = struct.Struct("<QQIB3s")
 MARK = b"IDS"
 
-#: Pre-tokens that a task remembers, and their greatest length: at most about 60 MB.
-CACHED_WORDS = 250_000
-CACHED_LENGTH = 40
-
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids as ``bits`` bits each, lowest bit first."""
@@ -167,39 +162,20 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 @lru_cache(maxsize=2)
-def _tokenizer(config: str) -> tuple[Tokenizer, dict[str, bytes]]:
+def _pre_tokens(config: str) -> PreTokenEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(config)
     tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+    return PreTokenEncoder(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
 
 
 def library_ids(text: Column | str, config: str, end_id: int) -> Column:
     """Token ids of each text by a byte-level tokenizer of the tokenizers library, with ``end_id`` after them.
 
-    ``config`` is the content of a tokenizer file. Such a tokenizer works on each match of its split pattern
-    alone, so every match is given to the library once and remembered; that is several times as fast as whole
-    texts and gives the same ids. Special tokens in a text are ordinary text. A null text counts as empty.
+    ``config`` is the content of a tokenizer file. Special tokens in a text are ordinary text. A null text counts
+    as empty.
     """
-
-    def encode(texts: pa.Array) -> pa.Array:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer, known = _tokenizer(config)
-        split, end, packed = regex.compile(SPLIT_PATTERN).findall, np.array([end_id], np.int32).tobytes(), []
-        for text in texts:
-            words = split(text.as_py() or "")
-            if len(known) > CACHED_WORDS:
-                known.clear()
-            new = list(set(words).difference(known))
-            found = {w: np.array(e.ids, np.int32).tobytes() for w, e in zip(new, tokenizer.encode_batch(new, add_special_tokens=False))} if new else {}
-            known.update(found)
-            packed.append(b"".join([*map(known.__getitem__, words), end]))
-            for word in found:
-                if len(word) > CACHED_LENGTH:
-                    del known[word]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-
-    return F.arrow_udf(encode, "array<int>")(text)
+    return F.arrow_udf(lambda texts: _pre_tokens(config).encode(texts, end=[end_id]), "array<int>")(text)
 
 
 def document_token_files(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:

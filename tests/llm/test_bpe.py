@@ -5,7 +5,15 @@ import random
 import pytest
 import tiktoken
 
-from spokes.llm.bpe import RANKS_FILE, SPLIT_PATTERN, BytePairCodec, _ranks, document_tokens, merge
+from spokes.llm.bpe import RANKS_FILE, SPLIT_PATTERN, BytePairCodec, _ranks, document_tokens, merge as merge_all
+
+
+
+def merge(word, ranks):
+    ids, ends = merge_all([word], ranks)
+    assert ends.tolist() == [len(ids)]
+    return ids.tolist()
+
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
 
