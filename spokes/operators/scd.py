@@ -71,28 +71,19 @@ def scd2_load(
     """
     src = _src(source, key, attrs, tracked).alias("s")
     at = F.lit(as_of).cast("timestamp_ntz")
-    history = dim.filter(~F.col("is_current"))
-    current = dim.filter(F.col("is_current")).alias("d")
-    j = current.join(src, key, "full")
-    is_new = F.col("d." + sk).isNull()
-    changed = _differs(F.col("d." + tracked), F.col("s." + tracked))
-    dim_cols = [sk, key, *attrs, tracked, "start_date", "end_date", "is_current"]
-
-    def from_dim(end: Column, flag: Column) -> list[Column]:
-        return [
-            F.col("d." + sk).alias(sk), F.col(key), *[F.col("d." + a).alias(a) for a in attrs],
-            F.col("d." + tracked).alias(tracked), F.col("d.start_date").alias("start_date"),
-            end.alias("end_date"), flag.alias("is_current"),
-        ]
-
-    kept = j.filter(~is_new & ~changed).select(*from_dim(F.col("d.end_date"), F.lit(True)))
-    closed = j.filter(~is_new & changed).select(*from_dim(at, F.lit(False)))
-    opened = j.filter(is_new | changed).select(
-        F.col(key), *[F.col("s." + a).alias(a) for a in attrs], F.col("s." + tracked).alias(tracked),
+    joined = src.join(dim.filter("is_current").alias("d"), key, "left")
+    changed = F.col("d." + sk).isNull() | _differs(F.col("d." + tracked), F.col("s." + tracked))
+    opened = joined.filter(changed).select(
+        F.col(key), *[F.col("s." + a).alias(a) for a in [*attrs, tracked]],
         at.alias("start_date"), F.lit(None).cast("timestamp_ntz").alias("end_date"), F.lit(True).alias("is_current"),
     )
+    # Numbering writes the new rows out, so the join above runs once.
     opened = assign_surrogate_keys(opened, sk, [key], _next_key_base(dim, sk))
-    return history.unionByName(kept).unionByName(closed).unionByName(opened.select(*dim_cols))
+    closing = F.col("is_current") & F.col("_replaced").isNotNull()
+    old = dim.join(opened.select(key, F.lit(True).alias("_replaced")), key, "left").withColumns(
+        {"end_date": F.when(closing, at).otherwise(F.col("end_date")), "is_current": F.col("is_current") & ~closing}
+    )
+    return old.select(*dim.columns).unionByName(opened.select(*dim.columns))
 
 
 def scd3_load(
@@ -194,25 +185,19 @@ def scd6_load(
     """
     src = _src(source, key, attrs, tracked).alias("s")
     at = F.lit(as_of).cast("timestamp_ntz")
-    cur = dim.filter(F.col("is_current")).alias("d")
-    j = cur.join(src, key, "full")
-    is_new = F.col("d." + sk).isNull()
-    changed = _differs(F.col("d." + current), F.col("s." + tracked))
-    events = j.filter(is_new | changed).select(
+    joined = src.join(dim.filter("is_current").alias("d"), key, "left")
+    changed = F.col("d." + sk).isNull() | _differs(F.col("d." + current), F.col("s." + tracked))
+    opened = joined.filter(changed).select(
         F.col(key), *[F.col("s." + a).alias(a) for a in attrs],
-        F.col("s." + tracked).alias(current),
-        F.when(is_new, F.lit(None).cast("int")).otherwise(F.col("d." + current)).alias(previous),
+        F.col("s." + tracked).alias(current), F.col("d." + current).alias(previous),
         at.alias("start_date"), F.lit(None).cast("timestamp_ntz").alias("end_date"), F.lit(True).alias("is_current"),
-        F.when(is_new, F.lit(False)).otherwise(F.lit(True)).alias("_changed"),
-    )
-    updates = events.filter(F.col("_changed")).select(key, F.col(current).alias("_new_current"))
-    dim_cols = [sk, key, *attrs, current, previous, "start_date", "end_date", "is_current"]
-    old = dim.join(updates, key, "left").select(
-        sk, key, *attrs,
-        F.coalesce(F.col("_new_current"), F.col(current)).alias(current),
-        previous, "start_date",
-        F.when(F.col("_new_current").isNotNull() & F.col("is_current"), at).otherwise(F.col("end_date")).alias("end_date"),
-        (F.col("is_current") & F.col("_new_current").isNull()).alias("is_current"),
     )
-    opened = assign_surrogate_keys(events.drop("_changed"), sk, [key], _next_key_base(dim, sk))
-    return old.unionByName(opened.select(*dim_cols))
+    # Numbering writes the new rows out, so the join above runs once.
+    opened = assign_surrogate_keys(opened, sk, [key], _next_key_base(dim, sk))
+    # A replaced value is never null, so a null here means that nothing is replaced.
+    old = dim.join(opened.select(key, F.col(current).alias("_new")), key, "left")
+    closing = F.col("is_current") & F.col("_new").isNotNull()
+    old = old.withColumns({
+        current: F.coalesce("_new", current), "end_date": F.when(closing, at).otherwise(F.col("end_date")), "is_current": F.col("is_current") & ~closing,
+    })
+    return old.select(*dim.columns).unionByName(opened.select(*dim.columns))

@@ -130,3 +130,40 @@ def test_order_of_rows_by_line_total(spark, tables):
     lines = [{"sales_order_detail_id": k, "sales_order_id": k, "product_id": 1, "order_qty": q, "unit_price": D(1), "unit_price_discount": D(0)} for k, q in enumerate([5, 9, 1, 7])]
     folder = tables(order_lines=lines, order_headers=[{"sales_order_id": k, "order_date": day("2024-01-01"), "customer_id": 1} for k in range(4)])
     assert [r.sales_order_id for r in products.orders_by_line_total(spark, folder).collect()] == [1, 3, 0, 2]
+
+
+def test_new_request_files_are_added_to_the_stream(spark, tables, fresh_work):
+    from spokes.plans import maintenance
+
+    def request(number, quantity):
+        return {"request_id": number, "received_at": day("2024-01-01"), "action": "insert", "sales_order_id": 1, "product_id": 1, "order_qty": quantity}
+
+    folder = tables(
+        products=[{"product_id": 1, "list_price": D(1)}], order_lines=[],
+        inventory=[{"product_id": 1, "location_id": 1, "quantity": 10}], line_requests=[request(2, 8), request(3, 2)],
+    )
+    assert found(maintenance.order_line_insert_stream(spark, folder)) == [(2, "accepted", 2), (3, "accepted", 0)]
+    # A late request comes before those that are decided, and takes what they had.
+    tables(mode="append", line_requests=[request(1, 5), request(4, 1)])
+    assert found(maintenance.order_line_insert_stream(spark, folder)) == [
+        (1, "accepted", 5), (2, "insufficient_stock", 5), (3, "accepted", 3), (4, "accepted", 2)
+    ]
+
+
+def test_a_product_with_most_requests_equals_one_at_a_time(spark):
+    import random
+
+    from spokes.operators.maintenance import fold_stock
+
+    rng = random.Random(3)
+    # Made up for the test: sparse ids, one product with most requests, some invalid ones.
+    ids = rng.sample(range(10**12), 3000)
+    rows = [(i, 1 if rng.random() < 0.8 else rng.randrange(2, 9), rng.choice([None, 0, 1, 2, 3, 9, 40]), 500) for i in ids]
+    frame = spark.createDataFrame([(i, p, q, bool(q), s) for i, p, q, s in rows], "request_id long, product_id long, order_qty int, valid boolean, stock long")
+    stock, expected = {}, {}
+    for i, product, quantity, start in sorted(rows):
+        left = stock.get(product, start)
+        taken = bool(quantity) and quantity <= left
+        stock[product] = left - quantity * taken if taken else left
+        expected[i] = (taken, stock[product])
+    assert {r.request_id: (r.accepted, r.min_after) for r in fold_stock(frame, bucket_bits=5).collect()} == expected
