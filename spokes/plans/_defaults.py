@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from spokes.functions.text import loose_key
 
 
-def most_common(df: DataFrame, col: str, loose: bool = True) -> str | None:
-    """The most frequent value of ``col`` (by its loose key when ``loose``); ties go to the smallest."""
+def most_common(df: DataFrame, col: str, loose: bool = True, weight: str | None = None) -> str | None:
+    """The most frequent value of ``col`` (by its loose key when ``loose``); ties go to the smallest.
+
+    With a ``weight`` column, a row counts as often as that says.
+    """
     key = loose_key(col) if loose else F.col(col)
     row = (
         df.filter(F.col(col).isNotNull())
         .groupBy(key.alias("k"))
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("n"))
         .orderBy(F.col("n").desc(), "k")
         .select("k")
         .first()

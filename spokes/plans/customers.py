@@ -110,8 +110,8 @@ def _products_named(spark: SparkSession, data_dir: str, product_name: str | None
     """
     products = read_table(spark, data_dir, "products")
     if product_name is None:
-        lines = read_table(spark, data_dir, "order_lines").select("product_id")
-        product_name = most_common(lines.join(products.select("product_id", "name"), "product_id"), "name")
+        lines = read_table(spark, data_dir, "order_lines").groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"))
+        product_name = most_common(lines.join(products.select("product_id", "name"), "product_id"), "name", weight="lines")
     return products.filter(loose_key("name") == F.lit(loose_value(product_name or ""))).select("product_id")
 
 
