@@ -18,7 +18,7 @@ import regex
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pre-tokens that a task remembers, and their greatest length: about 170 bytes each.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 REMEMBERED_LENGTH = 40
 #: Texts are encoded together up to about so many characters.
 GROUP_CHARACTERS = 1 << 20

@@ -38,6 +38,8 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 BLOCK_IDS = 1 << 16
 FOOTER = struct.Struct("<QQIB3s")
 MARK = b"IDS"
+#: Documents whose ids are packed at a time.
+_ROWS = 256
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -109,7 +111,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, bits: int) -> Iterato
     file, index, held, n_ids = f"ids-{position:06d}-{uuid.uuid4().hex}.bin", [], np.zeros(0, np.uint32), 0
     store.create_dir(name, recursive=True)
     with store.open_output_stream(f"{name}/{file}") as out:
-        for batch in batches:
+        for batch in (part.slice(at, _ROWS) for part in batches for at in range(0, part.num_rows, _ROWS)):
             lists = batch.column("ids")
             index.append(pa.RecordBatch.from_arrays([batch.column("id"), pa.array([len(x.values) if x.is_valid else 0 for x in lists], pa.int64())], ["id", "n_ids"]))
             held = np.concatenate([held, lists.flatten().to_numpy().astype(np.uint32)])
