@@ -37,15 +37,8 @@ class RankQueue:
         self.ranks: dict[int, int] = {}
         self.positions: dict[int, list[int]] = {}
 
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.positions.get(rank)
-        if bucket is None:
-            self.open(rank, [position])
-        else:
-            bucket.append(position)
-
     def open(self, rank: int, positions: list[int]) -> None:
-        """Start the bucket of a rank that has none."""
+        """Start the bucket of a rank that has none; further positions may be appended to it."""
         self.positions[rank] = positions
         self.ranks[rank >> 8] = self.ranks.get(rank >> 8, 0) | 1 << (rank & 255)
         self.blocks |= 1 << (rank >> 8)
@@ -86,6 +79,7 @@ def merge(words: list[bytes], ranks: dict[bytes, int]) -> tuple[np.ndarray, np.n
         if rank >= 0:
             queue.open(rank, positions.tolist())
 
+    buckets = queue.positions
     while queue.blocks:
         rank, bucket = queue.take()
         for place, left in enumerate(bucket, 1):
@@ -93,19 +87,28 @@ def merge(words: list[bytes], ranks: dict[bytes, int]) -> tuple[np.ndarray, np.n
                 continue  # one of the two tokens has been merged since
             right = after[left]
             end = after[right]
-            ids[left], ids[right], pairs[right] = rank, -1, -1
+            ids[left] = rank
+            ids[right] = pairs[right] = pairs[left] = -1
             after[left], before[end] = end, left
-            pairs[left] = joined = -1 if begins[end] else rank_of(data[left : after[end]], -1)
-            if joined >= 0:
-                queue.push(joined, left)
-            lower = 0 <= joined < rank
+            lowest = rank
+            if not begins[end]:
+                pairs[left] = joined = rank_of(data[left : after[end]], -1)
+                if joined in buckets:
+                    buckets[joined].append(left)
+                elif joined >= 0:
+                    queue.open(joined, [left])
+                if 0 <= joined < lowest:
+                    lowest = joined
             if not begins[left]:
                 other = before[left]
                 pairs[other] = joined = rank_of(data[other:end], -1)
-                if joined >= 0:
-                    queue.push(joined, other)
-                    lower = lower or joined < rank
-            if lower and place < len(bucket):
+                if joined in buckets:
+                    buckets[joined].append(other)
+                elif joined >= 0:
+                    queue.open(joined, [other])
+                if 0 <= joined < lowest:
+                    lowest = joined
+            if lowest < rank and place < len(bucket):
                 queue.open(rank, bucket[place:])  # a lower rank goes first
                 break
     tokens = np.array(ids, np.int32)
@@ -151,6 +154,19 @@ class BytePairCodec:
         """The bytes that the ids stand for; none for a null or empty list. An unknown id is an error."""
         return F.arrow_udf(_decoder(self.file), "binary")(ids)
 
+    def encode_and_decode(self, text: Column | str) -> Column:
+        """A struct of the ids of each text and the bytes decoded from them.
+
+        ``decode(encode(text))`` beside ``encode(text)`` would make Spark encode each text twice.
+        """
+        encode, decode = _encoder(self.file, self.pattern), _decoder(self.file)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = encode(texts)
+            return pa.StructArray.from_arrays([ids, decode(ids)], ["ids", "decoded"])
+
+        return F.arrow_udf(both, "ids array<int>, decoded binary")(text)
+
 
 def _encoder(file: bytes, pattern: str) -> Callable[[pa.Array], pa.Array]:
     return lambda texts: _pre_tokens(file, pattern).encode(texts)
@@ -184,8 +200,7 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None =
     """Per document: how many tokens it has, and digests of their ids and of the bytes decoded from them."""
     codec = BytePairCodec(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    tokens = documents.select("doc_id", codec.encode("text").alias("ids"))
-    return tokens.select("doc_id", "ids", codec.decode("ids").alias("decoded")).select(
+    return documents.select("doc_id", codec.encode_and_decode("text").alias("tokens")).select("doc_id", "tokens.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
