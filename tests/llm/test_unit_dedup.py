@@ -4,19 +4,26 @@ import re
 from spokes.llm.unit_dedup import drop_repeated_units, repeated_units
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+LINE = re.compile(r"[^\n]*(?:\n|\Z)")
 UNIT = re.compile(r"(?:[^\n.!?]|[.!?](?![ \t\n\v\f\r]|\Z))*(?:\n|[.!?]|\Z)")
 
 
 def plain_units(rows, min_words):
-    """Spans that repeat an earlier unit, one text after the other in order of id."""
+    """Spans that repeat an earlier line or sentence, one text after the other in order of id."""
     seen, found = {}, set()
     for doc, text in sorted(rows):
-        for m in UNIT.finditer(text or ""):
-            words = tuple(WORD.findall(re.sub("[A-Z]", lambda c: c[0].lower(), m[0])))
-            if len(words) >= min_words:
-                if words in seen:
-                    found.add((doc, *m.span(), len(words), *seen[words]))
-                seen.setdefault(words, (doc, m.start()))
+        pieces = {}
+        for pattern in (LINE, UNIT):
+            for m in pattern.finditer(text or ""):
+                words = tuple(WORD.findall(re.sub("[A-Z]", lambda c: c[0].lower(), m[0])))
+                # The sentence replaces a line with the same words.
+                pieces = {k: v for k, v in pieces.items() if v != words or not k[0] <= m.start() < k[1]} if pattern is UNIT and words else pieces
+                if len(words) >= min_words:
+                    pieces[m.span()] = words
+        for span, words in sorted(pieces.items()):
+            if words in seen:
+                found.add((doc, *span, len(words), *seen[words]))
+            seen.setdefault(words, (doc, span[0]))
     return found
 
 
@@ -34,10 +41,8 @@ def test_equals_a_plain_pass(spark):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected) > 100
     left = {r.doc_id: r.text for r in drop_repeated_units(frame, min_words=2).collect()}
     for doc, text in rows:
-        gone = sorted(span[1:3] for span in expected if span[0] == doc)
-        for start, end in reversed(gone):
-            text = text[:start] + text[end:]
-        assert left[doc] == text
+        gone = {at for span in expected if span[0] == doc for at in range(*span[1:3])}
+        assert left[doc] == (text and "".join(c for at, c in enumerate(text) if at not in gone))
 
 
 def test_copied_passages_are_found_and_others_left(spark):
@@ -50,5 +55,19 @@ def test_copied_passages_are_found_and_others_left(spark):
     assert {r.text for r in drop_repeated_units(frame).filter("doc_id = 4").collect()} == {"See: no.\n\nEnd."}
 
 
+def test_a_repeated_line_of_short_sentences_goes(spark):
+    line = "It rained. We stayed in. Nobody came. We read."
+    frame = spark.createDataFrame([(1, f"One.\n{line}\nTwo."), (2, f"Three.\n{line}\nFour.")], "doc_id long, text string")
+    assert [tuple(r) for r in repeated_units(frame).collect()] == [(2, 7, 8 + len(line), 9, 1, 5)]
+    assert {r.doc_id: r.text for r in drop_repeated_units(frame).collect()} == {1: f"One.\n{line}\nTwo.", 2: "Three.\nFour."}
+
+
+def test_texts_that_share_an_id_are_cut_each_for_itself(spark):
+    line = "this line of nine words stands in both texts"
+    frame = spark.createDataFrame([(1, f"{line}\na"), (1, f"b\n{line}\nc")], "doc_id long, text string")
+    left = {r.text for r in drop_repeated_units(frame).collect()}
+    assert left in ({f"{line}\na", "b\nc"}, {"a", f"b\n{line}\nc"})
+
+
 def test_empty_table(spark):
     assert repeated_units(spark.createDataFrame([], "doc_id long, text string")).count() == 0
