@@ -114,20 +114,27 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return pa.array(left, pa.string())
 
 
-def drop_repeated_units(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
-    """The documents with repeated units cut out of their texts; other columns and untouched texts stay as they are."""
+def drop_repeated_units(
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_words: int = MIN_WORDS, units_column: str | None = None
+) -> DataFrame:
+    """The documents with repeated units cut out of their texts; other columns and untouched texts stay as they are.
+
+    ``units_column``, if given, lists what was cut as (start, end, n_words, kept_id, kept_start), like the rows of
+    ``repeated_units``, and replaces a column of that name. It is null where nothing was cut.
+    """
     # Units of a text are apart or one within the other: those within another one go with it.
     before = Window.partitionBy("id", "text_hash").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     units = _repeated(documents, id_column, text_column, min_words).distinct().withColumn("gone", F.coalesce(F.max("end").over(before), F.lit(0)))
-    spans = units.filter(F.col("end") > F.col("gone"))
-    by_text = spans.groupBy("id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    spans = F.collect_list(F.struct("start", "end", "n_words", "kept_id", "kept_start"))
+    by_text = units.filter(F.col("end") > F.col("gone")).groupBy("id", "text_hash").agg(F.sort_array(spans).alias("spans"))
     text = F.col(f"d.{text_column}")
     found = documents.alias("d").join(by_text.alias("s"), F.col(f"d.{id_column}").eqNullSafe(F.col("s.id")) & (F.xxhash64(text) == F.col("s.text_hash")), "left")
-    left = F.arrow_udf(_cut, "string")(text, F.col("s.spans"))
-    return found.select(*[left.alias(c) if c == text_column else F.col(f"d.{c}") for c in documents.columns])
+    left = F.arrow_udf(_cut, "string")(text, F.transform("s.spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))))
+    columns = [left.alias(c) if c == text_column else F.col(f"d.{c}") for c in documents.columns if c != units_column]
+    return found.select(*columns, *([F.col("s.spans").alias(units_column)] if units_column else []))
 
 
 def document_repeated_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line or sentence of a document that stands in the corpus before, with its offsets and its source."""
-    units = repeated_units(spark.read.parquet(f"{data_dir}/documents.parquet"))
-    return units.withColumnsRenamed({"id": "doc_id", "kept_id": "kept_doc_id"})
+    """Every document's text without the lines and sentences that stand in the corpus before, and which went: offsets and source."""
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet")
+    return drop_repeated_units(documents.select("doc_id", "text"), units_column="removed_units")

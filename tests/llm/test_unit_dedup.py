@@ -1,7 +1,7 @@
 import random
 import re
 
-from spokes.llm.unit_dedup import drop_repeated_units, repeated_units
+from spokes.llm.unit_dedup import document_repeated_units, drop_repeated_units, repeated_units
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 LINE = re.compile(r"[^\n]*(?:\n|\Z)")
@@ -62,6 +62,14 @@ def test_a_repeated_line_of_short_sentences_goes(spark):
     assert {r.doc_id: r.text for r in drop_repeated_units(frame).collect()} == {1: f"One.\n{line}\nTwo.", 2: "Three.\nFour."}
 
 
+def test_documents_come_without_repeated_units(spark, tmp_path):
+    line = "It rained all day. We stayed in the house and read one book each."
+    rows = [(1, line), (2, f"É.\n{line}\nFour."), (3, None), (4, "")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.text, r.removed_units and [tuple(u) for u in r.removed_units]) for r in document_repeated_units(spark, str(tmp_path)).collect()}
+    assert found == {1: (line, None), 2: ("É.\nFour.", [(3, 4 + len(line), 14, 1, 0)]), 3: (None, None), 4: ("", None)}
+
+
 def test_texts_that_share_an_id_are_cut_each_for_itself(spark):
     line = "this line of nine words stands in both texts"
     frame = spark.createDataFrame([(1, f"{line}\na"), (1, f"b\n{line}\nc")], "doc_id long, text string")
