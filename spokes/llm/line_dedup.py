@@ -1,14 +1,15 @@
-"""Line dedup: a suffix array over line ids finds repeated runs of lines; later copies go.
+"""Line dedup: runs of lines that stand in the corpus before are removed.
 
-All texts together are one sequence of lines. Suffixes that agree in their first n lines
-stand next to each other in its suffix array, as an interval with a longest common prefix
-of n lines or more. Such an interval is named by its first suffix in corpus order (by id, then
-line). Prefix doubling makes the intervals for 2n lines from those for n: suffixes belong
-together if they do so for n lines, and n lines further on too. A suffix alone in its
-interval is settled and leaves, so rounds get smaller. As the deletion depends only on which
-lines lie in a repeated run of ``min_lines``, the array is built to that depth.
+All texts together are one sequence of lines, in order of id and line. A run that stands at an earlier
+place too is a later copy, if it is long enough: by its lines or by its words, all lines counted together.
 
-All of it is DataFrame work: no step gathers an interval, however many copies it has.
+Copies of any length are found by their shortest windows. A window is a run that is long enough, but no
+longer so without its first line or without its last one. Each line of a longer copy lies in such
+a window of the copy: in the one that begins with the copy, or else in the one that ends with this
+line. So equal windows are grouped, all but the first of each group go, and this removes just the lines
+that a suffix array over all lines would show in long enough repeats.
+
+All of it is DataFrame work: no step gathers a group, however many copies it has.
 """
 
 from __future__ import annotations
@@ -18,7 +19,10 @@ from pyspark.sql import functions as F
 
 from spokes.session import checkpointed
 
+#: A repeated run goes if it has so many lines or so many words; shorter ones repeat by chance.
 MIN_LINES = 3
+MIN_WORDS = 8
+#: A single line of so many characters goes too: not all scripts part words by spaces.
 LONG_LINE = 200
 
 #: A line goes with the blank lines after it, so that lines joined by line feeds give back the text.
@@ -31,45 +35,49 @@ def _lines(text: Column) -> Column:
 
 
 def repeated_runs(
-    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = MIN_LINES, long_line: int = LONG_LINE
+    documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", min_lines: int = MIN_LINES, long_line: int = LONG_LINE, min_words: int = MIN_WORDS
 ) -> DataFrame:
     """Rows (id, text_hash, first_line, last_line): maximal runs of lines that repeat earlier ones.
 
-    A run is a later copy if each of its lines lies in ``min_lines`` lines in a row that stand at an
-    earlier place too, in the same text or another one. A single line of ``long_line`` characters
-    is enough. Where a run overlaps its own copy (one line over and over), its first
-    period stays. White space around a line doesn't count; blank lines belong to the line before.
+    A run is a later copy if each of its lines lies in lines in a row that stand at an earlier place too, in the same
+    text or another one, and that are ``min_lines`` lines or have ``min_words`` words together. A single line of
+    ``long_line`` characters is enough. Where a run overlaps its own copy (one line over and over), its first
+    period stays. Words are parted by white space. White space around a line doesn't count; blank lines
+    belong to the line before.
     """
     text = F.col(text_column)
     line = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(_lines(text)).alias("line", "words"))
     line = line.withColumn("words", F.btrim("words", F.lit(_BLANKS))).filter("words <> ''")
-    suffixes = line.select("id", "text_hash", "line", F.xxhash64("words").alias("key"), F.hash("words").alias("key2"), F.length("words").alias("size"))
-    suffixes = _intervals(suffixes, ["key", "key2", "size"])
-    later = suffixes.filter(~_is_first() & (F.col("size") >= long_line)).select("id", "text_hash", "line")
-    depth = 1
-    while depth < min_lines:
-        step = min(depth, min_lines - depth)
-        ahead = Window.partitionBy("id", "text_hash").orderBy("line").rangeBetween(step, step)
-        pairs = suffixes.withColumn("next", F.first("interval").over(ahead)).filter("next is not null")
-        suffixes = _intervals(pairs, ["interval", "next"])
-        depth += step
-    copies = suffixes.filter(~_is_first()).select("id", "text_hash", F.explode(F.sequence("line", F.col("line") + min_lines - 1)).alias("line"))
+    lines = line.select(
+        "id", "text_hash", "line", F.xxhash64("words").alias("key"), F.hash("words").alias("key2"), F.length("words").alias("size"),
+        F.size(F.split("words", r"\s+")).alias("n_words"),
+    )
+    windows = _windows(lines, min_lines, long_line, min_words)
+    keys, place = ["n_lines", "key", "key2", "size"], F.struct("id", "text_hash", "line")
+    shared = windows.groupBy(*keys).agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1").drop("n")
+    # Written out, so that both sides of the join are dealt anew and a window with many copies can be split.
+    copies = windows.join(checkpointed(shared), keys).filter(~place.eqNullSafe(F.col("first")))
+    later = copies.select("id", "text_hash", F.explode(F.sequence("line", F.col("line") + F.col("n_lines") - 1)).alias("line")).distinct()
     in_text = Window.partitionBy("id", "text_hash").orderBy("line")
-    runs = later.union(copies).distinct().withColumn("run", F.col("line") - F.row_number().over(in_text))
+    runs = later.withColumn("run", F.col("line") - F.row_number().over(in_text))
     return runs.groupBy("id", "text_hash", "run").agg(F.min("line").alias("first_line"), F.max("line").alias("last_line")).drop("run")
 
 
-def _is_first() -> Column:
-    return F.struct("id", "text_hash", "line").eqNullSafe(F.col("interval"))
-
-
-def _intervals(suffixes: DataFrame, keys: list[str]) -> DataFrame:
-    """The suffixes that share all keys with another one, with their interval's first suffix."""
-    shared = suffixes.groupBy(*keys).agg(F.count("*").alias("n"), F.min(F.struct("id", "text_hash", "line")).alias("first")).filter("n > 1").drop("n")
-    # Written out, so that both sides of the join are dealt anew and a key with many suffixes can be split.
-    found = suffixes.join(checkpointed(shared), keys)
-    size = ["size"] if "size" in keys else []
-    return checkpointed(found.select("id", "text_hash", "line", *size, F.col("first").alias("interval")))
+def _windows(lines: DataFrame, min_lines: int, long_line: int, min_words: int) -> DataFrame:
+    """Rows (id, text_hash, line, n_lines, key, key2, size): the shortest runs that are long enough, from their first line on."""
+    line = F.struct("key", "key2", "size", "n_words")
+    ahead = lambda k: F.first(line).over(Window.partitionBy("id", "text_hash").orderBy("line").rangeBetween(k, k))
+    lines = lines.select("id", "text_hash", "line", line.alias("line0"), *[ahead(k).alias(f"line{k}") for k in range(1, min_lines)])
+    windows = []
+    for n in range(1, min_lines + 1):
+        part = [F.col(f"line{k}") for k in range(n)]
+        words = sum((p["n_words"] for p in part[1:]), part[0]["n_words"])
+        enough = F.lit(n == min_lines) | (words >= min_words) | (F.lit(n == 1) & (part[0]["size"] >= long_line))
+        shortest = (words - F.greatest(part[0]["n_words"], part[-1]["n_words"]) < min_words) if n > 1 else F.lit(True)
+        size = sum((p["size"] for p in part[1:]), part[0]["size"])
+        keys = [F.xxhash64(*[p["key"] for p in part]).alias("key"), F.hash(*[p["key2"] for p in part]).alias("key2"), size.alias("size")]
+        windows.append(F.when(part[-1].isNotNull() & enough & shortest, F.struct(F.lit(n).alias("n_lines"), *keys)))
+    return lines.select("id", "text_hash", "line", F.explode(F.array_compact(F.array(*windows))).alias("w")).select("id", "text_hash", "line", "w.*")
 
 
 def drop_repeated_runs(
@@ -79,6 +87,7 @@ def drop_repeated_runs(
     min_lines: int = MIN_LINES,
     long_line: int = LONG_LINE,
     runs_column: str = "removed_runs",
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """The documents without later copies of repeated line runs.
 
@@ -87,7 +96,7 @@ def drop_repeated_runs(
     such a text stays as it was, be it null, empty or blank. Rows that repeat both id and text are treated
     alike. All other columns are kept.
     """
-    runs = repeated_runs(documents, id_column, text_column, min_lines, long_line)
+    runs = repeated_runs(documents, id_column, text_column, min_lines, long_line, min_words)
     by_text = runs.groupBy("id", "text_hash").agg(F.sort_array(F.collect_list(F.struct("first_line", "last_line"))).alias("runs"))
     found = documents.alias("d").join(
         by_text.alias("r"), F.col(f"d.{id_column}").eqNullSafe(F.col("r.id")) & (F.xxhash64(f"d.{text_column}") == F.col("r.text_hash")), "left"

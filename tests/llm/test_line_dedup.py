@@ -35,11 +35,38 @@ def test_equals_a_plain_pass(spark, min_lines):
     texts += ["\n".join(rng.choice(some) + "\n" * (rng.random() < 0.2) for _ in range(rng.randrange(12))) for _ in range(120)]
     rows = [(7 * k % 1001, t) for k, t in enumerate(texts)]
     frame = spark.createDataFrame([(d, t, "old", k) for k, (d, t) in enumerate(rows)], "doc_id long, text string, removed_runs string, id int")
-    found = drop_repeated_runs(frame, min_lines=min_lines, long_line=20)
+    found = drop_repeated_runs(frame, min_lines=min_lines, long_line=20, min_words=10**6)
     assert found.columns == ["doc_id", "text", "id", "removed_runs"]
     assert {r.doc_id: r.text for r in found.collect()} == plain_dedup(rows, min_lines, 20)
 
 
+def plain_runs(rows, min_lines, min_words):
+    """Lines in the longest repeat from each line on, if it has enough lines or words; every earlier place is tried."""
+    lines = [(doc, k, line) for doc, text in sorted(rows) for k, line in enumerate(text.split("\n"))]
+    gone = set()
+    for i in range(len(lines)):
+        longest = 0
+        for j in range(i):
+            n = 0
+            while i + n < len(lines) and lines[i + n][0] == lines[i][0] and lines[j + n][0] == lines[j][0] and lines[i + n][2] == lines[j + n][2]:
+                n += 1
+            longest = max(longest, n)
+        if longest >= min_lines or sum(len(line.split()) for _, _, line in lines[i : i + longest]) >= min_words:
+            gone |= {line[:2] for line in lines[i : i + longest]}
+    return gone
+
+
+@pytest.mark.parametrize("min_lines", [3, 6])
+def test_repeats_are_judged_by_all_their_words(spark, min_lines):
+    rng = random.Random(min_lines)
+    # Made up for the test: lines of one to nine words.
+    some = [" ".join(rng.choice("abc") for _ in range(n)) for n in (1, 1, 2, 2, 3, 3, 4, 5, 6, 7, 8, 9)]
+    rows = [(k, "\n".join(rng.choices(some, k=rng.randrange(1, 9)))) for k in range(90)]
+    found = drop_repeated_runs(spark.createDataFrame(rows, "doc_id long, text string"), min_lines=min_lines).collect()
+    gone = {(r.doc_id, k) for r in found for run in r.removed_runs or [] for k in range(run[0], run[1] + 1)}
+    assert gone == plain_runs(rows, min_lines, 8) and len(gone) > 50
+
+
 def test_removed_runs_are_maximal(spark):
     run = "one\ntwo\nthree\nfour"
     found = drop_repeated_runs(spark.createDataFrame([(1, f"x\n{run}"), (2, f"{run}\ny\n{run}\nz"), (None, run)], "doc_id long, text string"))
