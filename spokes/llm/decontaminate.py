@@ -1,11 +1,9 @@
-"""Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
+"""Benchmark decontamination: n-gram seeds, then Smith-Waterman alignment.
 
 Test items are sought in all training texts, copied or edited:
 
-1. Of each run of ``SEED_SPAN`` neighbouring n-grams of an item, the one that is rarest in
-   the corpus becomes a seed. Rarity is relative, so an item that leaked into
-   thousands of texts keeps its seeds, and any copy with an unbroken run of
-   ``SEED_SPAN + SEED_WORDS - 1`` words has one.
+1. Every n-gram of an item is a seed, so any copy that has ``SEED_WORDS`` words in a row as
+   the item has them is aligned. None is left out for being common: an edited copy may have no other.
 2. Texts are read as passages that overlap by half and are longer than any item. Passages
    with a seed are joined with the items that own it.
 3. Each such pair is aligned word by word. Words that were changed, added or left out cost half of
@@ -22,14 +20,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.llm.wordscan import ALNUM_WORDS, Slice, gram_hashes, scan, word_hashes
 from spokes.session import checkpointed
 
 SEED_WORDS = 3
-SEED_SPAN = 4
 #: Words of items in one block; their hashes are sent to every task (8 MB).
 BLOCK_WORDS = 1_000_000
 #: An aligned copy earns this share of the item's words at least, and as many words as this (or all of a shorter item).
@@ -67,15 +64,6 @@ class _Seeds:
         return maybe[np.isin(grams[maybe], self.hashes)]
 
 
-def _count_grams(batches: Iterator[pa.RecordBatch], hashes: np.ndarray) -> Iterator[pa.RecordBatch]:
-    seeds = _Seeds(hashes)
-    for batch in batches:
-        for part in scan(batch.column(0), ALNUM_WORDS, lower=True):
-            _, grams = gram_hashes(word_hashes(part), part.bounds, SEED_WORDS)
-            found, counts = np.unique(grams[seeds.among(grams)], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["gram", "n"])
-
-
 def _seeded_passages(batches: Iterator[pa.RecordBatch], hashes: np.ndarray, stride: int) -> Iterator[pa.RecordBatch]:
     """Passages of ``2 * stride`` words, one starting each ``stride`` words, that hold a seed."""
     seeds = _Seeds(hashes)
@@ -162,12 +150,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, id_column: str = "doc_id"
 
 
 def _leaks_of_block(texts: DataFrame, items: DataFrame, kind: str) -> DataFrame:
-    grams = items.select("item_id", "item", F.posexplode(_item_grams("item")).alias("at", "gram"))
-    hashes = np.array([r.gram for r in grams.select("gram").distinct().collect()], np.int64).view(np.uint64)
-    counts = texts.select("text").mapInArrow(lambda batches: _count_grams(batches, hashes), "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    near = Window.partitionBy("item_id", "item").orderBy("at").rowsBetween(0, SEED_SPAN - 1)
-    rarest = F.min(F.struct(F.coalesce("n", F.lit(0)), "at", "gram")).over(near)["gram"]
-    seeds = checkpointed(grams.join(counts, "gram", "left").select("item_id", "item", rarest.alias("gram")).distinct())
+    items = items.withColumn("item_hash", F.xxhash64("item"))
+    seeds = checkpointed(items.select("item_hash", F.explode(_item_grams("item")).alias("gram")).distinct())
     hashes = np.array([r.gram for r in seeds.select("gram").distinct().collect()], np.int64).view(np.uint64)
     longest = items.agg(F.max(F.size("item"))).first()[0] or 1
     stride = math.ceil(longest * (1 + MIN_SCORE))
@@ -175,7 +159,7 @@ def _leaks_of_block(texts: DataFrame, items: DataFrame, kind: str) -> DataFrame:
         lambda batches: _seeded_passages(batches, hashes, stride), f"id {kind}, first_word bigint, words array<bigint>, grams array<bigint>"
     )
     pairs = passages.select("id", "first_word", "words", F.explode("grams").alias("gram")).join(F.broadcast(seeds), "gram").drop("gram").distinct()
-    aligned = pairs.withColumn("best", F.arrow_udf(align, "struct<earned: double, end: bigint>")("words", "item"))
+    aligned = pairs.join(F.broadcast(items), "item_hash").withColumn("best", F.arrow_udf(align, "struct<earned: double, end: bigint>")("words", "item"))
     enough = F.greatest(MIN_SCORE * F.size("item"), F.least(F.size("item"), F.lit(MIN_ALIGNED)))
     leaks = aligned.filter(F.col("best.earned") >= enough).select(
         "id", "item_id", (F.col("best.earned") / F.size("item")).alias("score"), (F.col("first_word") + F.col("best.end")).alias("last_word")

@@ -51,6 +51,16 @@ def test_copies_and_edits_are_found(spark):
         assert 0.5 <= exact[10 * k + 1, k].score < 1
 
 
+def test_copies_with_every_fourth_to_sixth_word_changed_are_found(spark):
+    # Made up for the test: one copy of each item, with changed words from another offset on.
+    changes = [(step, offset) for step in (4, 5, 6) for offset in range(step)]
+    items = [[f"w{n}x{k}" for k in range(24)] for n in range(len(changes))]
+    copies = [["changed" if k % step == offset else word for k, word in enumerate(item)] for item, (step, offset) in zip(items, changes)]
+    documents, tests = ([(n, " ".join(words)) for n, words in enumerate(texts)] for texts in (copies, items))
+    found = find_leaks(spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(tests, "item_id long, text string")).collect()
+    assert {(r.id, r.item_id) for r in found} == {(n, n) for n in range(len(changes))} and min(r.score for r in found) > 0.5
+
+
 def test_an_item_in_every_text_is_found(spark):
     item = " ".join(f"w{k}" for k in range(30))
     found = find_leaks(spark.createDataFrame([(k, item) for k in range(500)], "doc_id long, text string"), spark.createDataFrame([(1, item)], "item_id long, text string"))
