@@ -3,9 +3,10 @@
 Every run of k words of every text is hashed and joined with the positions at which the
 templates hold the same run. A hit votes for its diagonal: the word position in the text
 less that in the template. A copied passage puts all its votes on one diagonal, an
-edited copy on a few neighbouring ones, which are merged. A merged diagonal is a match if
-it holds enough of the template's runs: all of them for a phrase, so each of its
-words stands in place, and ``MIN_SHARE`` of them for a notice.
+edited copy on a few neighbouring ones, which are merged. The span of a merged diagonal is then
+verified against the template: it is a match if it holds enough of the template's different runs, each
+counted once however often it is repeated. These are all of them for a phrase, so each of
+its words stands in place, and ``MIN_SHARE`` of them for a notice.
 """
 
 from __future__ import annotations
@@ -96,7 +97,7 @@ def license_matches(documents: DataFrame, templates: tuple[Template, ...] = PHRA
     hits = word_grams(documents, id_column, text_column).join(template_grams(documents.sparkSession, templates), "gram")
     about = ["id", "template", "label", "exact", "n_words", "n_grams"]
     diagonals = hits.groupBy(*about, (F.col("at") - F.col("place")).alias("diagonal")).agg(
-        F.size(F.collect_set("place")).alias("votes"), F.min("at").alias("first"), F.max("at").alias("last")
+        F.collect_set("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last")
     )
     # A phrase is never merged: each of its places has a diagonal of its own.
     phrases = diagonals.filter("exact").withColumn("copy", F.col("diagonal"))
@@ -108,9 +109,9 @@ def license_matches(documents: DataFrame, templates: tuple[Template, ...] = PHRA
         .drop("apart")
     )
     copies = phrases.unionByName(notices).groupBy(*about, "copy").agg(
-        F.sum("votes").alias("votes"), F.min("first").alias("first_word"), F.max("last").alias("last")
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"), F.min("first").alias("first_word"), F.max("last").alias("last")
     )
-    share = F.least(F.col("votes") / F.col("n_grams"), F.lit(1.0))
+    share = F.col("held") / F.col("n_grams")
     last_word = F.col("last") + F.when(F.col("exact"), PHRASE_GRAM).otherwise(NOTICE_GRAM) - 1
     found = copies.withColumns({"share": share, "last_word": last_word}).filter(F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(MIN_SHARE))
     return found.select("id", "label", "exact", "first_word", "last_word", "share")

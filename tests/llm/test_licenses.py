@@ -43,6 +43,12 @@ def test_notices_are_found_when_edited(spark):
     assert all(0.5 < r.share <= 1 for r in found)
 
 
+def test_a_repeated_part_of_a_notice_is_no_notice(spark):
+    texts = [(1, "with or without modification " * 12), (2, NOTICES[2].text + " with or without modification" * 12)]
+    found = license_matches(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {(r.id, r.label, r.share) for r in found} == {(2, "bsd", 1.0)}
+
+
 def test_repeated_and_missing_ids_and_empty_table(spark, tmp_path):
     rows = [(1, "cc by", None, None), (1, "cc by", None, None), (None, "all rights reserved", 1, 1)]
     found = {r.doc_id: (r.n_words, r.n_base) for r in document_licenses(spark, write(spark, rows, tmp_path / "a")).collect()}
