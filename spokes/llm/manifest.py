@@ -4,12 +4,11 @@ A row's digest covers its fields. Within each source the rows stand in order of
 consecutive digests get a digest of their own, level by level, until one is left: the source's. Those of the sources,
 in order of source, are combined in the same way into the root.
 
-The built levels are stored as rows (node, parent, family, at): a node's place in the tree, that of its parent, and
-the digests of all children of that parent, among which the node's own begins at character ``at``. A recursive query
-climbs from every row to the root. On its way it appends the siblings that it meets, which are the row's
-proof, and folds the digest of the row's present content with them. If the fold ends in the root, the row is as it was.
-The up to ``FAN_OUT`` rows below one node climb in one row of the query, as they meet the same siblings above it, but
-each has its own fold.
+The built levels are stored as rows (node, family, parent, slot, last): a node, the digests of all its children, and
+its own place below its parent. A recursive query climbs from every row to the root. At each step it appends the
+siblings that it meets, which are the row's proof, and folds the digest of the row's present content with them. If the
+fold ends in the root, the row is as it was. The up to ``FAN_OUT`` rows below one node climb in one row of the query,
+as they meet the same siblings above it, but each has its own fold.
 
     tree = build(leaves(documents, present_text=...), folder)
     prove(tree)                                             # a row per document, with proof and verdict
@@ -58,11 +57,10 @@ def leaves(documents: DataFrame, present_text: Column | None = None, id_column:
 
 @dataclass(frozen=True)
 class Tree:
-    """A stored manifest: its folder, and the root's node and digest (None without documents)."""
+    """A stored manifest: its folder and the root's digest (None without documents)."""
 
     spark: SparkSession
     folder: str
-    root_node: str | None
     root: str | None
 
     def table(self, name: str) -> DataFrame:
@@ -94,80 +92,89 @@ def _placed(rows: DataFrame, group: str, order: list[str], path: str) -> DataFra
     )
 
 
-def _node(level: int) -> Column:
-    return F.format_string(f"%d.{level}.%d", F.col("tree"), F.col("place")).alias("node")
+def _node(level: int, place: Column) -> Column:
+    return F.format_string(f"%d.{level}.%d", F.col("tree"), place)
 
 
-def _combined(rows: DataFrame, level: int) -> DataFrame:
-    """The parents of every ``FAN_OUT`` consecutive nodes: (node, tree, place, total, digest, children)."""
-    parents = rows.groupBy("tree", "total", F.floor(F.col("place") / FAN_OUT).alias("place")).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("place").alias("at"), "node", "digest", "top"))).alias("children")
-    )
-    family = F.array_join(F.col("children")["digest"], "")
-    return parents.select(
-        _node(level), "tree", "place", F.ceil(F.col("total") / FAN_OUT).alias("total"), F.sha2(family, 256).alias("digest"),
-        F.lit(False).alias("top"), "children",
-    )
+def _above(level: int) -> list[Column]:
+    """Links to the next level: the node that a row's node lies below, and its place there. None above the last one."""
+    more = F.col("total") > 1
+    return [F.when(more, _node(level + 1, _parent_place())).alias("parent"), F.when(more, F.col("place") % FAN_OUT).cast("int").alias("slot")]
+
+
+def _parent_place() -> Column:
+    return F.floor(F.col("place") / FAN_OUT)
+
 
+def _levels(rows: DataFrame, level: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Combine the nodes of all trees until each has one left.
 
-def _climbed(rows: DataFrame, first_level: int, folder: str) -> tuple[list[DataFrame], DataFrame]:
-    """Combine the nodes of all trees until each has one left; return the parents of every level, and those last nodes."""
-    columns = ["node", "tree", "place", "total", "digest", "top"]
-    levels, last, level = [], [rows.filter("total = 1").select(*columns)], first_level
+    ``rows`` (node, tree, place, total, digest) are those of one level. Returns the nodes above them with their links, and
+    the last node of every tree.
+    """
+    columns = ["node", "tree", "place", "total", "digest", "family"]
+    rows = rows.withColumn("family", F.lit(None).cast("string"))
+    last, links = [rows.filter("total = 1").select(*columns)], []
     most = rows.agg(F.max("total")).first()[0] or 0
     while most > 1:
-        rows = _stored(_combined(rows.filter("total > 1"), level), f"{folder}/level-{level:03d}")
-        levels.append(rows)
-        last.append(rows.filter("total = 1").select(*columns))
         most, level = -(-most // FAN_OUT), level + 1
-    return levels, reduce(DataFrame.unionByName, last)
+        parents = rows.filter("total > 1").groupBy("tree", "total", _parent_place().alias("place")).agg(
+            F.array_join(F.sort_array(F.collect_list(F.struct(F.col("place").alias("at"), "digest")))["digest"], "").alias("family")
+        )
+        rows = _stored(
+            parents.select(
+                _node(level, F.col("place")).alias("node"), "tree", "place", F.ceil(F.col("total") / FAN_OUT).alias("total"),
+                F.sha2("family", 256).alias("digest"), "family",
+            ),
+            f"{folder}/level-{level:03d}",
+        )
+        links.append(rows.filter("total > 1").select("node", "family", *_above(level), F.lit(False).alias("last")))
+        last.append(rows.filter("total = 1").select(*columns))
+    none = rows.limit(0).select("node", "family", *_above(level), F.lit(False).alias("last"))
+    return reduce(DataFrame.unionByName, links, none), reduce(DataFrame.unionByName, last)
 
 
 def build(rows: DataFrame, folder: str) -> Tree:
     """Build the manifest of ``leaves`` rows and store it in ``folder``."""
-    spark = rows.sparkSession
     placed = _placed(rows, "source", ["id", "leaf"], f"{folder}/leaves")
-    run = placed.groupBy("tree", "total", F.floor(F.col("place") / FAN_OUT).alias("place")).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("place").alias("at"), "id", "leaf", F.coalesce("present", "leaf").alias("present")))).alias("rows")
-    )
-    leaf_digests = F.array_join(F.col("rows")["leaf"], "")
+    members = F.sort_array(F.collect_list(F.struct(F.col("place").alias("at"), "id", "leaf", F.coalesce("present", "leaf").alias("present"))))
+    runs = placed.groupBy("tree", "total", _parent_place().alias("place")).agg(members.alias("rows"))
+    family = F.array_join(F.col("rows")["leaf"], "")
     runs = _stored(
-        run.select(
-            _node(1), "tree", "place", F.ceil(F.col("total") / FAN_OUT).alias("total"), (F.col("total") == 1).alias("lone"), leaf_digests.alias("family"),
-            F.when(F.col("total") == 1, leaf_digests).otherwise(F.sha2(leaf_digests, 256)).alias("digest"), F.lit(False).alias("top"), "rows",
+        runs.select(
+            _node(1, F.col("place")).alias("node"), "tree", "place", F.ceil(F.col("total") / FAN_OUT).alias("total"),
+            F.when(F.col("total") == 1, family).otherwise(F.sha2(family, 256)).alias("digest"), "rows",
         ),
         f"{folder}/runs",
     )
-    levels, sources = _climbed(runs, 2, folder)
-    sources = _placed(sources.select(F.lit(0).alias("all"), F.col("tree").alias("source"), "node", "digest"), "all", ["source"], f"{folder}/sources")
-    top_levels, root = _climbed(sources.withColumn("top", F.lit(True)), _TOP, folder)
-    links = [
-        level.select("node", F.array_join(F.col("children")["digest"], "").alias("family"), F.posexplode("children").alias("slot", "child"))
-        .select(F.col("child.node").alias("node"), F.col("node").alias("parent"), (F.col("slot") * _HEX + 1).alias("at"), "family", F.col("child.top").alias("top"))
-        for level in levels + top_levels
-    ]
-    none = spark.createDataFrame([], "node string, parent string, at int, family string, top boolean")
-    reduce(DataFrame.unionByName, links, none).write.parquet(f"{folder}/nodes")
-    found = root.first()
-    return Tree(spark, folder, found and found["node"], found and found["digest"])
-
-
-#: From the runs of rows up to the root. ``proof`` holds the siblings met so far, ``folds`` the digest of each row's path.
+    nodes, sources = _levels(runs.drop("rows"), 1, f"{folder}/sources")
+    sources = _placed(sources.select(F.lit(0).alias("all"), F.col("tree").alias("source"), "node", "digest", "family"), "all", ["source"], f"{folder}/ordered")
+    upper, root = _levels(sources.select("node", "tree", "place", "total", "digest"), _TOP, f"{folder}/root")
+    ends = sources.select("source", "node", "family", *_above(_TOP), F.lit(True).alias("last"))
+    top = root.filter("family is not null").select("node", "family", F.lit(None).cast("string").alias("parent"), F.lit(None).cast("int").alias("slot"), F.lit(False).alias("last"))
+    nodes.unionByName(ends.filter("family is not null").drop("source")).unionByName(upper).unionByName(top).write.parquet(f"{folder}/nodes")
+    # Only a source of one run has its last node there, so this join meets each source once.
+    small = runs.filter("total = 1").select("node", "tree", "rows").join(ends.select(F.col("source").alias("tree"), "parent", "slot", "last"), "tree").drop("tree")
+    runs.filter("total > 1").select("node", "rows", *_above(1), F.lit(False).alias("last")).unionByName(small).write.parquet(f"{folder}/starts")
+    found = root.select("digest").first()
+    return Tree(rows.sparkSession, folder, found and found["digest"])
+
+
+#: From every run of rows up to the root. Each step adds a row with the siblings met there and the folds so far.
 #: LIMIT ALL lifts the limit of a million rows that Spark sets recursive queries by default.
 CLIMB_SQL = """
-WITH RECURSIVE climb (node, proof, source_digest, folds, family, rows) AS (
-    SELECT node, '', CAST(NULL AS STRING),
-           transform(rows, (r, i) -> if(lone, r.present, sha2(overlay(family PLACING r.present FROM i * 64 + 1), 256))),
-           family, transform(rows, r -> named_struct('id', r.id, 'leaf', r.leaf))
-    FROM {runs}
+WITH RECURSIVE climb (run, step, parent, slot, last, siblings, source_digest, folds, rows) AS (
+    SELECT node, 0, parent, slot, last, '', CAST(NULL AS STRING), transform(rows, (r, i) ->
+               if(size(rows) = 1 AND last, r.present, sha2(overlay(array_join(rows.leaf, '') PLACING r.present FROM i * 64 + 1), 256))),
+           transform(rows, r -> named_struct('id', r.id, 'leaf', r.leaf))
+    FROM {starts}
     UNION ALL
-    SELECT n.parent, concat(c.proof, overlay(n.family PLACING '' FROM n.at FOR 64)),
-           if(n.top, substring(n.family, n.at, 64), c.source_digest),
-           transform(c.folds, f -> sha2(overlay(n.family PLACING f FROM n.at), 256)),
-           c.family, c.rows
-    FROM climb c JOIN {nodes} n ON n.node = c.node
+    SELECT c.run, c.step + 1, n.parent, n.slot, n.last, overlay(n.family PLACING '' FROM c.slot * 64 + 1 FOR 64),
+           if(c.last, substring(n.family, c.slot * 64 + 1, 64), NULL),
+           transform(c.folds, f -> sha2(overlay(n.family PLACING f FROM c.slot * 64 + 1), 256)), NULL
+    FROM climb c JOIN {nodes} n ON n.node = c.parent
 )
-SELECT * FROM climb WHERE node = {root} LIMIT ALL
+SELECT * FROM climb LIMIT ALL
 """
 
 
@@ -177,8 +184,12 @@ def prove(tree: Tree) -> DataFrame:
     ``proof_sha256`` is the digest of all siblings from the leaf to the root, ``folded_root`` the root that follows from
     them and the row's present content, ``verified`` whether it is the stored one.
     """
-    climbed = tree.spark.sql(CLIMB_SQL, runs=tree.table("runs"), nodes=tree.table("nodes"), root=tree.root_node or "")
-    rows = climbed.select("proof", "source_digest", "folds", "family", F.posexplode("rows").alias("slot", "row"))
+    steps = tree.spark.sql(CLIMB_SQL, starts=tree.table("starts"), nodes=tree.table("nodes"))
+    climbed = steps.groupBy("run").agg(
+        F.array_join(F.sort_array(F.collect_list(F.struct("step", "siblings")))["siblings"], "").alias("proof"),
+        F.max_by("folds", "step").alias("folds"), F.min_by("rows", "step").alias("rows"), F.max("source_digest").alias("source_digest"),
+    )
+    rows = climbed.select("proof", "source_digest", "folds", F.array_join(F.col("rows")["leaf"], "").alias("family"), F.posexplode("rows").alias("slot", "row"))
     own = F.overlay("family", F.lit(""), F.col("slot") * _HEX + 1, F.lit(_HEX))
     root = F.lit(tree.root)
     folded = F.col("folds")[F.col("slot")]
