@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
@@ -124,12 +125,12 @@ def _ranks(file: bytes) -> dict[bytes, int]:
 def _pre_tokens(file: bytes, pattern: str) -> PreTokenEncoder:
     ranks = _ranks(file)
 
-    def encode_words(words: list[str]) -> list[list[int]]:
+    def encode_words(words: list[str]) -> list[bytes]:
         data = [word.encode() for word in words]
         ids, ends = merge([word for word in data if word not in ranks], ranks)
-        ids, borders = ids.tolist(), [0, *ends.tolist()]
+        ids, borders = ids.tobytes(), [0, *(4 * ends).tolist()]
         merged = (ids[a:b] for a, b in zip(borders, borders[1:]))
-        return [[ranks[word]] if word in ranks else next(merged) for word in data]
+        return [ranks[word].to_bytes(4, sys.byteorder) if word in ranks else next(merged) for word in data]
 
     return PreTokenEncoder(encode_words, pattern)
 

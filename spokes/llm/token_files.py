@@ -16,6 +16,7 @@ task left behind are not in it.
 
 from __future__ import annotations
 
+import json
 import os
 import struct
 import uuid
@@ -163,20 +164,38 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from table.to_batches()
 
 
+#: Pre-tokens that go to the library in one call.
+_CALL_WORDS = 1000
+
+
 @lru_cache(maxsize=2)
 def _pre_tokens(config: str) -> PreTokenEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(config)
-    tokenizer.encode_special_tokens = True
-    return PreTokenEncoder(lambda words: [e.ids for e in tokenizer.encode_batch(words, add_special_tokens=False)])
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        out = []
+        calls = [words[at : at + _CALL_WORDS] for at in range(0, len(words), _CALL_WORDS)]
+        for call, found in zip(calls, tokenizer.encode_batch(calls, is_pretokenized=True, add_special_tokens=False)):
+            ids = np.array(found.ids, np.int32).tobytes()
+            borders = [0, *(4 * np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(call)))).tolist()]
+            out += [ids[a:b] for a, b in zip(borders, borders[1:])]
+        return out
+
+    return PreTokenEncoder(encode_words, marks=[token["content"] for token in json.loads(config)["added_tokens"]])
 
 
 def library_ids(text: Column | str, config: str, end_id: int) -> Column:
     """Token ids of each text by a byte-level tokenizer of the tokenizers library, with ``end_id`` after them.
 
-    ``config`` is the content of a tokenizer file. Special tokens in a text are ordinary text. A null text counts
-    as empty.
+    The ids are those of ``encode(text, add_special_tokens=False)``: none are added, but the name of a special token in
+    a text stands for that token. ``config`` is the content of a tokenizer file. It must split texts by the usual
+    pattern of byte-level vocabularies and not change them first. A null text counts as empty.
     """
+    settings = json.loads(config)
+    split = settings.get("pre_tokenizer") or {}
+    if settings.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
+        raise ValueError("not a byte-level tokenizer with the usual split pattern")
     return F.arrow_udf(lambda texts: _pre_tokens(config).encode(texts, end=[end_id]), "array<int>")(text)
 
 

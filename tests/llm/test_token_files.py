@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from spokes.llm.token_files import TOKENIZER_FILE, TokenFile, document_token_files, pack, read_documents, unpack, write_token_files
+from spokes.llm.token_files import TOKENIZER_FILE, TokenFile, document_token_files, library_ids, pack, read_documents, unpack, write_token_files
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
@@ -54,7 +54,6 @@ def test_documents_equal_the_library(spark, tmp_path):
     rows = [(5 * k, t, 1) for k, t in enumerate(texts)]
     spark.createDataFrame(rng.sample(rows, len(rows)), "doc_id long, text string, id int").write.parquet(f"{tmp_path}/documents.parquet")
     tokenizer = Tokenizer.from_file(PATH)
-    tokenizer.encode_special_tokens = True
     start, expected = 0, {}
     for doc, text, _ in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
@@ -70,3 +69,8 @@ def test_empty_and_repeated_rows(spark, tmp_path):
     spark.createDataFrame([(1, "a"), (1, "a"), (None, "a")], schema).write.parquet(f"{tmp_path}/b/documents.parquet")
     found = document_token_files(spark, f"{tmp_path}/b").collect()
     assert sorted((r.start, r.doc_id) for r in found) == [(0, None), (2, 1), (4, 1)]
+
+
+def test_other_kinds_of_tokenizer_are_refused():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file, pytest.raises(ValueError):
+        library_ids("text", file.read(), 0)
