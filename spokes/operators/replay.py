@@ -98,12 +98,65 @@ def _serve(rows: DataFrame, starts: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Replay:
-    """One status row per request, and the tables after the last one."""
+    """One status row per request, and what the requests do to the tables.
+
+    ``lines_after``, ``headers_after`` and ``stock_after`` take a table, or those parts of it that hold all
+    rows of the touched keys (``touched_orders``, ``touched_products``).
+    """
 
     statuses: DataFrame
-    lines: DataFrame
-    headers: DataFrame
-    inventory: DataFrame
+    effects: DataFrame
+    highest_line_id: int
+
+    @property
+    def touched_orders(self) -> DataFrame:
+        """The orders that gain, lose or change lines, or are cancelled."""
+        return self.effects.filter(F.col("inserts") | F.col("hits") | (F.col("removes") > 0) | _is("cancel_order")).select("sales_order_id").distinct()
+
+    @property
+    def touched_products(self) -> DataFrame:
+        return self._moved().filter("used != 0").select("product_id")
+
+    def _moved(self) -> DataFrame:
+        used = F.when(F.col("inserts"), F.col("order_qty")).otherwise(0) + F.col("moves")
+        return self.effects.filter("stock is not null").groupBy("product_id").agg(F.sum(used).alias("used"))
+
+    def _cancelled(self) -> DataFrame:
+        return self.effects.filter(_is("cancel_order")).select("sales_order_id").distinct()
+
+    def headers_after(self, headers: DataFrame) -> DataFrame:
+        return headers.join(self._cancelled(), "sales_order_id", "left_anti").select(*headers.columns)
+
+    def stock_after(self, inventory: DataFrame) -> DataFrame:
+        left = (F.col("quantity") - F.coalesce("used", F.lit(0))).cast("int")
+        return inventory.join(self._moved(), "product_id", "left").select(*[left.alias(c) if c == "quantity" else F.col(c) for c in inventory.columns])
+
+    def lines_after(self, lines: DataFrame, special_offer_id: int = 1) -> DataFrame:
+        """The given lines that were not cleared, with their updates, and the inserted ones that are left.
+
+        Requests name no special offer, so inserted lines get ``special_offer_id``. Their ids follow the highest given one.
+        """
+        deleted = self.effects.filter(_is("delete") & F.col("product_id").isNotNull()).select(*PAIR).distinct()
+        kept = lines.join(self._cancelled(), "sales_order_id", "left_anti").join(deleted, PAIR, "left_anti")
+        updated = self.effects.filter(F.col("hits") & F.col("first_line").isNotNull()).groupBy(F.col("first_line.sales_order_detail_id").alias("sales_order_detail_id"))
+        kept = kept.join(updated.agg(F.max_by("now", "request_id").alias("now")), "sales_order_detail_id", "left").select(
+            *[F.when(F.col("now").isNull(), F.col(c)).otherwise(F.col("now")[c]).alias(c) if c in _FIELDS else F.col(c) for c in lines.columns]
+        )
+        whole = Window.partitionBy(*PAIR, "cleared").orderBy("request_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        last = self.effects.filter(F.col("cleared").eqNullSafe(F.col("finally_cleared"))).withColumn("last", F.last("now").over(whole)).filter("inserts")
+        given = _given()
+        added = last.select(
+            "request_id", *PAIR, F.col("received_at").alias("modified_date"), F.lit(special_offer_id).alias("special_offer_id"),
+            F.lit(None).cast("string").alias("carrier_tracking_number"),
+            *[F.when(F.col("request_id") == F.col("oldest"), F.col("last")[c]).otherwise(given[c]).cast(lines.schema[c].dataType).alias(c) for c in _FIELDS],
+        )
+        return kept.unionByName(assign_surrogate_keys(added, "sales_order_detail_id", ["request_id"], self.highest_line_id).select(*lines.columns))
+
+
+def _given() -> dict[str, Column]:
+    """The fields of an inserted line: the product's list price and no discount where the request names none."""
+    discount = F.coalesce("unit_price_discount", F.lit(0).cast("decimal(5,2)"))
+    return {"order_qty": F.col("order_qty"), "unit_price": F.coalesce("unit_price", "list_price"), "unit_price_discount": discount}
 
 
 def _is(action: str) -> Column:
@@ -156,9 +209,7 @@ def _line_effects(log: DataFrame, decisions: DataFrame | None) -> DataFrame:
     rows = rows.withColumn("oldest", F.when(F.col("first_line").isNull(), F.min(F.when(F.col("inserts"), F.col("request_id"))).over(so_far)))
     rows = rows.withColumn("hits", _is("update") & (F.col("first_line").isNotNull() | F.col("oldest").isNotNull()))
     born = F.col("request_id") == F.col("oldest")
-    given = {
-        "order_qty": F.col("order_qty"), "unit_price": F.coalesce("unit_price", "list_price"), "unit_price_discount": F.coalesce("unit_price_discount", F.lit(0).cast("decimal(5,2)")),
-    }
+    given = _given()
     value = {name: F.when(F.col("hits"), F.col(name)).when(born, given[name]) for name in _FIELDS}
     after = {name: F.coalesce(F.last(value[name], ignorenulls=True).over(so_far), F.col("first_line")[name]) for name in _FIELDS}
     quantity_before = F.coalesce(F.last(value["order_qty"], ignorenulls=True).over(before), F.col("first_line.order_qty"))
@@ -192,8 +243,7 @@ def _decide(log: DataFrame, bucket_bits: int) -> DataFrame | None:
 
 
 def replay_requests(
-    requests: DataFrame, lines: DataFrame, headers: DataFrame, inventory: DataFrame, products: DataFrame,
-    special_offer_id: int = 1, bucket_bits: int = BUCKET_BITS,
+    requests: DataFrame, lines: DataFrame, headers: DataFrame, inventory: DataFrame, products: DataFrame, bucket_bits: int = BUCKET_BITS
 ) -> Replay:
     """Apply all requests in order of request id, each seeing the effects of those before it.
 
@@ -235,34 +285,4 @@ def replay_requests(
         "request_id", "action", status.alias("status"), F.coalesce(affected, F.lit(0)).cast("bigint").alias("lines_affected"),
         F.col("stock_after").cast("int").alias("min_stock_after"),
     )
-    cancelled = log.filter(_is("cancel_order")).select("sales_order_id").distinct()
-    used = F.when(F.col("inserts"), F.col("order_qty")).otherwise(0) + F.col("moves")
-    moved = done.filter("stock is not null").groupBy("product_id").agg(F.sum(used).alias("used"))
-    stock = {"quantity": (F.col("quantity") - F.coalesce("used", F.lit(0))).cast("int")}
-    return Replay(
-        statuses,
-        _lines_after(done, lines, cancelled, special_offer_id),
-        headers.join(cancelled, "sales_order_id", "left_anti").select(*headers.columns),
-        inventory.join(moved, "product_id", "left").select(*[stock.get(c, F.col(c)).alias(c) for c in inventory.columns]),
-    )
-
-
-def _lines_after(done: DataFrame, lines: DataFrame, cancelled: DataFrame, special_offer_id: int) -> DataFrame:
-    """The given lines that were not cleared, with their updates, and the inserted ones that are left."""
-    deleted = done.filter(_is("delete") & F.col("product_id").isNotNull()).select(*PAIR).distinct()
-    kept = lines.join(cancelled, "sales_order_id", "left_anti").join(deleted, PAIR, "left_anti")
-    updated = done.filter(F.col("hits") & F.col("first_line").isNotNull()).groupBy(F.col("first_line.sales_order_detail_id").alias("sales_order_detail_id"))
-    kept = kept.join(updated.agg(F.max_by("now", "request_id").alias("now")), "sales_order_detail_id", "left").select(
-        *[F.coalesce(F.col("now")[c], F.col(c)).alias(c) if c in _FIELDS else F.col(c) for c in lines.columns]
-    )
-    whole = Window.partitionBy(*PAIR, "cleared").orderBy("request_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last = done.filter(F.col("cleared").eqNullSafe(F.col("finally_cleared"))).withColumn("last", F.last("now").over(whole)).filter("inserts")
-    is_oldest = F.col("request_id") == F.coalesce("oldest", F.lit(None))
-    own = {"order_qty": F.col("order_qty"), "unit_price": F.coalesce("unit_price", "list_price"), "unit_price_discount": F.coalesce("unit_price_discount", F.lit(0))}
-    added = last.select(
-        "request_id", *PAIR, F.col("received_at").alias("modified_date"), F.lit(special_offer_id).alias("special_offer_id"),
-        F.lit(None).cast("string").alias("carrier_tracking_number"),
-        *[F.when(is_oldest, F.col("last")[c]).otherwise(own[c]).cast(lines.schema[c].dataType).alias(c) for c in _FIELDS],
-    )
-    highest = F.coalesce(lines.agg(F.max("sales_order_detail_id")).scalar(), F.lit(0).cast("bigint"))
-    return kept.unionByName(assign_surrogate_keys(added, "sales_order_detail_id", ["request_id"], highest).select(*lines.columns))
+    return Replay(statuses, done, lines.agg(F.max("sales_order_detail_id")).first()[0] or 0)

@@ -62,10 +62,10 @@ def check(tables, **params):
     got = replay_requests(*(tables[name] for name in TABLES), **params)
     statuses, lines, headers, inventory = one_at_a_time(*(tables[name].collect() for name in TABLES))
     assert {r.request_id: tuple(r)[1:] for r in got.statuses.collect()} == statuses
-    after = got.lines.collect()
+    after = got.lines_after(tables["order_lines"]).collect()
     assert Counter((r.sales_order_id, r.product_id, r.order_qty, r.unit_price, r.unit_price_discount) for r in after) == lines
-    assert {r.sales_order_id for r in got.headers.collect()} == headers
-    assert Counter((r.product_id, r.quantity) for r in got.inventory.collect()) == inventory
+    assert {r.sales_order_id for r in got.headers_after(tables["order_headers"]).collect()} == headers
+    assert Counter((r.product_id, r.quantity) for r in got.stock_after(tables["inventory"]).collect()) == inventory
     return statuses, after
 
 
