@@ -39,6 +39,8 @@ def load_extracts(spark: SparkSession, data_dir: str, job: str, empty: dict[str,
     ``empty`` gives the DDL of each state table before the first load. Extracts that were
     loaded and have since left the source stay in the dimension. It is built anew only if a
     loaded extract was taken at another time than the one in the source, or by another loader.
+    An extract that arrives after later ones were loaded takes the dimension back to the version
+    before it, and those later ones are loaded again; see ``_before_late_extracts``.
     """
     extracts = read_table(spark, data_dir, "person_extracts")
     loads = extracts.groupBy("extract_id").agg(F.min("extracted_at").alias("as_of")).orderBy("extract_id").collect()
@@ -47,8 +49,12 @@ def load_extracts(spark: SparkSession, data_dir: str, job: str, empty: dict[str,
     info = store.info(version) if version else {}
     loaded = info.get("loaded", {})
     same = all(loaded.get(str(load["extract_id"]), str(load["as_of"])) == str(load["as_of"]) for load in loads)
-    if version and same and info.get("loader") == LOADER_VERSION:
-        state = {t: store.read(version, t) for t in empty}
+    if same and info.get("loader") == LOADER_VERSION:
+        start, loaded = _before_late_extracts(store, version, loaded, {load["extract_id"] for load in loads})
+    else:
+        start = 0
+    if start:
+        state = {t: store.read(start, t) for t in empty}
     else:
         loaded = {}
         state = {t: spark.createDataFrame([], StructType.fromDDL(ddl)) for t, ddl in empty.items()}
@@ -64,6 +70,31 @@ def load_extracts(spark: SparkSession, data_dir: str, job: str, empty: dict[str,
     return state
 
 
+def _before_late_extracts(store: SnapshotStore, version: int, loaded: dict[str, str], source: set[int]) -> tuple[int, dict[str, str]]:
+    """The version to go on from, and the extracts it holds: the latest, unless an extract before its last one is new.
+
+    Then it is the version that held just the extracts before the new one (0 for none). All extracts to load again must still
+    be in the source; if one is not, the job stops with ``LateExtract``.
+    """
+    late = [extract for extract in source if str(extract) not in loaded and extract < max(map(int, loaded))]
+    if not late:
+        return version, loaded
+    earlier = {extract: as_of for extract, as_of in loaded.items() if int(extract) < min(late)}
+    for start in reversed(store.committed_versions()) if earlier else []:
+        info = store.info(start)
+        if info.get("loaded") == earlier and info.get("loader") == LOADER_VERSION:
+            break
+    else:
+        start, earlier = 0, {}
+    if gone := sorted(int(extract) for extract in loaded if extract not in earlier and int(extract) not in source):
+        raise LateExtract(f"extract {min(late)} came after later ones, which must be loaded again, but {gone} left the source")
+    return start, earlier
+
+
+class LateExtract(ValueError):
+    """An extract can't be put in its place, as later ones are no longer there to be loaded after it."""
+
+
 SCD0_DDL = "business_entity_id BIGINT, first_name STRING, last_name STRING, email_promotion INT"
 SCD2_DDL = (
     "person_sk BIGINT, business_entity_id BIGINT, first_name STRING, last_name STRING, email_promotion INT, "

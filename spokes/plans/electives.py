@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokes.operators.allocation import allocate
+from spokes.operators.running import running
+from spokes.session import checkpointed
 from spokes.sources import read_table
 from spokes.sources.snapshots import SnapshotStore, inputs_state, job_root
 from spokes.sources.tables import table_path
@@ -135,3 +137,38 @@ def subject_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
         version = (store.latest() or 0) + 1
         store.commit(version, {"history": apply_change_requests(allotments, requests)}, made_from)
     return store.read(version, "history").select("student_id", "request_id", "subject_id", "is_valid")
+
+
+def swap_electives(allotments: DataFrame, requests: DataFrame) -> DataFrame:
+    """Pairs of students who hold what the other wants: student_id, from_subject, to_subject, partner_id.
+
+    A student wants the subject of their last request. For every two subjects, those on either side queue by that
+    request, and equal places swap. Places are counted over ranges, so a popular subject's queue has no task to itself.
+    """
+    wanted = requests.groupBy("student_id").agg(F.max(F.struct("request_id", "subject_id")).alias("last")).select(
+        "student_id", F.col("last.subject_id").alias("to_subject"), F.col("last.request_id").alias("request_id")
+    )
+    held = allotments.select("student_id", F.col("subject_id").alias("from_subject"))
+    queue = held.join(wanted, "student_id").filter("from_subject != to_subject").withColumn("one", F.lit(1))
+    placed = running(queue, ["from_subject", "to_subject"], ["request_id"], sums={"place": "one"})
+    others = placed.select(
+        F.col("student_id").alias("partner_id"), F.col("from_subject").alias("to_subject"), F.col("to_subject").alias("from_subject"), "place"
+    )
+    return placed.join(others, ["from_subject", "to_subject", "place"]).select("student_id", "from_subject", "to_subject", "partner_id")
+
+
+def elective_swaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let students swap electives with each other, and write the allotments after all swaps."""
+    inputs = ["student_choices", "subjects", "subject_requests"]
+    store = SnapshotStore(spark, job_root(spark, "elective_swaps", *[table_path(data_dir, t) for t in inputs]))
+    made_from = _made_from(spark, data_dir, *inputs)
+    version = store.latest_made_from(made_from)
+    if version is None:
+        allotments = elective_allocation(spark, data_dir)
+        swaps = checkpointed(swap_electives(allotments, read_table(spark, data_dir, "subject_requests")))
+        now = allotments.join(swaps.select("student_id", "to_subject"), "student_id", "left").select(
+            "student_id", F.coalesce("to_subject", "subject_id").alias("subject_id")
+        )
+        version = (store.latest() or 0) + 1
+        store.commit(version, {"swaps": swaps, "allotments": now}, made_from)
+    return store.read(version, "swaps")

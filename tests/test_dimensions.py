@@ -84,3 +84,22 @@ def test_surrogate_keys_are_dense_and_ordered(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 % 5003).alias("k"))
     out = assign_surrogate_keys(df, "sk", ["k"], 100).toPandas().sort_values("k")
     assert out.sk.tolist() == list(range(101, 5101))
+
+
+@pytest.mark.parametrize("job", [dimensions.person_scd0_load, dimensions.person_scd1_load, dimensions.person_scd2_load, dimensions.person_scd3_load], ids=lambda f: f.__name__)
+def test_late_extract_is_put_in_its_place(spark, odd_dir, fresh_work, tmp_path, job):
+    extracts = read_table(spark, odd_dir, "person_extracts")
+    for some in ("extract_id in (1, 2, 4)", "extract_id = 3", "extract_id > 4"):
+        extracts.filter(some).write.mode("append").parquet(f"{tmp_path}/person_extracts.parquet")
+        in_steps = rows(job(spark, str(tmp_path)))
+    assert in_steps == rows(job(spark, odd_dir))
+
+
+def test_late_extract_without_the_later_ones_is_refused(spark, odd_dir, fresh_work, tmp_path):
+    extracts = read_table(spark, odd_dir, "person_extracts")
+    path = f"{tmp_path}/person_extracts.parquet"
+    extracts.filter("extract_id in (1, 3)").write.parquet(path)
+    dimensions.person_scd1_load(spark, str(tmp_path))
+    extracts.filter("extract_id in (1, 2)").write.mode("overwrite").parquet(path)
+    with pytest.raises(dimensions.LateExtract):
+        dimensions.person_scd1_load(spark, str(tmp_path))

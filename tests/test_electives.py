@@ -92,3 +92,31 @@ def test_change_rules_on_made_up_requests(spark):
         (1, None, "A", False), (1, 11, "C", False), (1, 12, "A", True),
         (2, None, "B", True), (9, 13, "Z", True),
     }
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_swaps_equal_queues_served_in_turn(spark, sf_dir, odd_dir, which):
+    data_dir = sf_dir if which == "sf" else odd_dir
+    held = {r.student_id: r.subject_id for r in electives.elective_allocation(spark, data_dir).collect()}
+    wanted = dict(duckdb.sql(f"SELECT student_id, subject_id FROM '{data_dir}/subject_requests.parquet' ORDER BY request_id").fetchall())
+    asked = [r[0] for r in duckdb.sql(f"SELECT student_id FROM '{data_dir}/subject_requests.parquet' GROUP BY 1 ORDER BY max(request_id)").fetchall()]
+    waiting, want = {}, {}
+    for student in asked:
+        have, like = held.get(student), wanted[student]
+        if have is None or like is None or have == like:
+            continue
+        if other := waiting.get((like, have)):
+            partner = other.pop(0)
+            want[student], want[partner] = (have, like, partner), (like, have, student)
+        else:
+            waiting.setdefault((have, like), []).append(student)
+    got = {r.student_id: tuple(r)[1:] for r in electives.elective_swaps(spark, data_dir).collect()}
+    assert got == want and (want or which == "odd")
+
+
+def test_popular_subject_swaps_in_order(spark):
+    # Made-up students: those with even ids hold "a" and want "b"; two of the others hold "b" and want "a".
+    held = spark.createDataFrame([(n, "b" if n in (1, 3) else "a") for n in (1, 3, *range(2, 60, 2))], "student_id long, subject_id string")
+    asks = [(200 - n, n, "a" if n in (1, 3) else "b") for n in (1, 3, *range(2, 60, 2))] + [(5, 58, "z")]
+    got = electives.swap_electives(held, spark.createDataFrame(asks, "request_id long, student_id long, subject_id string")).collect()
+    assert {(r.student_id, r.partner_id) for r in got} == {(3, 58), (58, 3), (1, 56), (56, 1)}
