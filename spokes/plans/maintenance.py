@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spokes.operators import maintenance as ops
 from spokes.sources import read_table
-from spokes.sources.snapshots import SnapshotStore, job_root
+from spokes.sources.snapshots import SnapshotStore, inputs_state, job_root
 from spokes.sources.tables import table_path
 
 
@@ -153,7 +153,8 @@ def order_line_insert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, "order_line_insert_stream",
         *[table_path(data_dir, t) for t in ["line_requests", "inventory", "products", "order_lines"]],
     )
-    stream = run_insert_stream(spark, table_path(data_dir, "line_requests"), inventory, root)
+    stock_state = inputs_state(spark, table_path(data_dir, "inventory"))
+    stream = run_insert_stream(spark, table_path(data_dir, "line_requests"), inventory, root, inventory_state=stock_state)
     log, decided = stream.results()
     full = ops.insert_statuses(log, decided, products)
     new_lines, new_inventory = ops.insert_effects(full, lines, inventory)

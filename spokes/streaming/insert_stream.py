@@ -17,6 +17,9 @@ requests seen so far in request-id order.
 Exactly once: Structured Streaming's checkpoint tracks the source offsets, and
 each batch commits one snapshot tagged with its batch id; a batch replayed
 after a failure finds its id committed and is skipped.
+
+Decisions hold for the stock they were made on. If the inventory has changed when the job starts again, all
+logged requests are decided anew from the new stock.
 """
 
 from __future__ import annotations
@@ -40,11 +43,12 @@ _DECIDED_DDL = "request_id BIGINT, product_id BIGINT, accepted BOOLEAN, min_afte
 class InsertStream:
     """State and batch logic of the insert stream, stored under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, inventory: DataFrame):
+    def __init__(self, spark: SparkSession, root: str, inventory: DataFrame, inventory_state: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = SnapshotStore(spark, f"{self.root}/state")
         self.stock = ops.stock_levels(inventory)
+        self.inventory_state = inventory_state
 
     def _state(self) -> tuple[int, int, DataFrame, DataFrame]:
         latest = self.store.latest()
@@ -55,6 +59,16 @@ class InsertStream:
         info = self.store.info(latest)
         return latest, info["batch_id"], self.store.read(latest, "requests"), self.store.read(latest, "decided")
 
+    def follow_inventory(self) -> None:
+        """Decide all logged requests anew if the inventory is not the one they were decided on."""
+        version, last_batch, log, _ = self._state()
+        if version and self.store.info(version).get("inventory") != self.inventory_state:
+            stocked = log.join(self.stock, "product_id").select("request_id", "product_id", "order_qty", ops.valid_insert().alias("valid"), "stock")
+            self._commit(version + 1, log, ops.fold_stock(stocked), last_batch)
+
+    def _commit(self, version: int, log: DataFrame, decided: DataFrame, batch_id: int) -> None:
+        self.store.commit(version, {"requests": log, "decided": decided}, {"batch_id": batch_id, "inventory": self.inventory_state})
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         version, last_batch, log, decided = self._state()
         if batch_id <= last_batch:
@@ -86,11 +100,7 @@ class InsertStream:
         )
         refolded = ops.fold_stock(redo)
         kept = decided.join(refolded.select("request_id"), "request_id", "left_anti")
-        self.store.commit(
-            version + 1,
-            {"requests": log, "decided": kept.unionByName(refolded)},
-            {"batch_id": batch_id},
-        )
+        self._commit(version + 1, log, kept.unionByName(refolded), batch_id)
 
     def results(self) -> tuple[DataFrame, DataFrame]:
         """The request log and fold results as last committed."""
@@ -104,9 +114,14 @@ def run_insert_stream(
     inventory: DataFrame,
     root: str,
     max_files_per_trigger: int | None = None,
+    inventory_state: str = "",
 ) -> InsertStream:
-    """Consume every request file available now, then stop; restartable from ``root``."""
-    stream = InsertStream(spark, root, inventory)
+    """Consume every request file available now, then stop; restartable from ``root``.
+
+    ``inventory_state`` is any text that differs when the inventory does.
+    """
+    stream = InsertStream(spark, root, inventory, inventory_state)
+    stream.follow_inventory()
     reader = spark.readStream.schema(table_schema("line_requests"))
     if path_exists(spark, requests_path) and not is_directory(spark, requests_path):
         # A table stored as one file: the file source only reads single files

@@ -59,3 +59,13 @@ def test_stream_plan_equals_batch_plan(spark, sf_dir):
     stream = {tuple(r) for r in maintenance.order_line_insert_stream(spark, sf_dir).collect()}
     batch = {(r.request_id, r.status, r.min_stock_after) for r in maintenance.order_line_inserts(spark, sf_dir).collect()}
     assert stream == batch
+
+
+def test_changed_inventory_decides_anew(spark, odd_dir, tmp_path):
+    for name in ("line_requests", "inventory", "products", "order_lines"):
+        read_table(spark, odd_dir, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    maintenance.order_line_insert_stream(spark, str(tmp_path)).count()
+    read_table(spark, odd_dir, "inventory").withColumn("quantity", F.lit(2)).write.mode("overwrite").parquet(f"{tmp_path}/inventory.parquet")
+    stream = {tuple(r) for r in maintenance.order_line_insert_stream(spark, str(tmp_path)).collect()}
+    batch = {(r.request_id, r.status, r.min_stock_after) for r in maintenance.order_line_inserts(spark, str(tmp_path)).collect()}
+    assert stream == batch and all(left is None or left >= 0 for *_, left in stream)

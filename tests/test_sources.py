@@ -70,3 +70,22 @@ def test_sql_views_and_functions(spark, sf_dir):
         "JOIN addresses a ON a.address_id = h.ship_to_address_id GROUP BY a.country_name"
     )
     assert sorted(top.collect()) == sorted(orders.sales_by_country(spark, sf_dir).collect())
+
+
+def test_one_bad_file_among_many_is_found(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "subjects.parquet"
+    folder.mkdir()
+    good = pa.table({"subject_id": ["E1"], "subject_name": ["Made up"], "max_seats": pa.array([3], pa.int32()), "remaining_seats": pa.array([1], pa.int32())})
+    for k in range(300):
+        pq.write_table(good, folder / f"part-{k}.parquet")
+    assert read_table(spark, str(tmp_path), "subjects").count() == 300
+    pq.write_table(good.set_column(2, "max_seats", pa.array([3], pa.int64())), folder / "part-later.parquet")
+    with pytest.raises(SchemaMismatch, match="max_seats is bigint"):
+        read_table(spark, str(tmp_path), "subjects")
+    for k in range(200):  # and where the bad one is among many new files
+        pq.write_table(good, folder / f"more-{k}.parquet")
+    with pytest.raises(SchemaMismatch, match="max_seats is bigint"):
+        read_table(spark, str(tmp_path), "subjects")
