@@ -210,6 +210,9 @@ def document_tokens(spark: SparkSession, data_dir: str, ranks_path: str | None =
 
 
 def encode_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their token ids in place of the text."""
+    """The documents with their token ids in place of the text.
+
+    A null or empty text has no ids. All rows and other columns are kept, but a column ``ids`` is replaced.
+    """
     codec = BytePairCodec(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     return documents.withColumn("ids", codec.encode("text")).drop("text")

@@ -29,7 +29,8 @@ from spokes.session import checkpointed
 SEED_WORDS = 3
 #: Words of items in one block; their hashes are sent to every task (8 MB).
 BLOCK_WORDS = 1_000_000
-#: An aligned copy earns this share of the item's words at least, and as many words as this (or all of a shorter item).
+#: An aligned copy earns this share of the item's words at least, and as many words as this. Shorter items may have one
+#: word changed, if they have five or more.
 MIN_SCORE = 0.5
 MIN_ALIGNED = 8
 CHANGE_COST = 0.5
@@ -160,7 +161,8 @@ def _leaks_of_block(texts: DataFrame, items: DataFrame, kind: str) -> DataFrame:
     )
     pairs = passages.select("id", "first_word", "words", F.explode("grams").alias("gram")).join(F.broadcast(seeds), "gram").drop("gram").distinct()
     aligned = pairs.join(F.broadcast(items), "item_hash").withColumn("best", F.arrow_udf(align, "struct<earned: double, end: bigint>")("words", "item"))
-    enough = F.greatest(MIN_SCORE * F.size("item"), F.least(F.size("item"), F.lit(MIN_ALIGNED)))
+    whole = F.size("item") - F.when(F.size("item") >= SEED_WORDS + 2, 1 + CHANGE_COST).otherwise(0)
+    enough = F.greatest(MIN_SCORE * F.size("item"), F.least(whole, F.lit(MIN_ALIGNED)))
     leaks = aligned.filter(F.col("best.earned") >= enough).select(
         "id", "item_id", (F.col("best.earned") / F.size("item")).alias("score"), (F.col("first_word") + F.col("best.end")).alias("last_word")
     )
@@ -185,6 +187,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_leaked_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    leaks = find_leaks(documents, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return documents.join(leaks.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*documents.columns)
+    """The documents that hold no benchmark item, unchanged.
+
+    Rows are told apart by id and text, so a null or repeated id takes no other row along. Null and empty texts stay.
+    """
+    key = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.xxhash64("text").cast("string"))
+    leaks = find_leaks(documents.select(key.alias("key"), "text"), spark.read.parquet(f"{data_dir}/benchmark.parquet"), id_column="key")
+    leaked = leaks.select(F.col("id").alias("leaked_row")).distinct()
+    return documents.join(leaked, key == F.col("leaked_row"), "left_anti").select(*documents.columns)

@@ -118,6 +118,11 @@ def document_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without repeated line runs; those of which nothing is left go."""
-    left = drop_repeated_runs(documents, runs_column="removed_runs")
-    return left.filter(F.col("removed_runs").isNull() | (F.btrim("text", F.lit(_BLANKS)) != "")).select(*documents.columns)
+    """The documents without repeated line runs; those of which nothing is left go.
+
+    Null and empty texts stay, as nothing was removed from them. Rows that repeat both id and text are treated alike. A
+    column ``_removed_runs`` is not kept.
+    """
+    left = drop_repeated_runs(documents, runs_column="_removed_runs")
+    kept = F.col("_removed_runs").isNull() | (F.btrim("text", F.lit(_BLANKS)) != "")
+    return left.filter(kept).select(*[c for c in documents.columns if c != "_removed_runs"])

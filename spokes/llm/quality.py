@@ -128,5 +128,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that pass the quality rules, unchanged."""
+    """The documents that pass the quality rules, unchanged.
+
+    Null and empty texts fail. Only the text is judged, so rows without an id and repeated rows are treated like any other.
+    """
     return documents.filter(text_quality("text")["kept"])

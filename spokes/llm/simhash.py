@@ -202,6 +202,10 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without near copies, and of each group of near copies the one with the smallest id."""
+    """The documents without near copies, and of each group of near copies the one with the smallest id.
+
+    Rows that share an id count as one document: they stay or go together. Rows without an id stay. Null and wordless
+    texts are copies of each other. All columns are kept as they are.
+    """
     copies = simhash_groups(documents).filter("doc_id <> component_id").select("doc_id")
     return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)

@@ -2,7 +2,7 @@ import random
 
 import pyarrow as pa
 
-from spokes.llm.decontaminate import align, find_leaks
+from spokes.llm.decontaminate import align, drop_leaked_documents, find_leaks
 
 
 def plain_alignment(passage, item):
@@ -72,3 +72,41 @@ def test_empty_tables(spark):
     for documents, items in ((some, none), (none, some), (none, none)):
         frames = spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
         assert find_leaks(*frames).count() == 0
+
+
+def plain_leaks(documents, items):
+    """Every item aligned with every text that shares three words in a row with it."""
+    words = lambda text: "".join(c if c.isalnum() else " " for c in text.lower()).split()
+    grams = lambda w: set(zip(w, w[1:], w[2:]))
+    found = set()
+    for d, text in documents:
+        for k, item in items:
+            n = len(words(item))
+            if grams(words(item)) & grams(words(text)):
+                enough = max(n / 2, min(8, n - 1.5 if n >= 5 else n))
+                if plain_alignment(words(text), words(item)) >= enough:
+                    found.add((d, k))
+    return found
+
+
+def test_equals_aligning_every_item_with_every_text(spark):
+    rng = random.Random(9)
+    # Made-up questions and texts of everyday words; items of all lengths stand in texts with a word changed.
+    common = "what is the capital city of northern france and how many people live in one of the old towns by the sea".split()
+    items = [(k, " ".join(rng.choices(common, k=n))) for k, n in enumerate([3, 4, 5, 5, 6, 7, 8, 8, 9, 12, 20, 40])] + [(90, "what is the capital city of northern france")]
+    documents = [(n, " ".join(rng.choices(common, k=rng.randrange(60)))) for n in range(60)]
+    for n, (_, item) in enumerate(items):
+        edited = item.split()
+        edited[n % len(edited)] = "changed"
+        documents.append((100 + n, f"once upon a time {' '.join(edited)} as they say"))
+    frames = spark.createDataFrame(documents, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.id, r.item_id) for r in find_leaks(*frames).collect()}
+    assert found == plain_leaks(documents, items) and (112, 90) in found
+
+
+def test_leaked_rows_without_an_id_go_alone(spark, tmp_path):
+    item = " ".join(f"w{k}" for k in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, f"so {item}", "a"), (None, "clean text of its own", "b"), (7, item, "c"), (7, "another text", "d"), (8, None, "e"), (9, "", "f")]
+    left = drop_leaked_documents(spark, spark.createDataFrame(rows, "doc_id long, text string, key string"), str(tmp_path))
+    assert left.columns == ["doc_id", "text", "key"] and {r.key for r in left.collect()} == set("bdef")

@@ -41,3 +41,17 @@ def test_each_stage_takes_out_what_it_should(spark, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE), "rb") as file:
         library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=_ranks(file.read()), special_tokens={})
     assert {r.doc_id: r.ids for r in run(spark, str(tmp_path)).collect()} == {k: library.encode_ordinary(t) for k, t in texts.items()}
+
+
+def test_stages_take_odd_rows_and_empty_tables(spark, tmp_path):
+    spark.createDataFrame([(1, "one two three four five six seven eight nine")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    good = " ".join(f"word{k} lies{k * k}" for k in range(40))
+    # Made-up rows: no id, no text, a repeated row, a column whose name an operator uses too.
+    rows = [(None, good, 1), (None, None, 2), (1, good + " end", 3), (2, "", 4), (3, good[::-1], 5), (3, good[::-1], 5)]
+    for some in (rows, []):
+        documents = spark.createDataFrame(some, "doc_id long, text string, fingerprint int")
+        for _, stage in STAGES[:-1]:
+            documents = stage(spark, documents, str(tmp_path)).checkpoint()
+            assert documents.columns == ["doc_id", "text", "fingerprint"]
+        encoded = STAGES[-1][1](spark, documents, str(tmp_path))
+        assert encoded.columns == ["doc_id", "fingerprint", "ids"] and encoded.filter("ids is null").isEmpty()
