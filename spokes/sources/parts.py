@@ -21,6 +21,7 @@ from spokes.sources.fs import hadoop_fs
 #: Rows of a part when a table is first stored; with usual keys, some 100 MB.
 ROWS_PER_PART = 2_000_000
 _PART = "_part"
+_WRITERS_PER_PART = 4
 
 
 @dataclass(frozen=True)
@@ -70,9 +71,10 @@ def store_table(rows: DataFrame, key: str, folder: str, rows_per_part: int = ROW
 
 
 def _write(table: PartedTable, rows: DataFrame, folder: str) -> dict[str, str]:
-    """Write rows by part; return the folders. A part with many rows is written by several tasks."""
+    """Write rows by part; return the folders. A few tasks share each part, even if one key holds most of its rows."""
     spark = rows.sparkSession
-    placed = rows.withColumn(_PART, table.part_of()).repartitionByRange(_PART, table.key)
+    share = F.pmod(F.xxhash64(*rows.columns), F.lit(_WRITERS_PER_PART))
+    placed = rows.withColumn(_PART, table.part_of()).repartition(_PART, share)
     placed.write.mode("overwrite").partitionBy(_PART).parquet(folder)
     fs, path = hadoop_fs(spark, folder)
     names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
