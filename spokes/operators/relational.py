@@ -77,11 +77,3 @@ def string_agg(
         ordered = F.sort_array(F.collect_list(F.struct(F.col(order_by).alias("o"), F.col(value).alias("v"))))
         joined = F.array_join(F.transform(ordered, lambda x: x["v"]), sep)
     return df.groupBy(*keys).agg(joined.alias(alias))
-
-
-def union_distinct(*frames: DataFrame) -> DataFrame:
-    """SQL ``UNION``: rows of all frames (matched by column name), each once."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out.distinct()

@@ -2,8 +2,8 @@
 
 Each loader is a pure function from the old dimension (and one extract) to the
 new dimension; the caller writes the result as a new snapshot. Every load joins
-the extract with the dimension's *current* rows only, on the business key, so
-the join input grows with the number of entities, not with the history.
+the extract with the dimension on the business key. Types 2, 4 and 6 keep all
+versions in one table, so their loads read and write the whole history.
 
 Change detection follows the classic comparison ``old <> new``: a change to or
 from NULL is not a change (types 1, 2, 3, 6). Type 4 compares against the
