@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from spokes.operators.keys import assign_surrogate_keys
 from spokes.operators.maintenance import BUCKET_BITS, stock_levels, valid_insert
-from spokes.session import checkpointed
+from spokes.session import checkpointed, stored
 
 # Ship this module's code with the tasks, so that workers need only numpy and pandas.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,12 +79,12 @@ def serve_stock(events: DataFrame, bucket_bits: int = BUCKET_BITS) -> DataFrame:
         F.greatest(F.col("stock") - F.sum("asked").over(in_turn) + F.col("asked"), F.lit(0))
     )
     several = F.count("bucket").over(Window.partitionBy("product_id")) > 1
-    starts = checkpointed(buckets.select("product_id", "bucket", "stock", guess.alias("start"), F.lit(None).cast("bigint").alias("left"), several.alias("several")))
+    starts = stored(buckets.select("product_id", "bucket", "stock", guess.alias("start"), F.lit(None).cast("bigint").alias("left"), several.alias("several")))
     while not (open_ := starts.filter("several and left is null")).isEmpty():
         ends = _serve(rows, open_).groupBy("product_id", "bucket").agg(F.max_by("stock_after", "request_id").alias("end"))
         known = starts.join(ends, ["product_id", "bucket"], "left").withColumn("left", F.coalesce("end", "left"))
         known = known.withColumn("next", F.coalesce(F.lag("left").over(in_turn), "stock"))
-        starts = checkpointed(
+        starts = stored(
             known.select("product_id", "bucket", "stock", F.col("next").alias("start"), F.when(F.col("next") == F.col("start"), F.col("left")).alias("left"), "several")
         )
     return _serve(rows, starts)
@@ -233,7 +233,7 @@ def _decide(log: DataFrame, bucket_bits: int) -> DataFrame | None:
     decisions = None
     while True:
         events = _line_effects(log, decisions).filter(stocked).select("request_id", "product_id", "stock", wants.alias("wants"), "moves")
-        last, decisions = decisions, checkpointed(serve_stock(events, bucket_bits))
+        last, decisions = decisions, stored(serve_stock(events, bucket_bits))
         if single:
             return decisions
         if last is not None:

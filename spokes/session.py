@@ -8,6 +8,7 @@ local-mode session without the setting gets a private folder.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,3 +76,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared work folder and read back: its lineage starts anew."""
     work_root(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder as Parquet and read back, for results that a loop joins again and again.
+
+    A checkpoint keeps Spark's estimate of the size, which joins multiply from round to round until it can't be computed
+    any more. Files have a size of their own.
+    """
+    path = f"{work_root(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
