@@ -3,20 +3,21 @@
 Every run of k words of every text is hashed and joined with the positions at which the
 templates hold the same run. A hit votes for its diagonal: the word position in the text
 less that in the template. A copied passage puts all its votes on one diagonal, an
-edited copy on a few neighbouring ones, which are merged. The span of a merged diagonal is then
-verified against the template: it is a match if it holds enough of the template's different runs, each
-counted once however often it is repeated. These are all of them for a phrase, so each of
-its words stands in place, and ``MIN_SHARE`` of them for a notice.
+edited copy on a few neighbouring ones, which are merged. The span of the merged diagonals is then
+verified against the template: what counts is the longest series of its runs that stands in the span in the
+template's own order. That is all of them for a phrase, so each of its words stands in
+place, and ``MIN_SHARE`` of them for a notice, whose span can't be longer than ``MAX_STRETCH`` notices.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spokes.llm.wordscan import ALNUM_WORDS, gram_hashes, hash_words, scan, word_hashes
@@ -26,6 +27,8 @@ NOTICE_GRAM = 4
 MIN_SHARE = 0.5
 #: Diagonals this close belong to one copy: so many words may be missing or added in a row.
 MAX_SHIFT = 8
+#: A longer span is not one notice with changes, but parts of it over and over.
+MAX_STRETCH = 2
 #: A template table up to this many rows is broadcast (16 MB); a larger one is left to Spark.
 BROADCAST_ROWS = 500_000
 
@@ -57,9 +60,9 @@ NOTICES = (
 
 
 def word_grams(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Rows (id, at, gram): hashes of all runs of two and of four words, and where each starts."""
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return texts.mapInArrow(_grams, f"id {texts.schema['id'].dataType.simpleString()}, at int, gram bigint")
+    """Rows (id, text_hash, at, gram): hashes of all runs of two and of four words, and where each starts."""
+    texts = documents.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
+    return texts.mapInArrow(_grams, f"id {texts.schema['id'].dataType.simpleString()}, text_hash bigint, at int, gram bigint")
 
 
 def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +73,9 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 first, grams = gram_hashes(hashes, part.bounds, n)
                 text = np.searchsorted(part.bounds, first, "right") - 1
                 at = (first - part.bounds[text]).astype(np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(part.first + text)), pa.array(at), pa.array(grams.view(np.int64))], ["id", "at", "gram"])
+                row = pa.array(part.first + text)
+                about = [batch.column(name).take(row) for name in ("id", "text_hash")]
+                yield pa.RecordBatch.from_arrays([*about, pa.array(at), pa.array(grams.view(np.int64))], ["id", "text_hash", "at", "gram"])
 
 
 def template_grams(spark: SparkSession, templates: tuple[Template, ...]) -> DataFrame:
@@ -87,34 +92,52 @@ def template_grams(spark: SparkSession, templates: tuple[Template, ...]) -> Data
     return F.broadcast(table) if len(rows) <= BROADCAST_ROWS else table
 
 
+def in_order(diagonals: pa.Array) -> pa.Array:
+    """Per span, given as (diagonal, places): the most runs of the template that stand in it in the template's order."""
+    counts = []
+    for span in diagonals.to_pylist():
+        # By place in the text; of the template's places that one run of the text has, only one may be taken.
+        hits = sorted((row["diagonal"] + place, -place) for row in span for place in row["places"])
+        ends: list[int] = []  # the lowest last place of a series of each length
+        for _, place in hits:
+            at = bisect_left(ends, -place)
+            ends[at : at + 1] = [-place]
+        counts.append(len(ends))
+    return pa.array(counts, pa.int32())
+
+
 def license_matches(documents: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Rows (id, label, exact, first_word, last_word, share), one for each place where a text holds a template.
 
     ``first_word`` and ``last_word`` are word positions from 0, ``share`` is the part of the template's
-    runs that was found. A-Z count as a-z; words are ASCII letters, digits and all characters beyond
-    ASCII. Null and empty texts match nothing. Repeated rows count once.
+    runs that stand there in order. A-Z count as a-z; words are ASCII letters, digits and all characters beyond
+    ASCII. Null and empty texts match nothing. Rows that repeat both id and text count once; different texts
+    under one id are searched apart.
     """
     hits = word_grams(documents, id_column, text_column).join(template_grams(documents.sparkSession, templates), "gram")
-    about = ["id", "template", "label", "exact", "n_words", "n_grams"]
+    text = ["id", "text_hash", "template"]
+    about = [*text, "label", "exact", "n_words", "n_grams"]
     diagonals = hits.groupBy(*about, (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.collect_set("place").alias("places"), F.min("at").alias("first"), F.max("at").alias("last")
     )
     # A phrase is never merged: each of its places has a diagonal of its own.
-    phrases = diagonals.filter("exact").withColumn("copy", F.col("diagonal"))
-    order = "partition by id, template order by diagonal"
-    notices = (
-        diagonals.filter("not exact")
-        .withColumn("apart", F.expr(f"coalesce(diagonal - lag(diagonal) over ({order}) > {MAX_SHIFT}, true)"))
-        .withColumn("copy", F.expr(f"count_if(apart) over ({order})").cast("int"))
-        .drop("apart")
+    phrases = diagonals.filter(F.col("exact") & (F.size("places") == F.col("n_grams"))).select(
+        "id", "label", "exact", F.col("first").alias("first_word"), (F.col("last") + PHRASE_GRAM - 1).alias("last_word"), F.lit(1.0).alias("share")
     )
-    copies = phrases.unionByName(notices).groupBy(*about, "copy").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("held"), F.min("first").alias("first_word"), F.max("last").alias("last")
+    by_diagonal, in_copy = Window.partitionBy(*text).orderBy("diagonal"), Window.partitionBy(*text, "copy")
+    spans = (
+        diagonals.filter(~F.col("exact"))
+        .withColumn("apart", F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > MAX_SHIFT, F.lit(True)))
+        .withColumn("copy", F.count_if("apart").over(by_diagonal))
+        .withColumns({"first_word": F.min("first").over(in_copy), "last_word": F.max("last").over(in_copy) + NOTICE_GRAM - 1})
+        # Before the hits of a span are gathered, so that there are never more than a few notices hold.
+        .filter(F.col("last_word") - F.col("first_word") < MAX_STRETCH * F.col("n_words"))
+        .groupBy(*about, "copy", "first_word", "last_word")
+        .agg(F.collect_list(F.struct("diagonal", "places")).alias("hits"), F.sum(F.size("places")).alias("votes"))
+        .filter(F.col("votes") >= MIN_SHARE * F.col("n_grams"))
     )
-    share = F.col("held") / F.col("n_grams")
-    last_word = F.col("last") + F.when(F.col("exact"), PHRASE_GRAM).otherwise(NOTICE_GRAM) - 1
-    found = copies.withColumns({"share": share, "last_word": last_word}).filter(F.col("share") >= F.when(F.col("exact"), 1.0).otherwise(MIN_SHARE))
-    return found.select("id", "label", "exact", "first_word", "last_word", "share")
+    notices = spans.withColumn("share", F.arrow_udf(in_order, "int")("hits") / F.col("n_grams")).filter(F.col("share") >= MIN_SHARE)
+    return phrases.unionByName(notices.select(*phrases.columns))
 
 
 def _count_words(texts: pa.Array) -> pa.Array:

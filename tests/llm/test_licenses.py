@@ -1,7 +1,9 @@
 import random
 import re
 
-from spokes.llm.licenses import NOTICES, document_licenses, license_matches
+import pyarrow as pa
+
+from spokes.llm.licenses import NOTICES, document_licenses, in_order, license_matches
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -49,6 +51,34 @@ def test_a_repeated_part_of_a_notice_is_no_notice(spark):
     assert {(r.id, r.label, r.share) for r in found} == {(2, "bsd", 1.0)}
 
 
+def test_parts_out_of_order_are_no_notice(spark):
+    bsd = NOTICES[2].text.split()
+    parts = [bsd[:8], bsd[6:14], bsd[13:]]
+    texts = {
+        1: [w for part in parts for w in part * 4],
+        2: parts[2] + parts[1] + parts[0],
+        3: bsd[:10] + ["gladly"] + bsd[10:],
+    }
+    found = license_matches(spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")).collect()
+    assert {(r.id, r.label, r.first_word, r.last_word) for r in found} == {(3, "bsd", 0, len(bsd))}
+
+
+def test_spans_equal_a_plain_comparison():
+    rng = random.Random(5)
+    spans = [[{"diagonal": d, "places": rng.sample(range(9), rng.randrange(1, 6))} for d in rng.sample(range(12), 4)] for _ in range(60)]
+
+    def longest(hits, at=-1, place=-1):
+        return max((1 + longest(hits, a, p) for a, p in hits if a > at and p > place), default=0)
+
+    plain = [longest({(row["diagonal"] + p, p) for row in span for p in row["places"]}) for span in spans]
+    assert in_order(pa.array(spans)).to_pylist() == plain
+
+
+def test_texts_under_one_id_are_searched_apart(spark):
+    rows = [(1, "general public x"), (1, "x public license")]
+    assert license_matches(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+
+
 def test_repeated_and_missing_ids_and_empty_table(spark, tmp_path):
     rows = [(1, "cc by", None, None), (1, "cc by", None, None), (None, "all rights reserved", 1, 1)]
     found = {r.doc_id: (r.n_words, r.n_base) for r in document_licenses(spark, write(spark, rows, tmp_path / "a")).collect()}
