@@ -3,13 +3,19 @@
 All texts together are one sequence of lines, in order of id and line. A run that stands at an earlier
 place too is a later copy, if it is long enough: by its lines or by its words, all lines counted together.
 
-Copies of any length are found by their shortest windows. A window is a run that is long enough, but no
-longer so without its first line or without its last one. Each line of a longer copy lies in such
-a window of the copy: in the one that begins with the copy, or else in the one that ends with this
-line. So equal windows are grouped, all but the first of each group go, and this removes just the lines
-that a suffix array over all lines would show in long enough repeats.
-
-All of it is DataFrame work: no step gathers a group, however many copies it has.
+1. Lines that stand only once end every repeated run, so they are left out. The others are numbered in sorted order.
+2. The suffix array is sorted by prefix doubling: two neighbouring ranks of n lines make a pair, and the
+   sorted pairs give the ranks of 2n lines. A rank is the place in the array at which the suffixes with this prefix
+   begin, so equal ranks are an interval with a common prefix of that length.
+3. Prefixes of any other length are two overlapping ones of the next shorter rank. In each interval all suffixes but the
+   one that stands first in the corpus begin a later copy, and its lines go.
+
+Doubling ends at ``min_lines``, where each run is long enough: longer repeats consist of overlapping
+shorter ones, which remove the same lines. The shortest ones do: runs that are long enough, but no longer so without
+their first line or without their last one. Each line of a longer copy lies in such a run of the copy: in the one that
+begins with the copy, or else in the one that ends with this line.
+
+All of it is DataFrame work: no step gathers an interval, however many copies it has.
 """
 
 from __future__ import annotations
@@ -17,7 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spokes.session import checkpointed
+from spokes.operators.running import running
+from spokes.session import stored
 
 #: A repeated run goes if it has so many lines or so many words; shorter ones repeat by chance.
 MIN_LINES = 3
@@ -48,36 +55,61 @@ def repeated_runs(
     text = F.col(text_column)
     line = documents.select(F.col(id_column).alias("id"), F.xxhash64(text).alias("text_hash"), F.posexplode(_lines(text)).alias("line", "words"))
     line = line.withColumn("words", F.btrim("words", F.lit(_BLANKS))).filter("words <> ''")
-    lines = line.select(
+    # Written out, so that the texts are read and split once.
+    lines = stored(line.select(
         "id", "text_hash", "line", F.xxhash64("words").alias("key"), F.hash("words").alias("key2"), F.length("words").alias("size"),
         F.size(F.split("words", r"\s+")).alias("n_words"),
-    )
-    windows = _windows(lines, min_lines, long_line, min_words)
-    keys, place = ["n_lines", "key", "key2", "size"], F.struct("id", "text_hash", "line")
-    shared = windows.groupBy(*keys).agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1").drop("n")
-    # Written out, so that both sides of the join are dealt anew and a window with many copies can be split.
-    copies = windows.join(checkpointed(shared), keys).filter(~place.eqNullSafe(F.col("first")))
+    ))
+    suffixes, length = _numbered(lines), 1
+    while 2 * length <= min_lines:
+        suffixes, length = _doubled(stored(suffixes), length), 2 * length
+    prefixes = stored(_prefixes(suffixes, min_lines, long_line, min_words))
+    interval, place = ["n_lines", "rank", "last_rank"], F.struct("id", "text_hash", "line")
+    shared = prefixes.groupBy(*interval).agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1").drop("n")
+    copies = prefixes.join(shared, interval).filter(~place.eqNullSafe(F.col("first")))
     later = copies.select("id", "text_hash", F.explode(F.sequence("line", F.col("line") + F.col("n_lines") - 1)).alias("line")).distinct()
     in_text = Window.partitionBy("id", "text_hash").orderBy("line")
     runs = later.withColumn("run", F.col("line") - F.row_number().over(in_text))
     return runs.groupBy("id", "text_hash", "run").agg(F.min("line").alias("first_line"), F.max("line").alias("last_line")).drop("run")
 
 
-def _windows(lines: DataFrame, min_lines: int, long_line: int, min_words: int) -> DataFrame:
-    """Rows (id, text_hash, line, n_lines, key, key2, size): the shortest runs that are long enough, from their first line on."""
-    line = F.struct("key", "key2", "size", "n_words")
-    ahead = lambda k: F.first(line).over(Window.partitionBy("id", "text_hash").orderBy("line").rangeBetween(k, k))
-    lines = lines.select("id", "text_hash", "line", line.alias("line0"), *[ahead(k).alias(f"line{k}") for k in range(1, min_lines)])
-    windows = []
-    for n in range(1, min_lines + 1):
-        part = [F.col(f"line{k}") for k in range(n)]
-        words = sum((p["n_words"] for p in part[1:]), part[0]["n_words"])
-        enough = F.lit(n == min_lines) | (words >= min_words) | (F.lit(n == 1) & (part[0]["size"] >= long_line))
-        shortest = (words - F.greatest(part[0]["n_words"], part[-1]["n_words"]) < min_words) if n > 1 else F.lit(True)
-        size = sum((p["size"] for p in part[1:]), part[0]["size"])
-        keys = [F.xxhash64(*[p["key"] for p in part]).alias("key"), F.hash(*[p["key2"] for p in part]).alias("key2"), size.alias("size")]
-        windows.append(F.when(part[-1].isNotNull() & enough & shortest, F.struct(F.lit(n).alias("n_lines"), *keys)))
-    return lines.select("id", "text_hash", "line", F.explode(F.array_compact(F.array(*windows))).alias("w")).select("id", "text_hash", "line", "w.*")
+def _numbered(lines: DataFrame) -> DataFrame:
+    """The lines that stand more than once, with ``rank1``: their place among all of these, sorted."""
+    line = ["key", "key2", "size"]
+    repeated = lines.groupBy(*line).agg(F.count("*").alias("n")).filter("n > 1")
+    ranks = running(repeated, [], line, sums={"rank1": "n"}, before=True).drop("n")
+    return lines.join(ranks, line).select("id", "text_hash", "line", "size", "n_words", "rank1")
+
+
+def _ahead(column: str, lines: int) -> Column:
+    """The value of the line so many lines on in the same text; null if it is not there."""
+    return F.first(column).over(Window.partitionBy("id", "text_hash").orderBy("line").rangeBetween(lines, lines))
+
+
+def _doubled(suffixes: DataFrame, length: int) -> DataFrame:
+    """Add the rank by twice as many lines; null where such a prefix stands only once."""
+    pair = [f"rank{length}", "next"]
+    suffixes = suffixes.withColumn("next", _ahead(pair[0], length))
+    repeated = suffixes.dropna(subset=pair).groupBy(*pair).agg(F.count("*").alias("n")).filter("n > 1")
+    ranks = running(repeated, [], pair, sums={f"rank{2 * length}": "n"}, before=True).drop("n")
+    return suffixes.join(ranks, pair, "left").drop("next")
+
+
+def _prefixes(suffixes: DataFrame, min_lines: int, long_line: int, min_words: int) -> DataFrame:
+    """Rows (id, text_hash, line, n_lines, rank, last_rank): the shortest runs that are long enough, from their first line on."""
+    ahead = [_ahead("n_words", k).alias(f"words{k}") for k in range(min_lines)]
+    length = lambda n: 1 << (n.bit_length() - 1)
+    last = {n: _ahead(f"rank{length(n)}", n - length(n)).alias(f"last{n}") for n in range(1, min_lines + 1)}
+    suffixes = suffixes.select("*", *ahead, *last.values())
+    runs = []
+    for n in last:
+        words = sum((F.col(f"words{k}") for k in range(1, n)), F.col("words0"))
+        enough = F.lit(n == min_lines) | (words >= min_words) | (F.lit(n == 1) & (F.col("size") >= long_line))
+        shortest = (words - F.greatest("words0", f"words{n - 1}") < min_words) if n > 1 else F.lit(True)
+        rank, last_rank = F.col(f"rank{length(n)}"), F.col(f"last{n}")
+        run = F.struct(F.lit(n).alias("n_lines"), rank.alias("rank"), last_rank.alias("last_rank"))
+        runs.append(F.when(rank.isNotNull() & last_rank.isNotNull() & enough & shortest, run))
+    return suffixes.select("id", "text_hash", "line", F.explode(F.array_compact(F.array(*runs))).alias("run")).select("id", "text_hash", "line", "run.*")
 
 
 def drop_repeated_runs(

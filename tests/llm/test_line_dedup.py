@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from spokes.llm.line_dedup import drop_repeated_runs
+from spokes.llm.line_dedup import _doubled, _numbered, drop_repeated_runs
 
 
 def plain_dedup(rows, min_lines, long_line):
@@ -67,6 +67,19 @@ def test_repeats_are_judged_by_all_their_words(spark, min_lines):
     assert gone == plain_runs(rows, min_lines, 8) and len(gone) > 50
 
 
+def test_ranks_are_places_in_the_suffix_array(spark):
+    rng = random.Random(8)
+    texts = [[rng.randrange(4) for _ in range(12)] for _ in range(20)]
+    rows = [(i, 0, k, x, 0, 1, 1) for i, text in enumerate(texts) for k, x in enumerate(text)]
+    lines = spark.createDataFrame(rows, "id long, text_hash long, line int, key long, key2 int, size int, n_words int")
+    found = {(r.id, r.line): r for r in _doubled(_doubled(_numbered(lines), 1), 2).collect()}
+    for length in (1, 2, 4):
+        prefixes = {(i, k): texts[i][k : k + length] for i, k in found if k + length <= 12}
+        repeated = sorted(p for p in prefixes.values() if list(prefixes.values()).count(p) > 1)
+        for place, prefix in prefixes.items():
+            assert found[place][f"rank{length}"] == (repeated.index(prefix) if prefix in repeated else None)
+
+
 def test_removed_runs_are_maximal(spark):
     run = "one\ntwo\nthree\nfour"
     found = drop_repeated_runs(spark.createDataFrame([(1, f"x\n{run}"), (2, f"{run}\ny\n{run}\nz"), (None, run)], "doc_id long, text string"))
