@@ -66,7 +66,8 @@ def repeated_runs(
     prefixes = stored(_prefixes(suffixes, min_lines, long_line, min_words))
     interval, place = ["n_lines", "rank", "last_rank"], F.struct("id", "text_hash", "line")
     shared = prefixes.groupBy(*interval).agg(F.count("*").alias("n"), F.min(place).alias("first")).filter("n > 1").drop("n")
-    copies = prefixes.join(shared, interval).filter(~place.eqNullSafe(F.col("first")))
+    # Written out too, so that both sides of the join are dealt anew and an interval with many copies can be split.
+    copies = prefixes.join(stored(shared), interval).filter(~place.eqNullSafe(F.col("first")))
     later = copies.select("id", "text_hash", F.explode(F.sequence("line", F.col("line") + F.col("n_lines") - 1)).alias("line")).distinct()
     in_text = Window.partitionBy("id", "text_hash").orderBy("line")
     runs = later.withColumn("run", F.col("line") - F.row_number().over(in_text))
