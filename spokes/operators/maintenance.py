@@ -156,15 +156,19 @@ def insert_statuses(requests: DataFrame, decided: DataFrame, products: DataFrame
 
 
 def insert_effects(
-    statuses: DataFrame, lines: DataFrame, inventory: DataFrame, special_offer_id: int = 1
+    statuses: DataFrame, lines: DataFrame, inventory: DataFrame, special_offer_id: int = 1, all_lines: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
-    """New order lines (fresh ids after the largest) and inventory after the accepted inserts."""
+    """Order lines with the accepted inserts, and the inventory after them.
+
+    New lines get ids after the largest one of ``all_lines``, which must be given if ``lines`` is only a part of the table.
+    """
     accepted = statuses.filter(F.col("status") == "accepted").select(
         "request_id", "sales_order_id", "product_id", "order_qty",
         F.col("applied_price").alias("unit_price"), F.col("applied_discount").alias("unit_price_discount"),
         F.col("received_at").alias("modified_date"),
     )
-    base = F.coalesce(lines.agg(F.max("sales_order_detail_id")).scalar(), F.lit(0).cast("bigint"))
+    numbered = lines if all_lines is None else all_lines
+    base = F.coalesce(numbered.agg(F.max("sales_order_detail_id")).scalar(), F.lit(0).cast("bigint"))
     new_lines = assign_surrogate_keys(accepted, "sales_order_detail_id", ["request_id"], base).select(
         "sales_order_detail_id", "sales_order_id", F.lit(None).cast("string").alias("carrier_tracking_number"),
         "order_qty", "product_id", F.lit(special_offer_id).alias("special_offer_id"), "unit_price", "unit_price_discount",
@@ -192,6 +196,7 @@ def insert_lines(
     requests: DataFrame,
     special_offer_id: int = 1,
     bucket_bits: int = BUCKET_BITS,
+    all_lines: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Apply insert requests; returns (statuses, new lines, new inventory).
 
@@ -199,7 +204,8 @@ def insert_lines(
     it is 'accepted' when its product has no inventory rows, or when every row
     holds at least the quantity (i.e. the smallest row does); acceptance
     subtracts the quantity from every row. Else 'insufficient_stock'. Requests name no
-    special offer, so new lines get ``special_offer_id``.
+    special offer, so new lines get ``special_offer_id``. ``lines`` and ``inventory`` may be the parts with the
+    requested orders and products; ``all_lines`` is then the whole table, whose ids the new ones follow.
     """
     reqs = requests.select(*INSERT_REQUEST_COLUMNS)
     stocked = reqs.join(stock_levels(inventory), "product_id").select(
@@ -207,7 +213,7 @@ def insert_lines(
     )
     decided = fold_stock(stocked, bucket_bits)
     full = insert_statuses(reqs, decided, products)
-    new_lines, new_inventory = insert_effects(full, lines, inventory, special_offer_id)
+    new_lines, new_inventory = insert_effects(full, lines, inventory, special_offer_id, all_lines)
     statuses = full.select(
         "request_id", "status", F.col("applied_price").alias("unit_price"),
         F.col("applied_discount").alias("unit_price_discount"), "min_stock_after",

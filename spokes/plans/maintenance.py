@@ -1,9 +1,9 @@
 """Order maintenance jobs over the request table.
 
-Requests are read as a batch and applied in ``request_id`` order. Every job
-writes its new tables together as one committed snapshot version, so the old
-tables stay readable until the whole change is in place, and returns one
-status row per request.
+Requests are read as a batch and applied in ``request_id`` order. The order tables are
+stored in parts by order or product. Every job reads and writes only the parts that its requests
+name, and commits them together as one version: its marker lists the folders of
+each whole table ("tables"). The old tables stay readable. The result is one status row per request.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.operators import maintenance as ops
+from spokes.plans.stored_orders import TouchedParts, touched_by
 from spokes.sources import read_table
 from spokes.sources.snapshots import SnapshotStore, inputs_state, job_root
 from spokes.sources.tables import table_path
@@ -21,37 +22,45 @@ def _requests(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
     return read_table(spark, data_dir, "line_requests").filter(F.col("action") == F.lit(action))
 
 
-def _commit(spark: SparkSession, data_dir: str, job: str, inputs: list[str], tables: dict[str, DataFrame]) -> SnapshotStore:
-    """Write all tables as one new version of the job's store."""
-    store = SnapshotStore(spark, job_root(spark, job, *[table_path(data_dir, t) for t in inputs]))
+def _write(store: SnapshotStore, statuses: DataFrame, changes: dict[str, tuple[TouchedParts, DataFrame]]) -> DataFrame:
+    """Write the statuses and the new rows of all touched parts as one version; return the statuses."""
     version = (store.latest() or 0) + 1
-    store.commit(version, tables)
-    return store
+    tables = {name: touched.rewritten(rows, f"{store.version_dir(version)}/{name}").as_info() for name, (touched, rows) in changes.items()}
+    store.commit(version, {"statuses": statuses}, {"tables": tables})
+    return store.read(version, "statuses")
+
+
+def job_store(spark: SparkSession, data_dir: str, job: str) -> SnapshotStore:
+    """The versions that one of the jobs below has written."""
+    return SnapshotStore(spark, job_root(spark, job, *[table_path(data_dir, name) for name in JOB_INPUTS[job]]))
+
+
+#: The tables that each job reads.
+JOB_INPUTS = {
+    "order_line_inserts": ["line_requests", "order_lines", "inventory", "products"],
+    "order_line_updates": ["line_requests", "order_lines", "inventory"],
+    "order_line_deletes": ["line_requests", "order_lines"],
+    "order_cancellations": ["line_requests", "order_lines", "order_headers"],
+}
 
 
 def order_line_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply insert requests with the stock check; write new lines and inventory."""
-    lines = read_table(spark, data_dir, "order_lines")
-    inventory = read_table(spark, data_dir, "inventory")
+    requests = _requests(spark, data_dir, "insert")
+    lines, inventory = (touched_by(requests, data_dir, name) for name in ("order_lines", "inventory"))
     products = read_table(spark, data_dir, "products")
-    statuses, new_lines, new_inventory = ops.insert_lines(lines, inventory, products, _requests(spark, data_dir, "insert"))
-    store = _commit(
-        spark, data_dir, "order_line_inserts", ["line_requests", "order_lines", "inventory", "products"],
-        {"statuses": statuses, "order_lines": new_lines, "inventory": new_inventory},
-    )
-    return store.read(store.latest(), "statuses")
+    statuses, new_lines, new_inventory = ops.insert_lines(lines.rows, inventory.rows, products, requests, all_lines=lines.table.read(spark))
+    store = job_store(spark, data_dir, "order_line_inserts")
+    return _write(store, statuses, {"order_lines": (lines, new_lines), "inventory": (inventory, new_inventory)})
 
 
 def order_line_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply update requests; write updated lines and the inventory moved by quantity changes."""
-    lines = read_table(spark, data_dir, "order_lines")
-    inventory = read_table(spark, data_dir, "inventory")
-    statuses, new_lines, new_inventory = ops.update_lines(lines, inventory, _requests(spark, data_dir, "update"))
-    store = _commit(
-        spark, data_dir, "order_line_updates", ["line_requests", "order_lines", "inventory"],
-        {"statuses": statuses, "order_lines": new_lines, "inventory": new_inventory},
-    )
-    return store.read(store.latest(), "statuses")
+    requests = _requests(spark, data_dir, "update")
+    lines, inventory = (touched_by(requests, data_dir, name) for name in ("order_lines", "inventory"))
+    statuses, new_lines, new_inventory = ops.update_lines(lines.rows, inventory.rows, requests)
+    store = job_store(spark, data_dir, "order_line_updates")
+    return _write(store, statuses, {"order_lines": (lines, new_lines), "inventory": (inventory, new_inventory)})
 
 
 ORDER_LINE_UPDATES_SQL = """
@@ -80,13 +89,10 @@ FROM s
 
 def order_line_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply delete requests; write the lines without the deleted rows."""
-    lines = read_table(spark, data_dir, "order_lines")
-    statuses, new_lines = ops.delete_lines(lines, _requests(spark, data_dir, "delete"))
-    store = _commit(
-        spark, data_dir, "order_line_deletes", ["line_requests", "order_lines"],
-        {"statuses": statuses, "order_lines": new_lines},
-    )
-    return store.read(store.latest(), "statuses")
+    requests = _requests(spark, data_dir, "delete")
+    lines = touched_by(requests, data_dir, "order_lines")
+    statuses, new_lines = ops.delete_lines(lines.rows, requests)
+    return _write(job_store(spark, data_dir, "order_line_deletes"), statuses, {"order_lines": (lines, new_lines)})
 
 
 ORDER_LINE_DELETES_SQL = """
@@ -114,14 +120,11 @@ WHERE q.action = 'get'
 
 def order_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancel whole orders; write lines and headers without them as one version."""
-    lines = read_table(spark, data_dir, "order_lines")
-    headers = read_table(spark, data_dir, "order_headers")
-    statuses, new_lines, new_headers = ops.cancel_orders(lines, headers, _requests(spark, data_dir, "cancel_order"))
-    store = _commit(
-        spark, data_dir, "order_cancellations", ["line_requests", "order_lines", "order_headers"],
-        {"statuses": statuses, "order_lines": new_lines, "order_headers": new_headers},
-    )
-    return store.read(store.latest(), "statuses")
+    requests = _requests(spark, data_dir, "cancel_order")
+    lines, headers = (touched_by(requests, data_dir, name) for name in ("order_lines", "order_headers"))
+    statuses, new_lines, new_headers = ops.cancel_orders(lines.rows, headers.rows, requests)
+    store = job_store(spark, data_dir, "order_cancellations")
+    return _write(store, statuses, {"order_lines": (lines, new_lines), "order_headers": (headers, new_headers)})
 
 
 ORDER_CANCELLATIONS_SQL = """
@@ -147,7 +150,6 @@ def order_line_insert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     inventory = read_table(spark, data_dir, "inventory")
     products = read_table(spark, data_dir, "products")
-    lines = read_table(spark, data_dir, "order_lines")
     read_table(spark, data_dir, "line_requests")  # schema check of the stream's files
     root = job_root(
         spark, "order_line_insert_stream",
@@ -157,8 +159,7 @@ def order_line_insert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     stream = run_insert_stream(spark, table_path(data_dir, "line_requests"), inventory, root, inventory_state=stock_state)
     log, decided = stream.results()
     full = ops.insert_statuses(log, decided, products)
-    new_lines, new_inventory = ops.insert_effects(full, lines, inventory)
-    results = SnapshotStore(spark, f"{root}/results")
-    version = (results.latest() or 0) + 1
-    results.commit(version, {"statuses": full, "order_lines": new_lines, "inventory": new_inventory})
-    return results.read(version, "statuses").select("request_id", "status", "min_stock_after")
+    lines, stock = (touched_by(log, data_dir, name) for name in ("order_lines", "inventory"))
+    new_lines, new_stock = ops.insert_effects(full, lines.rows, stock.rows, all_lines=lines.table.read(spark))
+    changes = {"order_lines": (lines, new_lines), "inventory": (stock, new_stock)}
+    return _write(SnapshotStore(spark, f"{root}/results"), full, changes).select("request_id", "status", "min_stock_after")

@@ -10,27 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokes.operators.replay import replay_requests
+from spokes.plans.stored_orders import STORED, stored_tables
 from spokes.sources import read_table
-from spokes.sources.parts import PartedTable, store_table
+from spokes.sources.parts import PartedTable
 from spokes.sources.snapshots import SnapshotStore, inputs_state, job_root
 from spokes.sources.tables import table_path
 
-#: The stored tables and the key that their parts are ranges of.
-STORED = {"order_lines": "sales_order_id", "order_headers": "sales_order_id", "inventory": "product_id"}
-
-
-def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, PartedTable]:
-    """The order tables as given, stored in parts; written once for each state of the source files."""
-    paths = [table_path(data_dir, name) for name in STORED]
-    store, made_from = SnapshotStore(spark, job_root(spark, "order_tables", *paths)), {"inputs": inputs_state(spark, *paths)}
-    version = store.latest_made_from(made_from)
-    if not version:
-        version = (store.latest() or 0) + 1
-        tables = {name: store_table(read_table(spark, data_dir, name), key, f"{store.version_dir(version)}/{name}") for name, key in STORED.items()}
-        store.commit(version, {}, made_from | {"tables": {name: table.as_info() for name, table in tables.items()}})
-    return {name: PartedTable(**info) for name, info in store.info(version)["tables"].items()}
-
-
 def apply_log(spark: SparkSession, data_dir: str) -> tuple[SnapshotStore, int]:
     """Apply all requests and write statuses, order lines, headers and inventory as one version, unless that was done before.
 

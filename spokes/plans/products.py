@@ -21,7 +21,6 @@ from spokes.operators.relational import dense_top_n, string_agg
 from spokes.operators.sequences import last_within_budget
 from spokes.plans._defaults import most_common
 from spokes.plans.customers import _orders_with_product
-from spokes.session import checkpointed
 from spokes.sources import read_table
 
 
@@ -433,16 +432,12 @@ GROUP BY 1
 def first_year_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines of each product in the first year it was ordered.
 
-    Lines meet their headers once, and the result is written out: the first year is a
-    per-product minimum over it, and the lines of that year are joined back on (product, year),
-    which Spark can split for a hot product.
+    The first years come from an aggregate that reads only keys and dates. Lines then meet them on (product, year);
+    one row per product is on that side, so Spark can broadcast it, or split the lines of a hot product.
     """
-    dated = lines_with_header(spark, data_dir).select("product_id", F.year("order_date").alias("first_year"), "order_qty", "unit_price")
-    lines = checkpointed(dated)
+    lines = lines_with_header(spark, data_dir).select("product_id", F.year("order_date").alias("first_year"), "order_qty", "unit_price")
     firsts = lines.groupBy("product_id").agg(F.min("first_year").alias("first_year"))
-    return lines.join(firsts, ["product_id", "first_year"]).select(
-        "product_id", "first_year", "order_qty", "unit_price"
-    )
+    return lines.join(firsts, ["product_id", "first_year"]).select("product_id", "first_year", "order_qty", "unit_price")
 
 
 FIRST_YEAR_PRODUCT_SALES_SQL = """
@@ -592,9 +587,9 @@ def stock_coverage_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = lines_with_header(spark, data_dir).join(stock, "product_id", "left_semi").select(
         "product_id", "order_date", "sales_order_detail_id", "order_qty", F.to_date("order_date").alias("day")
     )
-    # Written out, because both levels of the running sum read it.
+    # Both levels read the same columns, so lines and headers are shuffled once, for both.
     cut = last_within_budget(
-        checkpointed(lines), stock, "product_id", "day", ["order_date", "sales_order_detail_id"], "order_qty",
+        lines, stock, "product_id", "day", ["order_date", "sales_order_detail_id"], "order_qty",
         "sales_order_detail_id", "stock",
     )
     return cut.select("product_id", "stock", "sales_order_detail_id", F.col("covered").alias("covered_units"))

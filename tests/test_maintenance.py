@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import decimal
+import functools
+from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from spokes.operators import maintenance as ops
-from spokes.plans import maintenance
+from spokes.plans import maintenance, stored_orders
 from spokes.sources import read_table
+from spokes.sources.parts import PartedTable, store_table
 
 
 def serial_inserts(data_dir: str) -> dict[int, tuple]:
@@ -93,3 +97,46 @@ def test_update_then_delete_statuses(spark, odd_dir):
     assert upd <= {"updated", "not_found"}
     dele = maintenance.order_line_deletes(spark, odd_dir)
     assert dele.filter("status = 'deleted' AND lines_removed = 0").count() == 0
+
+
+CHANGES = {
+    "order_line_inserts": "insert",
+    "order_line_updates": "update",
+    "order_line_deletes": "delete",
+    "order_cancellations": "cancel_order",
+}
+
+
+def whole_table_change(spark, data_dir, job):
+    """The tables after a job, worked out on whole tables."""
+    lines, inventory, headers, products = (read_table(spark, data_dir, t) for t in ("order_lines", "inventory", "order_headers", "products"))
+    requests = read_table(spark, data_dir, "line_requests").filter(F.col("action") == CHANGES[job])
+    if job == "order_line_inserts":
+        return dict(zip(("order_lines", "inventory"), ops.insert_lines(lines, inventory, products, requests)[1:]))
+    if job == "order_line_updates":
+        return dict(zip(("order_lines", "inventory"), ops.update_lines(lines, inventory, requests)[1:]))
+    if job == "order_line_deletes":
+        return {"order_lines": ops.delete_lines(lines, requests)[1]}
+    return dict(zip(("order_lines", "order_headers"), ops.cancel_orders(lines, headers, requests)[1:]))
+
+
+@pytest.mark.parametrize("job", CHANGES)
+def test_jobs_write_only_the_parts_of_their_requests(spark, odd_dir, tmp_path, monkeypatch, job):
+    for name in ("order_lines", "inventory", "order_headers", "products"):
+        read_table(spark, odd_dir, name).write.parquet(f"{tmp_path}/{name}.parquet")
+    # The twenty requests with the lowest order ids, so that most parts have none.
+    some = read_table(spark, odd_dir, "line_requests").filter(F.col("action") == CHANGES[job]).orderBy("sales_order_id", "request_id").limit(20)
+    some.write.parquet(f"{tmp_path}/line_requests.parquet")
+    monkeypatch.setattr(stored_orders, "store_table", functools.partial(store_table, rows_per_part=300))
+    data_dir = str(tmp_path)
+    getattr(maintenance, job)(spark, data_dir)
+    store = maintenance.job_store(spark, data_dir, job)
+    after = {name: PartedTable(**info) for name, info in store.info(store.latest())["tables"].items()}
+    want = whole_table_change(spark, data_dir, job)
+    assert after.keys() == want.keys()
+    for name, table in after.items():
+        assert Counter(table.read(spark).collect()) == Counter(want[name].collect())
+    before, lines = stored_orders.stored_table(spark, data_dir, "order_lines"), after["order_lines"]
+    kept = [part for part, folder in before.folders.items() if lines.folders.get(part) == folder]
+    assert len(kept) > len(before.folders) / 2
+    assert Counter(before.read(spark).collect()) == Counter(read_table(spark, data_dir, "order_lines").collect())
