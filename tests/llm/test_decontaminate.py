@@ -1,7 +1,9 @@
 import random
 
+import numpy as np
 import pyarrow as pa
 
+from spokes.llm import decontaminate
 from spokes.llm.decontaminate import align, drop_leaked_documents, find_leaks
 
 
@@ -110,3 +112,18 @@ def test_leaked_rows_without_an_id_go_alone(spark, tmp_path):
     rows = [(None, f"so {item}", "a"), (None, "clean text of its own", "b"), (7, item, "c"), (7, "another text", "d"), (8, None, "e"), (9, "", "f")]
     left = drop_leaked_documents(spark, spark.createDataFrame(rows, "doc_id long, text string, key string"), str(tmp_path))
     assert left.columns == ["doc_id", "text", "key"] and {r.key for r in left.collect()} == set("bdef")
+
+
+def test_chunks_of_pairs_do_not_change_the_leaks(monkeypatch):
+    rng = random.Random(4)
+    # Made up for the test: everyday words, so that most passages share seeds with most items.
+    text = lambda n: " ".join(rng.choices(["one", "of", "the", "old", "towns"], k=n))
+    items = [text(n) for n in (3, 8, 30, 90)] + [text(12) for _ in range(30)]
+    parts = next(decontaminate.scan(pa.array(items), decontaminate.ALNUM_WORDS))
+    block = decontaminate._Items(np.arange(len(items)), decontaminate.word_hashes(parts), parts.bounds, 0.7 * parts.n_words)
+    batch = pa.RecordBatch.from_pydict({"id": [1, 2, 3, 4], "text": [text(700), None, f"{text(300)} {items[3]}", items[2]]})
+    leaks = lambda: sorted((*row.values(),) for found in decontaminate._leaks(iter([batch]), block) for row in found.to_pylist())
+    whole = leaks()
+    monkeypatch.setattr(decontaminate, "CHUNK_WORDS", 1000)
+    monkeypatch.setattr(decontaminate, "CELLS", 500)
+    assert leaks() == whole and {(1, 0), (3, 3), (4, 2)} <= {row[:2] for row in whole}
