@@ -5,6 +5,9 @@ new dimension; the caller writes the result as a new snapshot. Every load joins
 the extract with the dimension on the business key. Types 2, 4 and 6 keep all
 versions in one table, so their loads read and write the whole history.
 
+Both sides of these joins grow with the number of persons, and a stored table takes many times its file size in memory.
+So all joins are asked to merge sorted rows; none is sent whole through the driver.
+
 Change detection follows the classic comparison ``old <> new``: a change to or
 from NULL is not a change (types 1, 2, 3, 6). Type 4 compares against the
 latest history value with NULL read as -1, so a change from NULL is seen and a
@@ -24,7 +27,7 @@ from spokes.session import work_root
 
 def _src(source: DataFrame, key: str, attrs: Sequence[str], tracked: str) -> DataFrame:
     """One row per key: copies within an extract are identical."""
-    return source.select(key, *attrs, tracked).dropDuplicates([key])
+    return source.select(key, *attrs, tracked).dropDuplicates([key]).hint("merge")
 
 
 def _differs(old: Column, new: Column) -> Column:
@@ -80,7 +83,7 @@ def scd2_load(
     # Numbering writes the new rows out, so the join above runs once.
     opened = assign_surrogate_keys(opened, sk, [key], _next_key_base(dim, sk))
     closing = F.col("is_current") & F.col("_replaced").isNotNull()
-    old = dim.join(opened.select(key, F.lit(True).alias("_replaced")), key, "left").withColumns(
+    old = dim.join(opened.select(key, F.lit(True).alias("_replaced")).hint("merge"), key, "left").withColumns(
         {"end_date": F.when(closing, at).otherwise(F.col("end_date")), "is_current": F.col("is_current") & ~closing}
     )
     return old.select(*dim.columns).unionByName(opened.select(*dim.columns))
@@ -135,7 +138,7 @@ def scd4_load(
     )
     status = (
         src.join(main.select(key, F.lit(True).alias("_in_main")), key, "left")
-        .join(latest, key, "left")
+        .join(latest.hint("merge"), key, "left")
         .select(
             "*",
             F.when(F.col("_in_main").isNull(), F.lit("New"))
@@ -149,7 +152,7 @@ def scd4_load(
         .checkpoint(eager=True)
     )
     changed_keys = status.filter(F.col("_status") == "Changed").select(key, F.lit(True).alias("_closing"))
-    closed_history = history.join(changed_keys, key, "left").select(
+    closed_history = history.join(changed_keys.hint("merge"), key, "left").select(
         sk, key, tracked, "start_date",
         F.when(F.col("_closing") & F.col("end_date").isNull(), at).otherwise(F.col("end_date")).alias("end_date"),
     )
@@ -195,7 +198,7 @@ def scd6_load(
     # Numbering writes the new rows out, so the join above runs once.
     opened = assign_surrogate_keys(opened, sk, [key], _next_key_base(dim, sk))
     # A replaced value is never null, so a null here means that nothing is replaced.
-    old = dim.join(opened.select(key, F.col(current).alias("_new")), key, "left")
+    old = dim.join(opened.select(key, F.col(current).alias("_new")).hint("merge"), key, "left")
     closing = F.col("is_current") & F.col("_new").isNotNull()
     old = old.withColumns({
         current: F.coalesce("_new", current), "end_date": F.when(closing, at).otherwise(F.col("end_date")), "is_current": F.col("is_current") & ~closing,

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from spokes.plans import customers, orders, products
+from spokes.operators import scd
+from spokes.plans import customers, dimensions, orders, products
+from spokes.sources import read_table
 from tests.test_oracles import PAIRS
 
 REPORT_MODULES = ("customers", "employees", "orders", "products", "stores")
@@ -34,3 +36,10 @@ def test_date_filters_reach_the_scan(spark, sf_dir):
 def test_scans_read_only_needed_columns(spark, sf_dir):
     plan = executed_plan(customers.customers_with_orders(spark, sf_dir))
     assert "ReadSchema: struct<customer_id:bigint>" in plan
+
+
+def test_dimension_loads_send_no_table_through_the_driver(spark, sf_dir):
+    extracts = read_table(spark, sf_dir, "person_extracts")
+    dim = extracts.filter("extract_id = 1").select(dimensions.KEY, *dimensions.NAMES, dimensions.TRACKED)
+    plan = executed_plan(scd.scd0_load(dim, extracts.filter("extract_id = 2"), dimensions.KEY, dimensions.NAMES, dimensions.TRACKED))
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
