@@ -48,3 +48,10 @@ def test_long_chains_and_a_shared_number(spark):
     got = {r.person: r.smallest for r in contacts.smallest_reachable(contacts.contact_links(frame)).collect()}
     want = plain_groups(rows)
     assert got == {person: group for person, (group, size) in want.items() if size > 1} and want[order[-1]] == (1, 199)
+
+
+def test_persons_are_not_sent_whole_through_the_driver(spark, sf_dir):
+    persons = read_table(spark, sf_dir, "persons")
+    for frame in (contacts.contact_links(persons), contacts.person_contact_groups(spark, sf_dir)):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
