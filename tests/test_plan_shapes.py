@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from spokes import session
 from spokes.operators import scd
-from spokes.plans import customers, dimensions, orders, products
+from spokes.plans import customers, dimensions, orders, products, sales_analysis
 from spokes.sources import read_table
 from tests.test_oracles import PAIRS
 
@@ -43,3 +44,12 @@ def test_dimension_loads_send_no_table_through_the_driver(spark, sf_dir):
     dim = extracts.filter("extract_id = 1").select(dimensions.KEY, *dimensions.NAMES, dimensions.TRACKED)
     plan = executed_plan(scd.scd0_load(dim, extracts.filter("extract_id = 2"), dimensions.KEY, dimensions.NAMES, dimensions.TRACKED))
     assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
+
+
+@pytest.mark.parametrize("fn", [
+    sales_analysis.products_bought_together,
+])
+def test_a_task_gets_no_more_rows_as_tables_grow(spark, sf_dir, monkeypatch, fn):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
+    tasks = -(-read_table(spark, sf_dir, "order_lines").count() // 1000)
+    assert f", {tasks}), REPARTITION_BY_NUM" in executed_plan(fn(spark, sf_dir))
