@@ -49,6 +49,7 @@ def test_dimension_loads_send_no_table_through_the_driver(spark, sf_dir):
 @pytest.mark.parametrize("fn", [
     sales_analysis.products_bought_together,
     sales_analysis.sales_cube,
+    sales_analysis.product_price_on_date,
 ])
 def test_a_task_gets_no_more_rows_as_tables_grow(spark, sf_dir, monkeypatch, fn):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 1000)
