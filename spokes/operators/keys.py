@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spokes.session import checkpointed
+from spokes.session import checkpointed, tasks_for
 
 
 def assign_surrogate_keys(df: DataFrame, key: str, order_by: Sequence[str], start_after: Column | int = 0) -> DataFrame:
@@ -58,29 +58,22 @@ AUDIT_SCHEMA = "check string, problem string, key_value bigint, rows bigint"
 def audit_key(child: DataFrame, check: KeyCheck, parent: DataFrame | None = None) -> DataFrame:
     """Violations of one rule: (check, problem, key_value, rows).
 
-    Counting per key value is a partial aggregate; orphans are the counted
-    values absent from the parent's distinct keys (an anti join).
+    Keys that refer to a parent repeat, so they are counted before they are shuffled. Orphans are the counted
+    values absent from the parent's keys (an anti join, which keeps nulls too). Keys that should be unique
+    are as many as the rows, so these are dealt out to as many tasks as they need.
     """
-    col = F.col(check.column)
-    counted = child.groupBy(col.alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
-    nulls = counted.filter(F.col("key_value").isNull()).select(
-        F.lit(check.name).alias("check"), F.lit("null").alias("problem"), "key_value", "rows"
-    )
-    present = counted.filter(F.col("key_value").isNotNull())
+    keys = child.select(F.col(check.column).alias("key_value"))
+    count = F.count(F.lit(1)).alias("rows")
     if parent is None:
-        found = present.filter(F.col("rows") > 1).select(
-            F.lit(check.name).alias("check"), F.lit("duplicate").alias("problem"), "key_value", "rows"
-        )
+        present = keys.filter("key_value is not null").repartition(tasks_for(keys), "key_value")
+        found = present.groupBy("key_value").agg(count).filter("rows > 1").unionByName(keys.filter("key_value is null").groupBy("key_value").agg(count))
     else:
-        keys = parent.select(F.col(check.parent_column).alias("key_value")).filter(
-            F.col("key_value").isNotNull()
-        ).distinct()
-        found = present.join(keys, "key_value", "left_anti").select(
-            F.lit(check.name).alias("check"), F.lit("orphan").alias("problem"), "key_value", "rows"
-        )
-    return nulls.unionByName(found).select(
-        "check", "problem", F.col("key_value").cast("bigint"), F.col("rows").cast("bigint")
-    )
+        known = parent.select(F.col(check.parent_column).alias("key_value"))
+        tasks = max(tasks_for(keys), tasks_for(known))
+        counted = keys.groupBy("key_value").agg(count).repartition(tasks, "key_value")
+        found = counted.join(known.repartition(tasks, "key_value").hint("merge"), "key_value", "left_anti")
+    problem = F.when(F.col("key_value").isNull(), "null").otherwise("duplicate" if parent is None else "orphan")
+    return found.select(F.lit(check.name).alias("check"), problem.alias("problem"), F.col("key_value").cast("bigint"), F.col("rows").cast("bigint"))
 
 
 def audit_keys(tables: dict[str, DataFrame], checks: Sequence[KeyCheck]) -> DataFrame:

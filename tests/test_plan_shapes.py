@@ -6,6 +6,7 @@ import pytest
 
 from spokes import session
 from spokes.operators import scd
+from spokes.operators.keys import KeyCheck, audit_key
 from spokes.plans import customers, dimensions, orders, products, sales_analysis
 from spokes.sources import read_table
 from tests.test_oracles import PAIRS
@@ -46,7 +47,12 @@ def test_dimension_loads_send_no_table_through_the_driver(spark, sf_dir):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan, plan
 
 
+def _line_ids(spark, folder):
+    return audit_key(read_table(spark, folder, "order_lines"), KeyCheck("line_id", "order_lines", "sales_order_detail_id"))
+
+
 @pytest.mark.parametrize("fn", [
+    _line_ids,
     sales_analysis.products_bought_together,
     sales_analysis.sales_cube,
     sales_analysis.product_price_on_date,
