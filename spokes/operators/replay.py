@@ -24,6 +24,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from spokes.operators.keys import assign_surrogate_keys
 from spokes.operators.maintenance import BUCKET_BITS, stock_levels, valid_insert
@@ -101,7 +102,8 @@ class Replay:
     """One status row per request, and what the requests do to the tables.
 
     ``lines_after``, ``headers_after`` and ``stock_after`` take a table, or those parts of it that hold all
-    rows of the touched keys (``touched_orders``, ``touched_products``).
+    rows of the touched keys (``touched_orders``, ``touched_products``). Lines and headers are shuffled once, by ranges of
+    orders, together with what the requests do to them; they come out in these ranges.
     """
 
     statuses: DataFrame
@@ -121,11 +123,11 @@ class Replay:
         used = F.when(F.col("inserts"), F.col("order_qty")).otherwise(0) + F.col("moves")
         return self.effects.filter("stock is not null").groupBy("product_id").agg(F.sum(used).alias("used"))
 
-    def _cancelled(self) -> DataFrame:
-        return self.effects.filter(_is("cancel_order")).select("sales_order_id").distinct()
-
     def headers_after(self, headers: DataFrame) -> DataFrame:
-        return headers.join(self._cancelled(), "sales_order_id", "left_anti").select(*headers.columns)
+        cancelled = self.effects.filter(_is("cancel_order") & F.col("sales_order_id").isNotNull()).select("sales_order_id", F.lit(True).alias("_cancel"))
+        rows = headers.unionByName(cancelled, allowMissingColumns=True).repartitionByRange("sales_order_id")
+        gone = F.first("_cancel").over(_so_far(Window.partitionBy("sales_order_id").orderBy(F.col("_cancel").desc_nulls_last())))
+        return rows.withColumn("_gone", gone).filter("_gone is null").select(*headers.columns)
 
     def stock_after(self, inventory: DataFrame) -> DataFrame:
         left = (F.col("quantity") - F.coalesce("used", F.lit(0))).cast("int")
@@ -136,12 +138,6 @@ class Replay:
 
         Requests name no special offer, so inserted lines get ``special_offer_id``. Their ids follow the highest given one.
         """
-        deleted = self.effects.filter(_is("delete") & F.col("product_id").isNotNull()).select(*PAIR).distinct()
-        kept = lines.join(self._cancelled(), "sales_order_id", "left_anti").join(deleted, PAIR, "left_anti")
-        updated = self.effects.filter(F.col("hits") & F.col("first_line").isNotNull()).groupBy(F.col("first_line.sales_order_detail_id").alias("sales_order_detail_id"))
-        kept = kept.join(updated.agg(F.max_by("now", "request_id").alias("now")), "sales_order_detail_id", "left").select(
-            *[F.when(F.col("now").isNull(), F.col(c)).otherwise(F.col("now")[c]).alias(c) if c in _FIELDS else F.col(c) for c in lines.columns]
-        )
         whole = Window.partitionBy(*PAIR, "cleared").orderBy("request_id").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         last = self.effects.filter(F.col("cleared").eqNullSafe(F.col("finally_cleared"))).withColumn("last", F.last("now").over(whole)).filter("inserts")
         given = _given()
@@ -150,7 +146,31 @@ class Replay:
             F.lit(None).cast("string").alias("carrier_tracking_number"),
             *[F.when(F.col("request_id") == F.col("oldest"), F.col("last")[c]).otherwise(given[c]).cast(lines.schema[c].dataType).alias(c) for c in _FIELDS],
         )
-        return kept.unionByName(assign_surrogate_keys(added, "sales_order_detail_id", ["request_id"], self.highest_line_id).select(*lines.columns))
+        added = assign_surrogate_keys(added, "sales_order_detail_id", ["request_id"], self.highest_line_id).select(*lines.columns, F.lit(True).alias("_added"))
+
+        # A cancellation stands before all lines of its order, a deletion before those of its product, an update before its line.
+        hits = F.col("hits") & F.col("first_line").isNotNull()
+        changes = self.effects.filter(F.col("sales_order_id").isNotNull() & (_is("cancel_order") | (F.col("product_id").isNotNull() & (_is("delete") | hits)))).select(
+            "sales_order_id", F.when(~_is("cancel_order"), F.col("product_id")).alias("product_id"),
+            F.when(hits, F.col("first_line.sales_order_detail_id")).alias("sales_order_detail_id"),
+            F.col("request_id").alias("_request"), F.when(hits, F.col("now")).alias("_now"),
+        )
+        rows = lines.unionByName(added, allowMissingColumns=True).unionByName(changes, allowMissingColumns=True).repartitionByRange("sales_order_id")
+        in_turn = _so_far(Window.partitionBy("sales_order_id").orderBy("product_id", "sales_order_detail_id", F.col("_request").asc_nulls_last()))
+        clears = F.col("_request").isNotNull() & F.col("_now").isNull()
+        latest = lambda condition, value: F.last(F.when(condition, value), ignorenulls=True).over(in_turn)
+        rows = rows.select(
+            "*", latest(clears & F.col("product_id").isNull(), F.lit(True)).alias("_cancelled"), latest(clears, F.col("product_id")).alias("_deleted"),
+            latest(F.col("_now").isNotNull(), F.struct("product_id", "sales_order_detail_id", "_now")).alias("_update"),
+        )
+        updated = (F.col("_update.product_id") == F.col("product_id")) & (F.col("_update.sales_order_detail_id") == F.col("sales_order_detail_id"))
+        return rows.filter("_request is null and (_added or (_cancelled is null and coalesce(_deleted != product_id, true)))").select(
+            *[F.when(updated, F.col("_update._now")[c]).otherwise(F.col(c)).alias(c) if c in _FIELDS else F.col(c) for c in lines.columns]
+        )
+
+
+def _so_far(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _given() -> dict[str, Column]:
@@ -177,7 +197,7 @@ def _log(requests: DataFrame, lines: DataFrame, inventory: DataFrame, products:
         "*", F.greatest("cancelled", F.max(delete).over(earlier(pair))).alias("cleared"), F.greatest("last_cancel", F.max(delete).over(pair)).alias("finally_cleared")
     )
     # Rows with equal ids are copies of one line.
-    copies = lines.join(requests.select("sales_order_id"), "sales_order_id", "left_semi").groupBy(*PAIR, "sales_order_detail_id").agg(
+    copies = lines.join(requests.select(*PAIR), PAIR, "left_semi").groupBy(*PAIR, "sales_order_detail_id").agg(
         F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in _FIELDS]
     )
     first = copies.groupBy(*PAIR).agg(

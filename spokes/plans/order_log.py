@@ -36,7 +36,7 @@ def apply_log(spark: SparkSession, data_dir: str) -> tuple[SnapshotStore, int]:
     after = {}
     for name, (keys, change) in changes.items():
         parts = before[name].parts_with(keys)
-        after[name] = before[name].with_parts(parts, change(before[name].read(spark, parts)), f"{store.version_dir(version)}/{name}")
+        after[name] = before[name].with_parts(parts, change(before[name].read(spark, parts)), f"{store.version_dir(version)}/{name}", in_ranges=name != "inventory")
     tables = {"before": {name: table.as_info() for name, table in before.items()}, "tables": {name: table.as_info() for name, table in after.items()}}
     store.commit(version, {"statuses": done.statuses}, made_from | tables)
     return store, version
@@ -48,17 +48,6 @@ def line_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(version, "statuses")
 
 
-def _summary(lines: DataFrame, when: str) -> DataFrame:
-    """Rows, units and amount of every (order, product), and a digest of its rows that does not depend on their order."""
-    amount: Column = F.col("unit_price") * F.col("order_qty") * (1 - F.col("unit_price_discount"))
-    equal_rows = lines.groupBy("sales_order_id", "product_id", "order_qty", "unit_price", "unit_price_discount").agg(F.count(F.lit(1)).alias("n"))
-    return equal_rows.groupBy("sales_order_id", "product_id").agg(
-        F.sum("n").alias(f"rows_{when}"), F.sum(F.col("order_qty") * F.col("n")).alias(f"units_{when}"),
-        F.coalesce(F.sum(amount * F.col("n")), F.lit(0)).cast("decimal(38,6)").alias(f"amount_{when}"),
-        F.sort_array(F.collect_list(F.struct("order_qty", "unit_price", "unit_price_discount", "n"))).alias(f"held_{when}"),
-    )
-
-
 def order_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which (order, product) the request log changed, with rows, units and amount before and after it.
 
@@ -68,10 +57,19 @@ def order_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     info = store.info(version)
     before, after = (PartedTable(**info[which]["order_lines"]) for which in ("before", "tables"))
     parts = {part for part in before.folders.keys() | after.folders.keys() if before.folders.get(part) != after.folders.get(part)}
-    both = _summary(before.read(spark, parts), "before").join(_summary(after.read(spark, parts), "after"), ["sales_order_id", "product_id"], "full")
-    number = lambda name: F.coalesce(name, F.lit(0)).cast("decimal(38,6)" if name.startswith("amount") else "bigint").alias(name)
-    change = F.when(F.col("held_before").isNull(), "added").when(F.col("held_after").isNull(), "removed").otherwise("changed")
-    return both.filter(~F.col("held_before").eqNullSafe(F.col("held_after"))).select(
-        "sales_order_id", "product_id", change.alias("change"),
-        *[number(f"{what}_{when}") for what in ("rows", "units", "amount") for when in ("before", "after")],
+    fields = ["order_qty", "unit_price", "unit_price_discount"]
+    held = lambda table, n: table.read(spark, parts).select("sales_order_id", "product_id", *fields, F.lit(n).alias("n_before"), F.lit(1 - n).alias("n_after"))
+    # Both versions of an order's lines meet in one task, so that they are shuffled once for all that follows.
+    lines = held(before, 1).unionByName(held(after, 0)).repartition("sales_order_id")
+    equal_rows = lines.groupBy("sales_order_id", "product_id", *fields).agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
+    amount: Column = F.col("unit_price") * F.col("order_qty") * (1 - F.col("unit_price_discount"))
+    pairs = equal_rows.groupBy("sales_order_id", "product_id").agg(
+        F.bool_or(F.col("n_before") != F.col("n_after")).alias("differs"),
+        *[F.sum(f"n_{when}").alias(f"rows_{when}") for when in ("before", "after")],
+        *[F.coalesce(F.sum(F.col("order_qty") * F.col(f"n_{when}")), F.lit(0)).alias(f"units_{when}") for when in ("before", "after")],
+        *[F.coalesce(F.sum(amount * F.col(f"n_{when}")), F.lit(0)).cast("decimal(38,6)").alias(f"amount_{when}") for when in ("before", "after")],
+    )
+    change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
+    return pairs.filter("differs").select(
+        "sales_order_id", "product_id", change.alias("change"), *[f"{what}_{when}" for what in ("rows", "units", "amount") for when in ("before", "after")]
     )

@@ -47,12 +47,13 @@ class PartedTable:
         schema = StructType.fromJson(json.loads(self.schema))
         return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-    def with_parts(self, parts: Iterable[str], rows: DataFrame, folder: str) -> PartedTable:
+    def with_parts(self, parts: Iterable[str], rows: DataFrame, folder: str, in_ranges: bool = False) -> PartedTable:
         """The table with ``rows`` as the new content of some parts, which are written to ``folder``.
 
-        ``rows`` must hold all rows of these parts, and none of others.
+        ``rows`` must hold all rows of these parts, and none of others. Rows that already lie ``in_ranges`` of the key are
+        written from the tasks that have them.
         """
-        written = _write(self, rows, folder)
+        written = _write(self, rows, folder, in_ranges)
         kept = {part: path for part, path in self.folders.items() if part not in set(parts)}
         if stray := written.keys() & kept.keys():
             raise ValueError(f"rows of parts that were not to change: {sorted(stray)[:5]}")
@@ -70,11 +71,15 @@ def store_table(rows: DataFrame, key: str, folder: str, rows_per_part: int = ROW
     return replace(table, folders=_write(table, rows, folder))
 
 
-def _write(table: PartedTable, rows: DataFrame, folder: str) -> dict[str, str]:
-    """Write rows by part; return the folders. A few tasks share each part, even if one key holds most of its rows."""
+def _write(table: PartedTable, rows: DataFrame, folder: str, in_ranges: bool = False) -> dict[str, str]:
+    """Write rows by part; return the folders. A few tasks share each part, even if one key holds most of its rows.
+
+    Rows that lie in ranges of the key aren't dealt out again: a task then has rows of few parts anyway.
+    """
     spark = rows.sparkSession
-    share = F.pmod(F.xxhash64(*rows.columns), F.lit(_WRITERS_PER_PART))
-    placed = rows.withColumn(_PART, table.part_of()).repartition(_PART, share)
+    placed = rows.withColumn(_PART, table.part_of())
+    if not in_ranges:
+        placed = placed.repartition(_PART, F.pmod(F.xxhash64(*rows.columns), F.lit(_WRITERS_PER_PART)))
     placed.write.mode("overwrite").partitionBy(_PART).parquet(folder)
     fs, path = hadoop_fs(spark, folder)
     names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from spokes.operators.replay import replay_requests
 from spokes.plans import order_log
 from spokes.sources import parts, read_table
 from spokes.sources.parts import PartedTable, store_table
@@ -39,6 +40,18 @@ def test_changes_equal_the_model(spark, odd_dir):
     assert order_log.stored_tables(spark, odd_dir)["order_lines"].read(spark).count() == len(tables[1])  # still there
 
 
+def test_tables_are_shuffled_once(spark, odd_dir):
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    tables = [read_table(spark, odd_dir, name) for name in TABLES]
+    done = replay_requests(*tables)
+    lines, headers = plan(done.lines_after(tables[1])), plan(done.headers_after(tables[2]))
+    for text in (lines, headers):
+        assert text.count("rangepartitioning(sales_order_id") == 1 and "hashpartitioning(sales_order_id" not in text, text
+    assert headers.count("Exchange") == 1, headers
+    changes = plan(order_log.order_line_changes(spark, odd_dir))
+    assert changes.count("Exchange") == 1, changes
+
+
 def test_a_change_writes_only_its_parts(spark, tmp_path):
     rows = spark.range(1000).selectExpr("id", "id * 2 as value")
     first = store_table(rows, "id", f"{tmp_path}/v1", rows_per_part=100)
